@@ -1,0 +1,116 @@
+"""Summaries of the earlier rows of a key (previous value, running sum, running minimum).
+
+A plain window sends all rows of a key through one task. Here a hot key is cut into consecutive
+runs. Each run is scanned on its own and then continued from a summary of the runs before it.
+There is one summary row per run and the number of runs is bounded, so they can be broadcast.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sessionworth.operators.skew import KeySample
+from sessionworth.operators.small import constant_array
+
+RUN = "_run"
+
+
+class Summary(NamedTuple):
+    """How to summarize ``{value}``, in SQL: over a frame, over a whole run, and across runs."""
+
+    of_frame: str
+    of_run: str
+    continued: str
+
+
+LAST = Summary(
+    "last({value}, true)",
+    "max_by({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)",
+    "coalesce({within}, {before})",
+)
+SUM = Summary("sum({value})", "sum({value})", "coalesce({within}, 0) + coalesce({before}, 0)")
+MIN = Summary("min({value})", "min({value})", "least({within}, {before})")
+
+
+def look_back(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    summary: Summary,
+    columns: Mapping[str, str],
+    sample: KeySample,
+) -> DataFrame:
+    """Add to each row a summary of the non-null values on the earlier rows of its key.
+
+    ``columns`` maps each new column to the column it summarizes. Rows ascend by ``order``, nulls
+    first; key and order columns hold numbers or text, and null is a key like any other.
+    """
+    cuts = sample.cuts(key, order)
+    if cuts:
+        runs = with_runs(rows, [*key, *order], cuts)
+        carried = _carried(runs, key, order, summary, columns, cuts)
+        same_run = " AND ".join(f"{name} <=> _carried.{name}" for name in [*key, RUN])
+        scanned = _scan(runs, [*key, RUN], order, summary, columns)
+        scanned = scanned.join(F.broadcast(carried), F.expr(same_run), "left")
+    else:
+        scanned = _scan(rows, key, order, summary, columns)
+    results = {
+        name: summary.continued.format(within=name, before=f"_carried.{name}" if cuts else "NULL")
+        for name in columns
+    }
+    return scanned.selectExpr(*rows.columns, *(f"{sql} AS {name}" for name, sql in results.items()))
+
+
+def with_runs(rows: DataFrame, columns: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
+    """Add ``RUN``, the number of ascending ``cuts`` at or before each row, by binary search."""
+    points = constant_array(_records(columns, cuts), rows.select(*columns).schema)
+    run, place = F.col(RUN), F.struct(*columns)
+    rows = rows.withColumn(RUN, F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        probe = run + 2**power
+        reached = F.try_element_at(points, probe) <= place
+        rows = rows.withColumn(RUN, F.when(reached, probe).otherwise(run))
+    return rows
+
+
+def _scan(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    summary: Summary,
+    columns: Mapping[str, str],
+) -> DataFrame:
+    earlier = (
+        f"OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    frames = {name: summary.of_frame.format(value=value) for name, value in columns.items()}
+    return rows.selectExpr("*", *(f"{sql} {earlier} AS {name}" for name, sql in frames.items()))
+
+
+def _carried(
+    runs: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    summary: Summary,
+    columns: Mapping[str, str],
+    cuts: Sequence[tuple],
+) -> DataFrame:
+    """For each run of a cut key, the summary of its earlier runs: at most two rows per cut."""
+    cut_keys = list(dict.fromkeys(cut[: len(key)] for cut in cuts))
+    is_cut = F.array_contains(
+        constant_array(_records(key, cut_keys), runs.select(*key).schema), F.struct(*key)
+    )
+    totals = [
+        F.expr(f"{summary.of_run.format(value=value, order=', '.join(order))} AS {value}")
+        for value in dict.fromkeys(columns.values())
+    ]
+    per_run = runs.where(is_cut).groupBy(*key, RUN).agg(*totals)
+    before = _scan(per_run, key, [RUN], summary, columns)
+    return before.select(F.struct(*key, RUN, *columns).alias("_carried"))
+
+
+def _records(columns: Sequence[str], values: Sequence[tuple]) -> list[dict]:
+    return [dict(zip(columns, value, strict=True)) for value in values]
