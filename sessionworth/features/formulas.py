@@ -1,4 +1,7 @@
-"""The features as formulas over totals. Each function gives columns for ``withColumns``."""
+"""The features as formulas over totals. Each function gives columns for ``withColumns``.
+
+A ``prefix`` picks out the user's totals on rows that hold the session's as well.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,7 +44,7 @@ def calendar() -> Columns:
 
 def funnel_counts() -> Columns:
     """The funnel counts; unknown rather than zero where no event has a type."""
-    return {name: _if_typed(name) for name in FUNNEL_COUNTS}
+    return {name: F.expr(f"if(typed_events > 0, {name}, NULL)") for name in FUNNEL_COUNTS}
 
 
 def funnel_rates(counts: Columns | None = None) -> Columns:
@@ -58,16 +61,13 @@ def label() -> Columns:
     return {LABEL: F.expr("if(min_value < max_value, label_sum / labelled_events, min_value)")}
 
 
-def user_average() -> Columns:
+def user_average(prefix: str = "") -> Columns:
     """Product events per session of a user; null without sessions."""
-    return {"user_avg_events": F.try_divide("product_events", "session_count")}
+    return {"user_avg_events": F.try_divide(f"{prefix}product_events", f"{prefix}session_count")}
 
 
-def type_counts(type_count: int) -> Column:
+def type_counts(type_count: int, prefix: str = "") -> Columns:
     """The totals per event type as one array; null where no event has a type."""
-    columns = ", ".join(type_column(index) for index in range(type_count))
-    return _if_typed(f"CAST(array({columns}) AS array<bigint>)")
-
-
-def _if_typed(value: str) -> Column:
-    return F.expr(f"if(typed_events > 0, {value}, NULL)")
+    totals = ", ".join(prefix + type_column(index) for index in range(type_count))
+    counts = f"if({prefix}typed_events > 0, CAST(array({totals}) AS array<bigint>), NULL)"
+    return {f"{prefix}type_counts": F.expr(counts)}

@@ -1,105 +1,81 @@
 """The value of a user's previous session: by session id, by time, or from an earlier log.
 
-Every function returns ``prev_session`` and ``prev_value``. Visits without a user have no history.
+Each function adds a struct ``previous`` with that session's ``user_session``, ``session_value``
+and, where times were totalled, ``start_time``. It is null for visits without a user. Summaries
+passed as ``also`` are taken per user in the same shuffle.
 """
 
+from collections.abc import Mapping
+from dataclasses import replace
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionworth.features import formulas
-from sessionworth.features.totals import LABELS, TIMES
-from sessionworth.features.visits import Visits
-from sessionworth.functions.times import time_order
-from sessionworth.operators.look_back import LAST, look_back
+from sessionworth.features.totals import TIMES
+from sessionworth.features.visits import BY_ID, BY_TIME, Visits
 from sessionworth.operators.skew import KeySample
+from sessionworth.operators.windows import Summary, earlier, overall
 from sessionworth.schema import LABEL, VISIT_KEY
 from sessionworth.sources.scratch import materialize
 
-_BY_ID = ["user_session"]
-_BY_TIME = ["start_order", "user_session"]
-_IS_LABELLED = f"user_id IS NOT NULL AND {LABEL} IS NOT NULL"
-
-# What is reported of a previous session, and under which name.
-_REPORTED = {"user_session": "prev_session", LABEL: "prev_value", "start_time": "prev_start"}
-
-
-def described_visits(visits: Visits) -> DataFrame:
-    """Each visit with its session's members and, where totalled, its label and start."""
-    measures = [each for each in (*LABELS, *TIMES) if visits.rollup.has([each])]
-    columns = formulas.label() if visits.rollup.has(LABELS) else {}
-    if visits.rollup.has(TIMES):
-        columns |= {"start_time": F.col("start_time"), "start_order": time_order("start_time")}
-    sessions = visits.session_members(measures).withColumns(columns)
-    return visits.join_sessions(
-        visits.pairs(), sessions.select("user_session", "user_count", "deciding_user", *columns)
-    )
+_NOTHING_ELSE: Mapping[str, Summary] = MappingProxyType({})
 
 
-def previous_by_id(visits: Visits) -> DataFrame:
-    """Per visit, the user's session with the next lower id, labelled or not."""
-    rows = described_visits(visits)
-    return _previous(rows, _BY_ID, "user_id IS NOT NULL", visits.sample)
+def previous_by_id(visits: Visits, also: Mapping[str, Summary] = _NOTHING_ELSE) -> Visits:
+    """The user's session with the next lower id, labelled or not."""
+    previous = earlier("last", f"if(user_session IS NULL, NULL, {_session(visits)})")
+    return visits.across_user({"previous": previous, **also}, BY_ID)
 
 
-def shared_previous_by_id(visits: Visits) -> DataFrame:
-    """Per session, ``previous_by_id`` of its greatest user, even where that user has none."""
-    return previous_by_id(visits).where("user_id <=> deciding_user").drop("user_id")
+def shared_previous_by_id(visits: Visits, also: Mapping[str, Summary] = _NOTHING_ELSE) -> Visits:
+    """On all rows of a session, ``previous_by_id`` of its greatest user, even if that is null."""
+    deciding = overall("max", "if(user_id = deciding_user, previous, NULL)")
+    return previous_by_id(visits, also).across_session({"previous": deciding})
 
 
-def previous_by_time(visits: Visits) -> DataFrame:
-    """Per visit, the user's nearest earlier labelled session. Unknown starts come last."""
-    return _previous(described_visits(visits), _BY_TIME, _IS_LABELLED, visits.sample)
+def previous_by_time(visits: Visits, also: Mapping[str, Summary] = _NOTHING_ELSE) -> Visits:
+    """The user's nearest earlier labelled session. Sessions without a start come last."""
+    previous = earlier("last", f"if({LABEL} IS NULL, NULL, {_session(visits)})")
+    return visits.across_user({"previous": previous, **also}, BY_TIME)
 
 
 def labelled_history(visits: Visits) -> DataFrame:
-    """The labelled sessions of every user, in the form that ``previous_from_history`` takes."""
-    return described_visits(visits).where(_IS_LABELLED).select(*VISIT_KEY, "start_order", LABEL)
+    """Every user's labelled sessions, stored for ``previous_from_history``."""
+    labelled = previous_by_time(visits).rows.dropna(subset=["user_id", LABEL])
+    entry = f"struct({_session(visits)} AS this, previous AS before) AS entry"
+    return materialize(labelled.selectExpr(*VISIT_KEY, "start_order", entry))
 
 
-def previous_from_history(visits: Visits, history: DataFrame) -> DataFrame:
-    """Per visit of a new log, the user's nearest earlier session in ``labelled_history``.
+def previous_from_history(
+    visits: Visits, history: DataFrame, also: Mapping[str, Summary] = _NOTHING_ELSE
+) -> Visits:
+    """The user's nearest earlier session in ``labelled_history``, for the visits of a new log.
 
-    This is an as-of join done as a union and a scan. A session that lies in both logs must not
-    get its own label, so each history row also carries the one before it as a fallback.
+    This is an as-of join done as a union and a window. A session that lies in both logs must not
+    get its own label, so it takes the one before it in the history.
     """
-    probes = described_visits(visits).select(*VISIT_KEY, "start_order")
-    timeline = materialize(probes.unionByName(history, allowMissingColumns=True))
-    sample = KeySample.of(timeline.drop(LABEL))
-
-    session = _reported(timeline)
-    timeline = _with_last(timeline, "nearest", session, _IS_LABELLED, _BY_TIME, sample)
-    timeline = _with_last(timeline, "fallback", "nearest", _IS_LABELLED, _BY_TIME, sample)
-    return (
-        timeline.where(f"{LABEL} IS NULL")
-        .selectExpr(*VISIT_KEY, "if(nearest.prev_session = user_session, fallback, nearest) AS found")
-        .select(*VISIT_KEY, "found.*")
+    timeline = replace(
+        visits,
+        rows=visits.rows.unionByName(history, allowMissingColumns=True),
+        sample=visits.sample + KeySample.of(history.drop("entry")),
     )
+    found = timeline.across_user({"entry": earlier("last", "entry"), **also}, BY_TIME)
+    previous = F.expr("if(entry.this.user_session = user_session, entry.before, entry.this)")
+    rows = found.rows.where("own_event_rows > 0").withColumn("previous", previous).drop("entry")
+    return Visits(visits.rollup, rows, visits.sample)
 
 
 def latest_values(visits: Visits) -> DataFrame:
     """Per user, the labelled session with the latest known start; ties go to the greater id."""
     return (
-        described_visits(visits)
-        .where(f"{_IS_LABELLED} AND start_time IS NOT NULL")
+        visits.rows.dropna(subset=["user_id", LABEL, "start_time"])
         .groupBy("user_id")
         .agg(F.expr(f"max(struct(start_time, user_session, {LABEL})) AS latest"))
         .select("user_id", "latest.user_session", "latest.start_time", f"latest.{LABEL}")
     )
 
 
-def _previous(rows: DataFrame, order: list[str], eligible: str, sample: KeySample) -> DataFrame:
-    found = _with_last(rows, "found", _reported(rows), eligible, order, sample)
-    return found.select(*rows.columns, "found.*")
-
-
-def _reported(rows: DataFrame) -> str:
-    fields = (f"{name} AS {alias}" for name, alias in _REPORTED.items() if name in rows.columns)
-    return f"struct({', '.join(fields)})"
-
-
-def _with_last(
-    rows: DataFrame, name: str, value: str, eligible: str, order: list[str], sample: KeySample
-) -> DataFrame:
-    """Add ``name``: the SQL ``value`` of the user's last earlier row that is ``eligible``."""
-    offered = rows.selectExpr("*", f"if({eligible}, {value}, NULL) AS offered")
-    return look_back(offered, ["user_id"], order, LAST, {name: "offered"}, sample).drop("offered")
+def _session(visits: Visits) -> str:
+    start = ", start_time" if visits.rollup.has(TIMES) else ""
+    return f"struct(user_session, {LABEL}{start})"

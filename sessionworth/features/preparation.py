@@ -1,6 +1,6 @@
 """What is learned from a training log so that every later log gives the same kind of input."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,10 @@ from sessionworth.features.table import (
     feature_rollup,
     feature_table,
     summarize,
-    summarize_both,
 )
 from sessionworth.features.totals import Rollup
 from sessionworth.features.visits import Visits
-from sessionworth.operators.medians import Medians, exact_medians
+from sessionworth.operators.medians import exact_medians
 from sessionworth.schema import DEFAULT_FUNNEL, LABEL, Funnel
 from sessionworth.sources.files import read_json, write_json
 from sessionworth.sources.scratch import materialize
@@ -48,16 +47,20 @@ class Preparation:
     event_types: Sequence[str]
     funnel: Funnel
     lag: Lag
-    medians: Medians
+    medians: Mapping[str, float | None]
     history: DataFrame | None = None
 
     @classmethod
     def fit(cls, visits: Visits, lag: Lag = Lag.ID) -> tuple["Preparation", DataFrame]:
         """Learn from a summarized training log; also return its unfilled, stored features."""
+        history = None
+        if lag == Lag.TIME:
+            visits = visits.stored()
+            history = labelled_history(visits)
         features = materialize(feature_table(visits, lag))
         filled = [name for name in FILLED_FEATURES if name in features.columns]
-        medians = exact_medians(features, filled, visits.max_pairs)
-        history = labelled_history(visits) if lag == Lag.TIME else None
+        found = exact_medians(features, filled, visits.sample.table_is_small).collect()
+        medians = dict.fromkeys(filled) | {row.feature: row.median_value for row in found}
         return cls(visits.rollup.event_types, visits.rollup.funnel, lag, medians, history), features
 
     @property
@@ -74,9 +77,9 @@ class Preparation:
         """Total a log by the training types: other types are dropped, absent ones count zero."""
         return Visits.of(events, self.rollup)
 
-    def features(self, visits: Visits) -> DataFrame:
-        """The unfilled features of visits that are to be scored."""
-        return feature_table(visits, self.lag, self.history)
+    def features(self, visits: Visits, also: Sequence[str] = ()) -> DataFrame:
+        """The unfilled features of visits that are to be scored; see ``feature_table``."""
+        return feature_table(visits, self.lag, self.history, also)
 
     def fill(self, features: DataFrame) -> DataFrame:
         """Fill gaps with the training medians, then replace the duration by log(1 + duration)."""
@@ -85,10 +88,7 @@ class Preparation:
         return filled.withColumn("session_duration_sec", F.log1p("session_duration_sec"))
 
     def matrix(self, features: DataFrame) -> DataFrame:
-        """Unfilled features as one array of numbers per visit.
-
-        Columns that are no features are kept. If the label is one, rows without it are left out.
-        """
+        """Unfilled features as one array of numbers per visit. Other columns are kept."""
         missing_list = f"array_repeat({MISSING}, {len(self.event_types)})"
         parts = ", ".join(
             f"CAST(coalesce({name}, {missing_list}) AS array<double>)"
@@ -97,8 +97,11 @@ class Preparation:
             for name in feature_columns(self.lag)
         )
         kept = [name for name in features.columns if name not in feature_columns(self.lag)]
-        matrix = self.fill(features).selectExpr(*kept, f"concat({parts}) AS features")
-        return matrix.where(f"{LABEL} IS NOT NULL") if LABEL in kept else matrix
+        return self.fill(features).selectExpr(*kept, f"concat({parts}) AS features")
+
+    def labelled_matrix(self, features: DataFrame) -> DataFrame:
+        """The ``matrix`` of the rows that have a label, which are those that models train on."""
+        return self.matrix(features.where(f"{LABEL} IS NOT NULL"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write everything that scoring needs into the folder ``path``."""
@@ -129,12 +132,11 @@ def prepare_logs(
     train: DataFrame, test: DataFrame, lag: Lag = Lag.ID, funnel: Funnel = DEFAULT_FUNNEL
 ) -> tuple[Preparation, DataFrame, DataFrame]:
     """The preparation learned from ``train``, and the aligned, unfilled features of both logs."""
-    train_visits, test_visits = summarize_both(train, test, funnel)
-    preparation, train_features = Preparation.fit(train_visits, lag)
-    return preparation, train_features, preparation.features(test_visits)
+    preparation, train_features = Preparation.fit(summarize(train, funnel), lag)
+    return preparation, train_features, preparation.features(preparation.summarize(test))
 
 
 def training_matrix(train: DataFrame, lag: Lag = Lag.ID, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """The labelled model input of one log, filled with its own medians."""
     preparation, features = Preparation.fit(summarize(train, funnel), lag)
-    return preparation.matrix(features)
+    return preparation.labelled_matrix(features)

@@ -8,7 +8,7 @@ from sessionworth.features.totals import FUNNEL, LABELS, PRODUCTS, TIMES, VARIET
 from sessionworth.features.visits import Visits, visit_rollup
 from sessionworth.functions.times import event_instant
 from sessionworth.operators.numbering import number_rows
-from sessionworth.schema import DEFAULT_FUNNEL, LABEL, Funnel
+from sessionworth.schema import DEFAULT_FUNNEL, LABEL, VISIT_KEY, Funnel
 
 
 def in_session_order(events: DataFrame) -> DataFrame:
@@ -59,8 +59,6 @@ def labels(events: DataFrame) -> DataFrame:
 
 def user_pairs(events: DataFrame) -> DataFrame:
     """Who took part in which session. A session with several pairs gives several feature rows."""
-    visits = Visits.of(events, visit_rollup())
-    members = visits.session_members().selectExpr(
-        "user_session", "session_pairs", "user_count > 1 AS is_shared"
+    return Visits.of(events, visit_rollup()).pairs.selectExpr(
+        *VISIT_KEY, "own_event_rows AS event_rows", "session_pairs", "user_count > 1 AS is_shared"
     )
-    return visits.join_sessions(visits.pairs("event_rows"), members)

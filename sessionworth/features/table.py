@@ -11,10 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionworth.features import formulas, history
-from sessionworth.features.totals import FUNNEL, LABELS, PRODUCTS, TIMES, VARIETY, Rollup
+from sessionworth.features.totals import (
+    FUNNEL,
+    LABELS,
+    PRODUCTS,
+    TIMES,
+    VARIETY,
+    Rollup,
+    own,
+    type_column,
+)
 from sessionworth.features.visits import Visits, visit_rollup
 from sessionworth.features.vocabulary import event_types, user_count_name
-from sessionworth.operators.concurrency import concurrently
+from sessionworth.operators.windows import Summary, overall
 from sessionworth.schema import DEFAULT_FUNNEL, LABEL, VISIT_KEY, Funnel
 
 SESSION_FEATURES = (
@@ -75,18 +84,6 @@ def summarize(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> Visits:
     return Visits.of(events, rollup)
 
 
-def summarize_both(
-    train: DataFrame, test: DataFrame, funnel: Funnel = DEFAULT_FUNNEL
-) -> list[Visits]:
-    """Total a training log and a log to be scored, each on its own, by the training types."""
-    types = event_types(train)
-    return concurrently(
-        train.sparkSession,
-        lambda: Visits.of(train, feature_rollup(types, labelled=True, funnel=funnel)),
-        lambda: Visits.of(test, feature_rollup(types, labelled=False, funnel=funnel)),
-    )
-
-
 def build_features(events: DataFrame, lag: Lag = Lag.ID, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """The unfilled feature table of a log. It has the label if the log does."""
     return feature_table(summarize(events, funnel), lag)
@@ -95,49 +92,39 @@ def build_features(events: DataFrame, lag: Lag = Lag.ID, funnel: Funnel = DEFAUL
 def feature_table(
     visits: Visits, lag: Lag = Lag.ID, past: DataFrame | None = None, also: Sequence[str] = ()
 ) -> DataFrame:
-    """The unfilled features of summarized visits.
+    """The unfilled features of summarized visits; ``also`` appends SQL over their rows.
 
     With ``Lag.TIME``, previous values come from the labelled history ``past`` if it is given.
-    With the other lags, ``also`` appends SQL expressions over each visit's own totals.
     """
-    labelled = visits.rollup.has(LABELS)
-    sessions = _session_features(visits)
-    rows = visits.pairs(*also)
-    extra = rows.columns[len(VISIT_KEY) :]
+    labelled, type_count = visits.rollup.has(LABELS), len(visits.rollup.event_types)
+    totals, previous = _user_totals(type_count), f"previous.{LABEL}"
     if lag == Lag.TIME and past is not None:
-        rows = _as_lag(history.previous_from_history(visits, past), *VISIT_KEY)
+        visits = history.previous_from_history(visits, past, also=totals)
     elif lag == Lag.TIME and labelled:
-        rows = _as_lag(history.previous_by_time(visits), *VISIT_KEY)
+        visits = history.previous_by_time(visits, also=totals)
     elif lag == Lag.ID and labelled:
-        shared = _as_lag(history.shared_previous_by_id(visits), "user_session")
-        sessions = sessions.join(shared, "user_session", "left")
-    elif lag != Lag.NONE:
-        rows = rows.withColumn(LAG_FEATURE, F.expr("double(NULL)"))
-
-    rows = visits.join_users(visits.join_sessions(rows, sessions), _user_features(visits))
-    columns = feature_columns(lag)
-    if labelled:
-        columns.insert(len(SESSION_FEATURES), LABEL)
-    return rows.selectExpr(*VISIT_KEY, *columns, *extra)
+        visits = history.shared_previous_by_id(visits, also=totals)
+    else:
+        visits, previous = visits.across_user(totals), "double(NULL)"
 
-
-def _session_features(visits: Visits) -> DataFrame:
-    columns = (
+    features = visits.pairs.withColumns(
         formulas.activity()
+        | formulas.type_counts(type_count)
         | formulas.pace()
-        | formulas.calendar()
         | formulas.funnel_rates(formulas.funnel_counts())
-        | {"type_counts": formulas.type_counts(len(visits.rollup.event_types))}
-        | (formulas.label() if visits.rollup.has(LABELS) else {})
+        | formulas.calendar()
+        | formulas.user_average("user_")
+        | formulas.type_counts(type_count, "user_")
+        | {LAG_FEATURE: F.expr(previous)}
     )
-    return visits.sessions().withColumns(columns).selectExpr("user_session", *VARIETY, *columns)
-
-
-def _user_features(visits: Visits) -> DataFrame:
-    counts = formulas.type_counts(len(visits.rollup.event_types))
-    columns = formulas.user_average() | {"user_type_counts": counts}
-    return visits.users().withColumns(columns).select("user_id", *USER_FEATURES)
+    columns = feature_columns(lag)
+    if labelled:
+        columns.insert(len(SESSION_FEATURES), LABEL)
+    return features.selectExpr(*VISIT_KEY, *columns, *also)
 
 
-def _as_lag(previous: DataFrame, *keys: str) -> DataFrame:
-    return previous.selectExpr(*keys, f"prev_value AS {LAG_FEATURE}")
+def _user_totals(type_count: int) -> dict[str, Summary]:
+    names = ["product_events", "typed_events", *map(type_column, range(type_count))]
+    has_session = "if(user_session IS NOT NULL AND own_event_rows > 0, 1L, 0L)"
+    totals = {f"user_{name}": overall("sum", own(name)) for name in names}
+    return totals | {"user_session_count": overall("sum", has_session)}

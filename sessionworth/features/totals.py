@@ -17,16 +17,26 @@ from sessionworth.schema import DEFAULT_FUNNEL, LABEL, Funnel
 
 
 class Measure(NamedTuple):
-    """A total: what one event contributes, in SQL, and the aggregate that merges contributions."""
+    """A total: what one event contributes, in SQL, and the aggregate that merges contributions.
+
+    Besides the log's columns, ``per_event`` may use ``_instant``, ``_label`` and ``_funnel_step``.
+    A measure that is ``per_visit`` stays available for each visit alone, beside its session's.
+    """
 
     name: str
     per_event: str
     merge: str = "sum"
+    per_visit: bool = False
 
 
-def counted(name: str, condition: str) -> Measure:
+def counted(name: str, condition: str, per_visit: bool = False) -> Measure:
     """The number of events that meet an SQL condition."""
-    return Measure(name, f"if({condition}, 1L, 0L)")
+    return Measure(name, f"if({condition}, 1L, 0L)", per_visit=per_visit)
+
+
+def own(name: str) -> str:
+    """The column with a visit's own part of a ``per_visit`` measure."""
+    return f"own_{name}"
 
 
 def type_column(index: int) -> str:
@@ -36,10 +46,10 @@ def type_column(index: int) -> str:
 
 FUNNEL_COUNTS = tuple(f"{step}_count" for step in Funnel._fields)
 
-ROWS = (Measure("event_rows", "1L"),)
-PRODUCTS = (counted("product_events", "product_id IS NOT NULL"),)
+ROWS = (Measure("event_rows", "1L", per_visit=True),)
+PRODUCTS = (counted("product_events", "product_id IS NOT NULL", per_visit=True),)
 FUNNEL = (
-    counted("typed_events", "event_type IS NOT NULL"),
+    counted("typed_events", "event_type IS NOT NULL", per_visit=True),
     *(counted(name, f"_funnel_step = {step}") for step, name in enumerate(FUNNEL_COUNTS, 1)),
 )
 TIMES = (Measure("start_time", "_instant", "min"), Measure("end_time", "_instant", "max"))
@@ -65,6 +75,15 @@ class Rollup:
     event_types: Sequence[str] = ()
     funnel: Funnel = DEFAULT_FUNNEL
 
+    @property
+    def all_measures(self) -> list[Measure]:
+        """The measures, and then one count per event type."""
+        per_type = (
+            counted(type_column(index), f"_type_position = {index + 1}", per_visit=True)
+            for index in range(len(self.event_types))
+        )
+        return [*self.measures, *per_type]
+
     @property
     def id_key(self) -> list[str]:
         """The columns that identify a row of ``ids``."""
@@ -76,7 +95,7 @@ class Rollup:
 
     def per_event(self, events: DataFrame, *also: str) -> DataFrame:
         """The keys of each event, the columns in ``also``, and its share of every measure."""
-        measures = self._all_measures()
+        measures = self.all_measures
         inputs: dict[str, Callable[[], Column]] = {
             "_instant": lambda: event_instant(events),
             "_label": lambda: finite(F.expr(f"try_cast({LABEL} AS double)")),
@@ -127,13 +146,8 @@ class Rollup:
         merges = [*self._merges(), *(f"sum({name}) AS {name}" for name in self.distinct), *also]
         return totals.groupBy(*(self.keys if by is None else by)).agg(*map(F.expr, merges))
 
-    def _all_measures(self) -> list[Measure]:
-        types = range(len(self.event_types))
-        per_type = (counted(type_column(no), f"_type_position = {no + 1}") for no in types)
-        return [*self.measures, *per_type]
-
     def _merges(self) -> list[str]:
-        return [f"{each.merge}({each.name}) AS {each.name}" for each in self._all_measures()]
+        return [f"{each.merge}({each.name}) AS {each.name}" for each in self.all_measures]
 
 
 def totals_per(

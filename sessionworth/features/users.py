@@ -1,5 +1,7 @@
 """Views of an event log by user. A shared account such as ``guest`` is a user like any other."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,26 +11,28 @@ from sessionworth.features.totals import (
     PRODUCTS,
     SESSION_COUNT,
     TIMES,
+    Measure,
     Rollup,
     totals_per,
 )
-from sessionworth.features.visits import Visits, visit_rollup
+from sessionworth.features.visits import BY_TIME, Visits, visit_rollup
 from sessionworth.features.vocabulary import crosstab, user_count_name
 from sessionworth.functions.sketches import distinct_estimate
 from sessionworth.functions.times import event_instant
 from sessionworth.operators.components import connected_components
-from sessionworth.operators.look_back import RUN, SUM, look_back, with_runs
-from sessionworth.operators.skew import KeySample, spread_join
-from sessionworth.schema import DEFAULT_FUNNEL, VISIT_KEY, Funnel
+from sessionworth.operators.skew import KeySample
+from sessionworth.operators.windows import RUN, earlier, overall, with_runs, with_summaries
+from sessionworth.schema import DEFAULT_FUNNEL, Funnel
 from sessionworth.sources.scratch import materialize
 
 _PRIOR_TOTALS = {
-    "prior_sessions": "new_sessions",
-    "prior_product_events": "product_events",
-    "prior_views": "view_count",
-    "prior_carts": "add_to_cart_count",
-    "prior_buys": "buy_count",
+    "prior_sessions": earlier("sum", "new_sessions"),
+    "prior_product_events": earlier("sum", "product_events"),
+    "prior_views": earlier("sum", "view_count"),
+    "prior_carts": earlier("sum", "add_to_cart_count"),
+    "prior_buys": earlier("sum", "buy_count"),
 }
+_FIRST_SEEN = (Measure("first_seen", "_instant", "min", per_visit=True),)
 
 
 def activity(events: DataFrame) -> DataFrame:
@@ -62,9 +66,9 @@ def session_pages(events: DataFrame) -> DataFrame:
 
     Most users have one page. Page numbers ascend with the ids but need not start at zero.
     """
-    visits = Visits.of(events, visit_rollup())
-    cuts = visits.sample.cuts(["user_id"], ["user_session"])
-    pairs = with_runs(visits.pairs().dropna(), ["user_id", "user_session"], cuts)
+    keys = events.select("user_id", "user_session")
+    cuts = KeySample.of(keys).once_per(keys.columns).cuts(["user_id"], ["user_session"])
+    pairs = with_runs(keys.dropna().distinct(), keys.columns, cuts)
     return pairs.groupBy("user_id", F.col(RUN).alias("page")).agg(
         F.expr("sort_array(collect_list(user_session)) AS sessions")
     )
@@ -91,25 +95,22 @@ def profile_as_of(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFra
     An event is entered one microsecond after its time and without a session, which puts it ahead
     of exactly those visits that start later.
     """
-    visits = Visits.of(events, visit_rollup(TIMES))
-    starts = visits.sessions().selectExpr("user_session", "unix_micros(start_time) AS moment")
-    probes = visits.join_sessions(visits.pairs(), starts)
-    first_events = visits.pairs("start_time").selectExpr(
-        "user_id", "unix_micros(start_time) + 1 AS moment", "1L AS new_sessions"
+    visits = Visits.of(events, visit_rollup(TIMES + _FIRST_SEEN))
+    probe = "user_session, unix_micros(start_time), 0L"
+    first_event = "NULL, unix_micros(own_first_seen) + 1, 1L"
+    of_visits = visits.pairs.selectExpr(
+        "user_id", f"stack(2, {probe}, {first_event}) AS (user_session, start_order, new_sessions)"
+    )
+    timed = events.withColumn("start_order", F.unix_micros(event_instant(events)) + 1)
+    of_events = Rollup(["user_id", "start_order"], PRODUCTS + FUNNEL, funnel=funnel).per_event(timed)
+    timeline = of_visits.unionByName(of_events, allowMissingColumns=True).withColumns(
+        {"visitor": F.col("user_id"), "user_id": F.expr("if(start_order IS NULL, NULL, user_id)")}
     )
-    per_moment = Rollup(["user_id", "moment"], PRODUCTS + FUNNEL, funnel=funnel)
-    shares = per_moment.per_event(events.withColumn("moment", F.unix_micros(event_instant(events)) + 1))
-    entries = shares.unionByName(first_events, allowMissingColumns=True)
-
-    timeline = materialize(probes.unionByName(entries, allowMissingColumns=True))
-    is_placed = "user_id IS NOT NULL AND moment IS NOT NULL"
-    placed, order = timeline.where(is_placed), ["moment", "user_session"]
-    sample = KeySample.of(placed.select("user_id", *order))
+    placed = timeline.where("user_id IS NOT NULL OR user_session IS NOT NULL")
     return (
-        look_back(placed, ["user_id"], order, SUM, _PRIOR_TOTALS, sample)
-        .unionByName(timeline.where(f"NOT ({is_placed})"), allowMissingColumns=True)
-        .where("user_session IS NOT NULL")
-        .select(*VISIT_KEY, *_PRIOR_TOTALS)
+        replace(visits, rows=placed)
+        .across_user(_PRIOR_TOTALS, BY_TIME)
+        .pairs.selectExpr("user_session", "visitor AS user_id", *_PRIOR_TOTALS)
         .withColumn("prior_avg_events", F.try_divide("prior_product_events", "prior_sessions"))
     )
 
@@ -120,28 +121,18 @@ def linked_groups(events: DataFrame) -> DataFrame:
     A session links its users to one of them rather than to each other, so links grow with the
     visits and not with their square. The session is counted for that same user.
     """
-    visits = Visits.of(events, visit_rollup())
-    anchors = visits.session_members().where("user_count > 0")
-    links = visits.join_sessions(visits.pairs(), anchors.where("user_count > 1"), "inner")
-    leaders = connected_components(links.selectExpr("user_id AS node", "deciding_user AS neighbour"))
-
-    users = (
-        visits.totals.where("user_id IS NOT NULL")
-        .selectExpr("user_id", "0L AS sessions")
-        .unionByName(anchors.selectExpr("deciding_user AS user_id", "1L AS sessions"))
-        .groupBy("user_id")
-        .agg(F.expr("sum(sessions) AS sessions"))
-    )
+    visits = Visits.of(events.dropna(subset="user_id"), visit_rollup()).stored().rows
+    leaders = connected_components(visits.selectExpr("user_id AS node", "deciding_user AS neighbour"))
     members = materialize(
-        users.join(leaders.toDF("user_id", "leader"), "user_id", "left").withColumn(
-            "leader", F.coalesce("leader", "user_id")
-        )
-    )
-    groups = members.groupBy("leader").agg(
-        F.expr("min(user_id) AS group_id"),
-        F.expr("count(*) AS group_users"),
-        F.expr("sum(sessions) AS group_sessions"),
+        visits.groupBy("user_id")
+        .agg(F.expr("count_if(user_id = deciding_user) AS sessions"))
+        .join(leaders.toDF("user_id", "leader"), "user_id", "left")
+        .withColumn("leader", F.coalesce("leader", "user_id"))
     )
-    sample = KeySample.of(members.select("leader"))
-    grouped = spread_join(members, groups, "leader", sample, spread_by="user_id")
-    return grouped.drop("leader", "sessions")
+    group = {
+        "group_id": overall("min", "user_id"),
+        "group_users": overall("sum", "1L"),
+        "group_sessions": overall("sum", "sessions"),
+    }
+    grouped = with_summaries(members, ["leader"], ["user_id"], group, KeySample.of(members))
+    return grouped.select("user_id", *group)

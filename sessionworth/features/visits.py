@@ -1,23 +1,41 @@
-"""A log reduced to totals per visit, that is per (session, user).
+"""A log reduced to one row per visit, that is per (session, user).
 
-Session totals, user totals and the link between the two all follow from this one table, so the
-raw events are read and parsed for it alone. Events without a session or a user keep a row with a
-null key, because they still count toward the key that they do have.
+Events are first totalled per visit, before any shuffle. One pass by session then puts the totals
+of the whole session on each of its visits, and one pass by user can do the same for users, so no
+table is ever joined back to the visits. Events without a session or a user keep a row with a null
+key, because they still count toward the key that they do have.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sessionworth.features.totals import ROWS, Measure, Rollup, totals_per, type_column
-from sessionworth.functions.times import time_order
-from sessionworth.operators.skew import KeySample, spread_join
-from sessionworth.schema import VISIT_KEY
+from sessionworth.features import formulas
+from sessionworth.features.totals import (
+    LABELS,
+    ROWS,
+    TIMES,
+    Measure,
+    Rollup,
+    own,
+    totals_per,
+    type_column,
+)
+from sessionworth.functions.times import event_instant, time_order
+from sessionworth.operators.skew import KeySample
+from sessionworth.operators.windows import Summary, overall, with_summaries
+from sessionworth.schema import LABEL, VISIT_KEY
 from sessionworth.sources.scratch import materialize
 
-_IS_PAIR = "user_session IS NOT NULL AND event_rows > 0"
+BY_ID = ("user_session",)
+BY_TIME = ("start_order", "user_session")
+
+_MEMBERS = {
+    "session_pairs": overall("sum", "if(event_rows > 0, 1L, 0L)"),
+    "user_count": overall("sum", "if(user_id IS NULL, 0L, 1L)"),
+    "deciding_user": overall("max", "user_id"),
+}
 
 
 def visit_rollup(measures: Sequence[Measure] = (), **options) -> Rollup:
@@ -27,85 +45,97 @@ def visit_rollup(measures: Sequence[Measure] = (), **options) -> Rollup:
 
 @dataclass(frozen=True)
 class Visits:
-    """Stored totals per visit, with what is needed to join on their keys without skew.
+    """The visits of a log, and a sample of their keys that says which users and sessions are hot.
 
-    ``max_pairs`` bounds the number of visits that have a session.
+    In ``rows``, every measure of the rollup is the total of the visit's whole session; those kept
+    for the visit alone are there as ``own_<name>`` too. Each row also has its session's
+    ``session_pairs``, ``user_count`` and greatest user, the ``deciding_user``, and where they were
+    totalled, its label and ``start_order``.
     """
 
     rollup: Rollup
-    totals: DataFrame
-    max_pairs: int
+    rows: DataFrame
     sample: KeySample
+    is_stored: bool = False
 
     @classmethod
     def of(cls, events: DataFrame, rollup: Rollup) -> "Visits":
-        """Total a whole log. A session's distinct counts get a row of their own, without events."""
+        """The visits of a whole log."""
         totals = replace(rollup, distinct={}).total(events)
         if rollup.distinct:
             counts = totals_per(events, "user_session", (), rollup.distinct)
             totals = totals.unionByName(counts, allowMissingColumns=True)
-        return cls.from_totals(materialize(totals), rollup)
+        times = [time_order(event_instant(events)).alias("start_order")] if rollup.has(TIMES) else []
+        sample = KeySample.of(events.select(*VISIT_KEY, *times)).once_per(VISIT_KEY)
+        return cls._by_session(totals, rollup, sample)
 
     @classmethod
     def from_totals(cls, totals: DataFrame, rollup: Rollup) -> "Visits":
-        """Wrap a stored table of totals per visit."""
-        start = time_order("start_time") if "start_time" in totals.columns else F.lit(0)
-        keys = totals.where(_IS_PAIR).select(*VISIT_KEY, start.alias("start_order"))
-        pair_count = keys.count()
-        return cls(rollup, totals, pair_count, KeySample.of(keys, pair_count))
+        """The visits of a stored table that has the rollup's totals per visit."""
+        times = [time_order("start_time").alias("start_order")] if rollup.has(TIMES) else []
+        return cls._by_session(totals, rollup, KeySample.of(totals.select(*VISIT_KEY, *times)))
+
+    @classmethod
+    def _by_session(cls, totals: DataFrame, rollup: Rollup, sample: KeySample) -> "Visits":
+        kept = (f"{each.name} AS {own(each.name)}" for each in rollup.all_measures if each.per_visit)
+        visits = cls(rollup, totals.selectExpr("*", *kept), sample).across_session(
+            {each.name: overall(each.merge, each.name) for each in rollup.all_measures}
+            | {name: overall("sum", name) for name in rollup.distinct}
+            | _MEMBERS
+        )
+        derived = formulas.label() if rollup.has(LABELS) else {}
+        if rollup.has(TIMES):
+            derived["start_order"] = time_order("start_time")
+        return replace(visits, rows=visits.rows.where("own_event_rows > 0").withColumns(derived))
 
-    def pairs(self, *columns: str) -> DataFrame:
-        """The visits that have a session, null users included, with SQL over their totals."""
-        return self.totals.where(_IS_PAIR).selectExpr(*VISIT_KEY, *columns)
+    @property
+    def pairs(self) -> DataFrame:
+        """The rows that have a session, null users included."""
+        return self.rows.where("user_session IS NOT NULL")
 
+    @property
     def sessions(self) -> DataFrame:
-        """Totals per session, over all its users."""
-        return self.rollup.merge(self.totals.where("user_session IS NOT NULL"), ["user_session"])
-
-    def session_members(self, measures: Sequence[Measure] = ()) -> DataFrame:
-        """Per session: the given measures, its visits and named users, and the greatest of them."""
-        members = [
-            "count(*) AS session_pairs",
-            "count(user_id) AS user_count",
-            "max(user_id) AS deciding_user",
-        ]
-        return Rollup(["user_session"], measures).merge(self.totals.where(_IS_PAIR), also=members)
-
-    def users(self) -> DataFrame:
-        """Totals per user, sessionless events included, and the user's number of sessions."""
-        named = self.totals.where("user_id IS NOT NULL")
-        per_user = replace(self.rollup, keys=["user_id"], distinct={})
-        return per_user.merge(named, also=["count(user_session) AS session_count"])
-
-    def join_sessions(self, rows: DataFrame, per_session: DataFrame, how: str = "left") -> DataFrame:
-        """Attach one row per session to rows per visit."""
-        return spread_join(
-            rows, per_session, "user_session", self.sample, spread_by="user_id", how=how
-        )
+        """One row per session: that of its deciding user."""
+        return self.pairs.where("user_id <=> deciding_user")
+
+    def stored(self) -> "Visits":
+        """The same visits, computed once, for steps that read them more than once."""
+        return self if self.is_stored else replace(self, rows=materialize(self.rows), is_stored=True)
 
-    def join_users(self, rows: DataFrame, per_user: DataFrame, how: str = "left") -> DataFrame:
-        """Attach one row per user to rows per visit."""
-        return spread_join(rows, per_user, "user_id", self.sample, spread_by="user_session", how=how)
+    def across_session(self, summaries: Mapping[str, Summary]) -> "Visits":
+        """Add summaries of the visits of each row's session."""
+        return self._across("user_session", ["user_id"], summaries)
 
-    def without(self, measures: Sequence[Measure]) -> "Visits":
-        """The same visits as if these measures had never been totalled."""
-        kept = [measure for measure in self.rollup.measures if measure not in measures]
-        totals = self.totals.drop(*(measure.name for measure in measures))
-        return replace(self, rollup=replace(self.rollup, measures=kept), totals=totals)
+    def across_user(self, summaries: Mapping[str, Summary], order: Sequence[str] = BY_ID) -> "Visits":
+        """Add summaries of the visits of each row's user, which ascend by ``order``."""
+        return self._across("user_id", order, summaries)
+
+    def unlabelled(self, hidden_as: str) -> "Visits":
+        """The same visits as if their log had no labels. The true ones move to ``hidden_as``."""
+        kept = [measure for measure in self.rollup.measures if measure not in LABELS]
+        rows = self.rows.drop(*(each.name for each in LABELS)).withColumnRenamed(LABEL, hidden_as)
+        return replace(self, rollup=replace(self.rollup, measures=kept), rows=rows)
 
     def occurring_types(self) -> list[str]:
         """The counted event types that at least one of these visits has."""
-        overall = self.rollup.merge(self.totals, by=()).drop("start_time", "end_time").first()
-        types = enumerate(self.rollup.event_types)
-        return [name for index, name in types if overall[type_column(index)]]
+        types = self.rollup.event_types
+        largest = ", ".join(f"max({own(type_column(index))})" for index in range(len(types)))
+        (counts,) = self.rows.selectExpr(f"array({largest})", "count(*)").first()[:1]
+        return [name for name, count in zip(types, counts, strict=True) if count]
 
     def counting_only(self, types: Sequence[str]) -> "Visits":
         """The same visits with the per-type totals narrowed to ``types``."""
         old = {name: type_column(index) for index, name in enumerate(self.rollup.event_types)}
-        others = [column for column in self.totals.columns if column not in old.values()]
-        renumbered = (f"{old[name]} AS {type_column(index)}" for index, name in enumerate(types))
-        return replace(
-            self,
-            rollup=replace(self.rollup, event_types=types),
-            totals=self.totals.selectExpr(*others, *renumbered),
+        renamed = {old[name]: type_column(index) for index, name in enumerate(types)}
+        renamed |= {own(before): own(after) for before, after in renamed.items()}
+        per_type = {*old.values(), *map(own, old.values())}
+        rows = self.rows.selectExpr(
+            *(column for column in self.rows.columns if column not in per_type),
+            *(f"{before} AS {after}" for before, after in renamed.items()),
         )
+        return replace(self, rollup=replace(self.rollup, event_types=types), rows=rows)
+
+    def _across(self, key: str, order: Sequence[str], summaries: Mapping[str, Summary]) -> "Visits":
+        source = self.stored() if self.sample.cuts([key], order) else self
+        rows = with_summaries(source.rows, [key], order, summaries, self.sample)
+        return Visits(self.rollup, rows, self.sample)

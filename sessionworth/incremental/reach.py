@@ -42,9 +42,10 @@ class Reach:
         if lag != Lag.NONE and self._rollup.has(LABELS):
             changed = self._step(changed, _BY_SESSION)
         affected = materialize(self._step(changed, _BY_USER))
-        needed = self._load(self._step(self._step(affected, _BY_SESSION), _BY_USER))
+        whole_sessions = self._step(affected, _BY_SESSION)
+        needed = self._load(self._step(whole_sessions, _BY_USER))
         if past is not None:
-            past = narrow_to(past, needed.pairs(), "user_id")
+            past = materialize(narrow_to(past, whole_sessions, "user_id"))
         return narrow_to(feature_table(needed, lag, past, also), affected, _BY_SESSION)
 
     def latest_values(self) -> DataFrame:

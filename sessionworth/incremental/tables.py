@@ -39,8 +39,8 @@ _IDS = "ids"
 _FEATURES = "features"
 _MAX_DELIVERIES = 100_000
 
-_LATE_ROWS = (counted("late_rows", "is_late"),)
-_IS_NEW = "late_rows = event_rows AS is_new"
+_LATE_ROWS = (counted("late_rows", "is_late", per_visit=True),)
+_IS_NEW = "own_late_rows = own_event_rows AS is_new"
 _MERGE_ACTION = """
     CASE late_rows WHEN 0 THEN 'kept' WHEN event_rows THEN 'inserted' ELSE 'updated' END
     AS merge_action"""

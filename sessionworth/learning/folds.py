@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionworth.features import formulas
 from sessionworth.features.visits import Visits
 from sessionworth.functions.numbers import seeded_uniform
 from sessionworth.operators.numbering import number_rows
@@ -16,9 +15,7 @@ SEED = 42
 
 def labelled_visits(visits: Visits, *totals: str) -> DataFrame:
     """The rows that models train on: visits with their session's label and the named totals."""
-    sessions = visits.sessions().where("labelled_events > 0").withColumns(formulas.label())
-    per_session = sessions.select("user_session", LABEL, *totals)
-    return visits.join_sessions(visits.pairs(), per_session, "inner")
+    return visits.rows.where(f"{LABEL} IS NOT NULL").selectExpr(*VISIT_KEY, LABEL, *totals)
 
 
 def contiguous_fold(rows: DataFrame, folds: int = FOLDS) -> Column:

@@ -50,7 +50,7 @@ class Stack:
         those of ``Search``. The fold models only teach the blend. Scoring uses refits on all rows.
         """
         preparation, features = Preparation.fit(visits, preset.lag)
-        matrix = preparation.matrix(features)
+        matrix = preparation.labelled_matrix(features)
         stacking_fold = shuffled_fold(preset.folds, preset.seed)
         if settings is None:
             tuning = tuning_set(matrix, preset)
@@ -78,7 +78,7 @@ class Stack:
     ) -> "Stack":
         """Train one model, named ``trees``, whose prediction is passed on unchanged."""
         preparation, features = Preparation.fit(visits, lag)
-        training = TrainingSet.of(preparation.matrix(features))
+        training = TrainingSet.of(preparation.labelled_matrix(features))
         models = training.fit_each({"trees": setting.regressor(seed)})
         return cls(preparation, {"trees": setting}, models, LinearModel(0.0, {"trees": 1.0}))
 
@@ -87,13 +87,10 @@ class Stack:
         scored = score(self.models, self.preparation.matrix(features))
         return scored.withColumn("prediction", self.blend.prediction())
 
-    def predict_visits(self, visits: Visits) -> DataFrame:
-        """One final value per session of a log that was summarized by the training types."""
-        return session_values(self.score_features(self.preparation.features(visits)), "prediction")
-
     def predict(self, events: DataFrame) -> DataFrame:
         """One final value per session of an event log. Labels in the log are ignored."""
-        return self.predict_visits(self.preparation.summarize(events))
+        features = self.preparation.features(self.preparation.summarize(events))
+        return session_values(self.score_features(features), "prediction")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the stack into a new folder. ``stack.json`` comes last and marks it complete."""

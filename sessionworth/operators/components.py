@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for leaders in reversed(passes):
         sample = KeySample.of(leaders.select("leader"))
         followed = spread_join(
-            leaders, final.toDF("leader", "last_leader"), "leader", sample, spread_by="node"
+            leaders, final.toDF("leader", "last_leader"), "leader", sample, spread_by=["node"]
         )
         final = followed.selectExpr("node", "coalesce(last_leader, leader) AS leader")
     return final
@@ -46,7 +46,7 @@ def _leaders(edges: DataFrame, sample: KeySample, seed: int) -> DataFrame:
         F.min(F.least(ranked("node"), ranked("neighbour"))).alias("best")
     )
     return (
-        spread_join(edges, one_link, "node", sample, spread_by="neighbour")
+        spread_join(edges, one_link, "node", sample, spread_by=["neighbour"])
         .groupBy("neighbour")
         .agg(F.expr("min(best).id"))
         .toDF("node", "leader")
@@ -56,7 +56,7 @@ def _leaders(edges: DataFrame, sample: KeySample, seed: int) -> DataFrame:
 def _between_leaders(edges: DataFrame, leaders: DataFrame, sample: KeySample) -> DataFrame:
     sources = leaders.toDF("node", "source")
     targets = leaders.toDF("neighbour", "target")
-    edges = spread_join(edges, sources, "node", sample, spread_by="neighbour")
-    edges = spread_join(edges, targets, "neighbour", sample, spread_by="node")
+    edges = spread_join(edges, sources, "node", sample, spread_by=["neighbour"])
+    edges = spread_join(edges, targets, "neighbour", sample, spread_by=["node"])
     outer = edges.where("source <> target").selectExpr("source AS node", "target AS neighbour")
     return outer.distinct()

@@ -5,38 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionworth.operators.look_back import SUM, look_back
-from sessionworth.operators.skew import KeySample, piece_count
+from sessionworth.operators.skew import KeySample
+from sessionworth.operators.windows import earlier, overall, with_summaries
 from sessionworth.sources.scratch import materialize
 
-Medians = dict[str, float | None]
 
+def exact_medians(rows: DataFrame, columns: Sequence[str], is_small: bool = False) -> DataFrame:
+    """``(feature, present_rows, missing_rows, median_value)`` for each column of a non-empty table.
 
-def exact_medians(rows: DataFrame, columns: Sequence[str], max_rows: int) -> Medians:
-    """Each column's median over its non-null values; the two middle values are averaged.
-
-    The built-in ``median`` gathers all distinct values in one task. Here values are counted, and
-    a running sum of the counts finds the middle. ``max_rows`` is an upper bound on the row count.
+    Nulls are skipped and the two middle values averaged. The built-in ``median`` gathers all
+    distinct values in one task. Here values are counted, and a running sum of the counts finds
+    the middle. ``is_small`` says that the rows were counted and need no splitting.
     """
+    numbered = ", ".join(f"{no}, double({name})" for no, name in enumerate(columns))
     tally = (
-        rows.unpivot([], list(columns), "name", "value")
-        .where("value IS NOT NULL")
-        .groupBy("name", "value")
-        .agg(F.expr("count(*) AS copies"))
+        rows.selectExpr(f"stack({len(columns)}, {numbered}) AS (column_no, value)")
+        .groupBy("column_no", "value")
+        .agg(F.expr("count(value) AS present"), F.expr("count_if(value IS NULL) AS missing"))
     )
     sample = KeySample()
-    if piece_count(rows.sparkSession, max_rows) > 1:
+    if not is_small:
         tally = materialize(tally)
         sample = KeySample.of(tally)
-    sizes = tally.groupBy("name").agg(F.expr("sum(copies) AS size"))
-    middles = (
-        look_back(tally, ["name"], ["value"], SUM, {"below": "copies"}, sample)
-        .join(F.broadcast(sizes), "name")
-        .where("2 * below <= size AND size <= 2 * (below + copies)")
-        .groupBy("name")
-        .agg(F.expr("min(value) / 2 + max(value) / 2"))
+    counts = {
+        "below": earlier("sum", "present"),
+        "present_rows": overall("sum", "present"),
+        "missing_rows": overall("sum", "missing"),
+    }
+    return (
+        with_summaries(tally, ["column_no"], ["value"], counts, sample)
+        .where("present_rows BETWEEN 2 * below AND 2 * (below + present)")
+        .withColumn("feature", F.get(F.lit(list(columns)), "column_no"))
+        .groupBy("feature", "present_rows", "missing_rows")
+        .agg(F.expr("min(value) / 2 + max(value) / 2 AS median_value"))
     )
-    return dict.fromkeys(columns) | dict(middles.collect())
 
 
 def approximate_medians(

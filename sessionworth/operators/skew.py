@@ -10,49 +10,60 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-_MIN_PIECES = 8
+_MIN_PIECES = 4
 _MAX_PIECES = 8_192
 _PIECES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_PIECE = 24
 
 
-def piece_count(spark: SparkSession, row_count: int) -> int:
-    """Into how many even pieces a table is worth dividing; 1 if any task could take all of it.
-
-    No piece is smaller than ``spark.sessionworth.minPieceRows``.
-    """
-    by_size = row_count // int(spark.conf.get("spark.sessionworth.minPieceRows", "25000"))
-    if by_size < _MIN_PIECES:
-        return 1
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(by_size, _PIECES_PER_PARTITION * partitions, _MAX_PIECES)
-
-
 @dataclass(frozen=True)
 class KeySample:
     """A random sample of a table's key columns: about 200,000 rows at most, for any table.
 
-    ``per_piece`` sampled rows stand for one piece of the table. A key with more is hot.
+    The table is thought of as divided into even pieces, a few per shuffle partition, and
+    ``per_piece`` sampled rows stand for one piece. A key with more sampled rows is hot.
     """
 
     rows: Sequence[Row] = ()
-    per_piece: int = 1
+    per_piece: int = 0
 
     @classmethod
     def of(cls, keys: DataFrame, row_count: int | None = None) -> "KeySample":
-        """Sample a table that is cheap to read again. A small table gives an empty sample."""
+        """Sample a table that is cheap to read again.
+
+        No piece has fewer than ``spark.sessionworth.minPieceRows`` rows, and a table of only a
+        few such pieces is not sampled at all.
+        """
+        conf = keys.sparkSession.conf
         if row_count is None:
             row_count = keys.count()
-        pieces = piece_count(keys.sparkSession, row_count)
-        if pieces == 1:
+        pieces = min(
+            row_count // int(conf.get("spark.sessionworth.minPieceRows", "100000")),
+            _PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
+            _MAX_PIECES,
+        )
+        if pieces < _MIN_PIECES:
             return cls()
-        fraction = min(1.0, pieces * _SAMPLED_ROWS_PER_PIECE / row_count)
-        rows = keys.sample(fraction, seed=0).collect()
+        rows = keys.sample(min(1.0, pieces * _SAMPLED_ROWS_PER_PIECE / row_count), seed=0).collect()
         return cls(rows, max(1, len(rows) // pieces))
 
+    @property
+    def table_is_small(self) -> bool:
+        """Whether the table was counted and found to fit into any one task."""
+        return self.per_piece == 0
+
+    def __add__(self, other: "KeySample") -> "KeySample":
+        """A sample of the union of the two tables."""
+        return KeySample([*self.rows, *other.rows], max(self.per_piece, other.per_piece))
+
+    def once_per(self, key: Sequence[str]) -> "KeySample":
+        """A sample of the table as it will be after grouping by ``key``."""
+        one_each = dict(zip(self._values(key), self.rows, strict=True))
+        return KeySample(list(one_each.values()), self.per_piece)
+
     def hot_keys(self, key: Sequence[str]) -> dict[tuple, int]:
         """The values of ``key`` that exceed one piece, with the number of pieces each needs."""
         counts = Counter(self._values(key))
@@ -63,36 +74,30 @@ class KeySample:
         }
 
     def cuts(self, key: Sequence[str], order: Sequence[str]) -> list[tuple]:
-        """Ascending values of ``key + order`` that cut every hot key into runs of one piece."""
-        hot = self.hot_keys(key)
+        """Ascending values of ``key + order`` that cut each hot, non-null key into pieces."""
+        hot = {value for value in self.hot_keys(key) if None not in value}
         points = [point for point in self._values([*key, *order]) if point[: len(key)] in hot]
         points.sort(key=lambda point: [(part is not None, part) for part in point])
-        return points[self.per_piece :: self.per_piece]
+        return points[self.per_piece :: self.per_piece] if points else []
 
     def _values(self, columns: Sequence[str]) -> list[tuple]:
         return [tuple(row[name] for name in columns) for row in self.rows]
 
 
 def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    sample: KeySample,
-    *,
-    spread_by: str,
-    how: str = "left",
+    rows: DataFrame, lookup: DataFrame, key: str, sample: KeySample, *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join many ``rows`` to at most one ``lookup`` row each, salting only the hot keys.
+    """Left-join many ``rows`` to at most one ``lookup`` row each, salting only the hot keys.
 
-    Rows of a hot or null key are dealt out by a hash of ``spread_by``, a column that varies among
+    Rows of a hot or null key are dealt out by a hash of ``spread_by``, columns that vary among
     them, and the key's lookup row is copied to each share. The hash sends a recomputed row to the
-    same place, which a random salt would not. ``how`` is ``left``, ``inner`` or ``left_semi``.
+    same place, which a random salt would not.
     """
     hot = sample.hot_keys([key])
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, key, "left")
     is_hot = F.isnull(key) | F.col(key).isin([value for (value,) in hot if value is not None])
     shares = F.when(is_hot, max(hot.values())).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares).cast("int"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

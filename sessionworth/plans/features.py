@@ -35,7 +35,7 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared features of both logs as arrays of numbers in one order."""
     preparation, train, test = prepare_logs(*read_logs(spark, data_dir))
-    both = _by_dataset(preparation.matrix(train), preparation.matrix(test))
+    both = _by_dataset(preparation.labelled_matrix(train), preparation.matrix(test))
     return both.select("dataset", *VISIT_KEY, "features", LABEL)
 
 

@@ -3,41 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionworth.features import history
-from sessionworth.features.table import LAG_FEATURE
 from sessionworth.features.totals import LABELS, TIMES
 from sessionworth.features.visits import Visits, visit_rollup
-from sessionworth.operators.concurrency import concurrently
 from sessionworth.schema import VISIT_KEY
 from sessionworth.sources.tables import read_logs, read_table
 
+_PREVIOUS = ("previous.user_session AS prev_session", "previous.session_value AS prev_value")
+
 
 def prev_value_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit, the user's previous session by id and its label."""
     visits = Visits.of(read_table(spark, data_dir, "train_events"), visit_rollup(LABELS))
-    return history.previous_by_id(visits).select(*VISIT_KEY, "prev_session", "prev_value")
+    return history.previous_by_id(visits).pairs.selectExpr(*VISIT_KEY, *_PREVIOUS)
 
 
 def resolve_shared_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, the one previous value that all its rows share, and who decided it."""
     visits = Visits.of(read_table(spark, data_dir, "train_events"), visit_rollup(LABELS))
-    return history.shared_previous_by_id(visits).selectExpr(
-        "user_session", "user_count", "deciding_user", "prev_session", f"prev_value AS {LAG_FEATURE}"
-    )
+    sessions = history.previous_by_id(visits).sessions
+    decided = sessions.selectExpr("user_session", "user_count", "deciding_user", *_PREVIOUS)
+    return decided.withColumnRenamed("prev_value", "prev_session_value")
 
 
 def prev_value_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit, the user's most recent earlier labelled session and its label."""
     visits = Visits.of(read_table(spark, data_dir, "train_events"), visit_rollup(LABELS + TIMES))
-    previous = history.previous_by_time(visits)
-    return previous.select(*VISIT_KEY, "start_time", "prev_session", "prev_value")
+    return history.previous_by_time(visits).pairs.selectExpr(*VISIT_KEY, "start_time", *_PREVIOUS)
 
 
 def prev_value_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unlabelled visit, the user's most recent earlier session in the training log."""
     train, test = read_logs(spark, data_dir)
-    past, new = concurrently(
-        spark,
-        lambda: Visits.of(train, visit_rollup(LABELS + TIMES)),
-        lambda: Visits.of(test, visit_rollup(TIMES)),
-    )
-    return history.previous_from_history(new, history.labelled_history(past))
+    past = history.labelled_history(Visits.of(train, visit_rollup(LABELS + TIMES)))
+    found = history.previous_from_history(Visits.of(test, visit_rollup(TIMES)), past)
+    return found.pairs.selectExpr(*VISIT_KEY, *_PREVIOUS)

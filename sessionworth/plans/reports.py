@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionworth.features.preparation import Preparation
 from sessionworth.features.table import build_features, summarize
-from sessionworth.operators.concurrency import map_concurrently
 from sessionworth.reports import features, leakage, logs, values
 from sessionworth.sources.tables import read_logs, read_table
 
@@ -42,13 +41,13 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature differs between the training and the unlabelled log."""
-    return features.drift(*map_concurrently(spark, build_features, read_logs(spark, data_dir)))
+    return features.drift(*map(build_features, read_logs(spark, data_dir)))
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each prepared feature follows the session value."""
     preparation, table = Preparation.fit(summarize(read_table(spark, data_dir, "train_events")))
-    return features.label_correlation(preparation.matrix(table), preparation.feature_names)
+    return features.label_correlation(preparation.labelled_matrix(table), preparation.feature_names)
 
 
 def lag_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

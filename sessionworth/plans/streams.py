@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionworth.features.table import summarize_both
+from sessionworth.features.table import summarize
 from sessionworth.learning.stack import Stack
 from sessionworth.learning.trees import TreeSetting
 from sessionworth.plans.defaults import QUICK_SETTING
@@ -57,10 +57,9 @@ def stream_score_sessions(
 ) -> DataFrame:
     """Each unlabelled session's last streamed prediction, beside that of one batch run."""
     train, test = read_logs(spark, data_dir)
-    train_visits, test_visits = summarize_both(train, test)
-    stack = Stack.fit_single(train_visits, setting)
+    stack = Stack.fit_single(summarize(train), setting)
     streamed = _backfilled(test, partial(jobs.track_predictions, stack=stack), output)
-    at_once = stack.predict_visits(test_visits).withColumnRenamed(LABEL, "batch_value")
+    at_once = stack.predict(test).withColumnRenamed(LABEL, "batch_value")
     return streamed.join(at_once, "user_session", "full")
 
 

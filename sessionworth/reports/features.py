@@ -11,20 +11,14 @@ from sessionworth.functions.numbers import correlation
 from sessionworth.operators.medians import exact_medians
 from sessionworth.operators.small import small_table
 from sessionworth.schema import LABEL
-from sessionworth.sources.scratch import materialize
 
 
 def fill_medians(features: DataFrame, columns: Sequence[str] = FILLED_FEATURES) -> DataFrame:
     """Per feature: how many rows have it and lack it, and the exact median that fills the gaps."""
-    values = materialize(features.select(*columns))
-    row_count, *counts = values.selectExpr("count(*)", *(f"count({c})" for c in columns)).first()
-    medians = exact_medians(values, columns, row_count)
+    found = {row.feature: row for row in exact_medians(features, columns).collect()}
     return small_table(
         features.sparkSession,
-        [
-            (name, present, row_count - present, medians[name])
-            for name, present in zip(columns, counts, strict=True)
-        ],
+        [found.get(name, (name, 0, 0, None)) for name in columns],
         "feature string, present_rows bigint, missing_rows bigint, median_value double",
     )
 

@@ -1,5 +1,7 @@
 """Reports on the ways in which labels leak into features and across folds."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,23 +9,20 @@ from sessionworth.features import history
 from sessionworth.features.totals import LABELS, TIMES
 from sessionworth.features.visits import Visits, visit_rollup
 from sessionworth.learning.folds import FOLDS, in_contiguous_folds
-from sessionworth.operators.skew import spread_join
-from sessionworth.schema import LABEL
+from sessionworth.operators.skew import KeySample, spread_join
+from sessionworth.schema import LABEL, VISIT_KEY
 
 
 def lag_order_comparison(events: DataFrame) -> DataFrame:
     """One row: how often the previous session by id is another than by time, or a later one."""
-    visits = Visits.of(events, visit_rollup(LABELS + TIMES))
-    by_id = history.shared_previous_by_id(visits).selectExpr(
-        "user_session", "prev_session AS id_source", "prev_start > start_time AS is_future"
-    )
-    by_time = history.previous_by_time(visits).withColumnRenamed("prev_session", "time_source")
-    return visits.join_sessions(by_time, by_id).selectExpr(
+    by_id = history.shared_previous_by_id(Visits.of(events, visit_rollup(LABELS + TIMES)))
+    by_id = replace(by_id, rows=by_id.rows.withColumnRenamed("previous", "by_id"))
+    return history.previous_by_time(by_id).pairs.selectExpr(
         "count(*) AS row_count",
-        "count(id_source) AS id_source_rows",
-        "count(time_source) AS time_source_rows",
-        "count_if(id_source IS DISTINCT FROM time_source) AS differing_rows",
-        "count_if(is_future) AS future_source_rows",
+        "count(by_id) AS id_source_rows",
+        "count(previous) AS time_source_rows",
+        "count_if(by_id.user_session IS DISTINCT FROM previous.user_session) AS differing_rows",
+        "count_if(by_id.start_time > start_time) AS future_source_rows",
     )
 
 
@@ -34,17 +33,12 @@ def fold_leakage(events: DataFrame, folds: int = FOLDS) -> DataFrame:
     """
     if folds > 63:
         raise ValueError("the report takes at most 63 folds")
-    visits = Visits.of(events, visit_rollup(LABELS))
-    rows = in_contiguous_folds(visits, folds=folds)
+    visits = history.shared_previous_by_id(Visits.of(events, visit_rollup(LABELS)))
+    rows = in_contiguous_folds(visits, "previous.user_session AS source", folds=folds)
     session_folds, user_folds = _fold_masks(rows, "user_session"), _fold_masks(rows, "user_id")
 
-    sources = history.shared_previous_by_id(visits).selectExpr(
-        "user_session AS follower", "prev_session AS user_session"
-    )
-    source_folds = spread_join(
-        sources, session_folds, "user_session", visits.sample, spread_by="follower", how="inner"
-    ).selectExpr("follower AS user_session", "mask")
-    per_row = visits.join_sessions(rows, source_folds).selectExpr(
+    source_folds, sample = session_folds.toDF("source", "mask"), KeySample.of(rows.select("source"))
+    per_row = spread_join(rows, source_folds, "source", sample, spread_by=VISIT_KEY).selectExpr(
         "fold", LABEL, "mask <> shiftleft(1L, fold) AS lag_is_outside"
     )
     summaries = [
