@@ -4,6 +4,7 @@ A session with several users has several rows. They all weigh on medians and on
 their predictions are averaged at the very end. User features span the user's whole log.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from enum import StrEnum
 
@@ -68,7 +69,7 @@ def feature_columns(lag: Lag) -> list[str]:
 
 def feature_names(types: Sequence[str], lag: Lag) -> list[str]:
     """The name of every number that a model sees, in order, with the lists spelled out."""
-    lists = {"type_counts": types, "user_type_counts": [user_count_name(name) for name in types]}
+    lists = _list_names(types)
     return [name for column in feature_columns(lag) for name in lists.get(column, [column])]
 
 
@@ -123,6 +124,27 @@ def feature_table(
     return features.selectExpr(*VISIT_KEY, *columns, *also)
 
 
+def with_named_counts(features: DataFrame, types: Sequence[str]) -> DataFrame:
+    """A feature table with one column per event type in place of each list, for use elsewhere.
+
+    Raises ``ValueError`` if names would collide, as ``view`` and ``VIEW`` do unless the session
+    has ``spark.sql.caseSensitive`` on.
+    """
+    lists, columns = _list_names(types), []
+    for name in features.columns:
+        parts = [(alias, F.col(name)[index]) for index, alias in enumerate(lists.get(name, ()))]
+        columns += parts if name in lists else [(name, F.col(name))]
+    is_exact = features.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    uses = Counter(name if is_exact else name.lower() for name, _ in columns)
+    if collisions := [name for name, count in uses.items() if count > 1]:
+        raise ValueError(f"event types give ambiguous column names: {collisions}")
+    return features.select([column.alias(name) for name, column in columns])
+
+
+def _list_names(types: Sequence[str]) -> dict[str, Sequence[str]]:
+    return {"type_counts": types, "user_type_counts": [user_count_name(name) for name in types]}
+
+
 def _user_totals(type_count: int) -> dict[str, Summary]:
     names = ["product_events", "typed_events", *map(type_column, range(type_count))]
     has_session = "if(user_session IS NOT NULL AND own_event_rows > 0, 1L, 0L)"

@@ -10,9 +10,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sessionworth.functions.numbers import finite
 from sessionworth.functions.times import event_instant
+from sessionworth.operators.small import constant_array
 from sessionworth.schema import DEFAULT_FUNNEL, LABEL, Funnel
 
 
@@ -163,4 +165,4 @@ def totals_per(
 
 def _type_position(types: Sequence[str]) -> Column:
     """The place of the event's type in ``types``, from 1; 0 or null if it is not among them."""
-    return F.array_position(F.lit(list(types)), F.col("event_type"))
+    return F.array_position(constant_array(types, StringType()), F.col("event_type"))

@@ -1,7 +1,5 @@
 """Views of an event log by user. A shared account such as ``guest`` is a user like any other."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +11,17 @@ from sessionworth.features.totals import (
     TIMES,
     Measure,
     Rollup,
+    own,
     totals_per,
 )
 from sessionworth.features.visits import BY_TIME, Visits, visit_rollup
 from sessionworth.features.vocabulary import crosstab, user_count_name
 from sessionworth.functions.sketches import distinct_estimate
-from sessionworth.functions.times import event_instant
+from sessionworth.functions.times import event_instant, time_order
 from sessionworth.operators.components import connected_components
 from sessionworth.operators.skew import KeySample
 from sessionworth.operators.windows import RUN, earlier, overall, with_runs, with_summaries
-from sessionworth.schema import DEFAULT_FUNNEL, Funnel
+from sessionworth.schema import DEFAULT_FUNNEL, VISIT_KEY, Funnel
 from sessionworth.sources.scratch import materialize
 
 _PRIOR_TOTALS = {
@@ -92,25 +91,29 @@ def profile_as_of(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFra
     """For each visit, the user's totals over events strictly before the session began.
 
     Events and visits are laid on one timeline per user, so a running sum replaces a range join.
-    An event is entered one microsecond after its time and without a session, which puts it ahead
-    of exactly those visits that start later.
+    A visit is entered one microsecond before its start, and behind the events of that moment,
+    which are entered without a session.
     """
     visits = Visits.of(events, visit_rollup(TIMES + _FIRST_SEEN))
-    probe = "user_session, unix_micros(start_time), 0L"
-    first_event = "NULL, unix_micros(own_first_seen) + 1, 1L"
-    of_visits = visits.pairs.selectExpr(
-        "user_id", f"stack(2, {probe}, {first_event}) AS (user_session, start_order, new_sessions)"
-    )
-    timed = events.withColumn("start_order", F.unix_micros(event_instant(events)) + 1)
-    of_events = Rollup(["user_id", "start_order"], PRODUCTS + FUNNEL, funnel=funnel).per_event(timed)
-    timeline = of_visits.unionByName(of_events, allowMissingColumns=True).withColumns(
-        {"visitor": F.col("user_id"), "user_id": F.expr("if(start_order IS NULL, NULL, user_id)")}
+    if visits.sample.cuts(["user_id"], BY_TIME):
+        visits = visits.stored()
+    of_visits = visits.pairs.withColumn("first_seen", time_order(own("first_seen"))).selectExpr(
+        "user_id",
+        "start_time IS NOT NULL AS has_start",
+        "stack(2, user_session, start_order - 1, 0L, NULL, first_seen, 1L) "
+        "AS (user_session, start_order, new_sessions)",
     )
-    placed = timeline.where("user_id IS NOT NULL OR user_session IS NOT NULL")
+    per_moment = Rollup(["user_id", "start_order"], PRODUCTS + FUNNEL, funnel=funnel)
+    timed = events.dropna(subset="user_id").withColumn("start_order", time_order(event_instant(events)))
+    # Equal moments cannot be cut apart, so where there are very many they are totalled first.
+    has_burst = visits.sample.hot_keys(per_moment.keys)
+    of_events = per_moment.total(timed) if has_burst else per_moment.per_event(timed)
+
+    timeline = of_visits.unionByName(of_events, allowMissingColumns=True)
     return (
-        replace(visits, rows=placed)
-        .across_user(_PRIOR_TOTALS, BY_TIME)
-        .pairs.selectExpr("user_session", "visitor AS user_id", *_PRIOR_TOTALS)
+        with_summaries(timeline, ["user_id"], BY_TIME, _PRIOR_TOTALS, visits.sample)
+        .where("user_session IS NOT NULL")
+        .selectExpr(*VISIT_KEY, *(f"if(has_start, {name}, NULL) AS {name}" for name in _PRIOR_TOTALS))
         .withColumn("prior_avg_events", F.try_divide("prior_product_events", "prior_sessions"))
     )
 

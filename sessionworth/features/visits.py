@@ -45,7 +45,7 @@ def visit_rollup(measures: Sequence[Measure] = (), **options) -> Rollup:
 
 @dataclass(frozen=True)
 class Visits:
-    """The visits of a log, and a sample of their keys that says which users and sessions are hot.
+    """The visits of a log, and a sample of its keys that says which users and sessions are hot.
 
     In ``rows``, every measure of the rollup is the total of the visit's whole session; those kept
     for the visit alone are there as ``own_<name>`` too. Each row also has its session's
@@ -66,8 +66,7 @@ class Visits:
             counts = totals_per(events, "user_session", (), rollup.distinct)
             totals = totals.unionByName(counts, allowMissingColumns=True)
         times = [time_order(event_instant(events)).alias("start_order")] if rollup.has(TIMES) else []
-        sample = KeySample.of(events.select(*VISIT_KEY, *times)).once_per(VISIT_KEY)
-        return cls._by_session(totals, rollup, sample)
+        return cls._by_session(totals, rollup, KeySample.of(events.select(*VISIT_KEY, *times)))
 
     @classmethod
     def from_totals(cls, totals: DataFrame, rollup: Rollup) -> "Visits":
@@ -107,8 +106,12 @@ class Visits:
         return self._across("user_session", ["user_id"], summaries)
 
     def across_user(self, summaries: Mapping[str, Summary], order: Sequence[str] = BY_ID) -> "Visits":
-        """Add summaries of the visits of each row's user, which ascend by ``order``."""
-        return self._across("user_id", order, summaries)
+        """Add summaries of the visits of each row's user, which ascend by ``order``.
+
+        Splitting a hot user reads the rows twice, so they are then stored first.
+        """
+        is_split = self.sample.once_per(VISIT_KEY).cuts(["user_id"], order)
+        return (self.stored() if is_split else self)._across("user_id", order, summaries)
 
     def unlabelled(self, hidden_as: str) -> "Visits":
         """The same visits as if their log had no labels. The true ones move to ``hidden_as``."""
@@ -119,8 +122,8 @@ class Visits:
     def occurring_types(self) -> list[str]:
         """The counted event types that at least one of these visits has."""
         types = self.rollup.event_types
-        largest = ", ".join(f"max({own(type_column(index))})" for index in range(len(types)))
-        (counts,) = self.rows.selectExpr(f"array({largest})", "count(*)").first()[:1]
+        sums = (f"sum({own(type_column(index))})" for index in range(len(types)))
+        _, *counts = self.rows.selectExpr("count(*)", *sums).first()
         return [name for name, count in zip(types, counts, strict=True) if count]
 
     def counting_only(self, types: Sequence[str]) -> "Visits":
@@ -136,6 +139,6 @@ class Visits:
         return replace(self, rollup=replace(self.rollup, event_types=types), rows=rows)
 
     def _across(self, key: str, order: Sequence[str], summaries: Mapping[str, Summary]) -> "Visits":
-        source = self.stored() if self.sample.cuts([key], order) else self
-        rows = with_summaries(source.rows, [key], order, summaries, self.sample)
+        sample = self.sample.once_per(VISIT_KEY)
+        rows = with_summaries(self.rows, [key], order, summaries, sample)
         return Visits(self.rollup, rows, self.sample)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from sessionworth.features import formulas
+from sessionworth.features.totals import FUNNEL, Rollup
 from sessionworth.operators.small import collect_at_most, constant_array, small_table
 
 # More types than this means that ids or free text have leaked into the type column.
@@ -23,15 +25,13 @@ def user_count_name(event_type: str) -> str:
 
 def crosstab(events: DataFrame, key: str) -> DataFrame:
     """``(key, event_type, event_count)`` for every type and every key that has a typed event."""
-    types = constant_array(event_types(events), StringType())
+    types = event_types(events)
+    totals = Rollup([key], FUNNEL, event_types=types).total(events.dropna(subset=key))
     return (
-        events.where(f"{key} IS NOT NULL AND event_type IS NOT NULL")
-        .groupBy(key, "event_type")
-        .agg(F.expr("count(*) AS events"))
-        .groupBy(key)
-        .agg(F.expr("map_from_entries(collect_list(struct(event_type, events))) AS counts"))
-        .withColumn("event_type", F.explode(types))
-        .selectExpr(key, "event_type", "coalesce(counts[event_type], 0L) AS event_count")
+        totals.withColumns(formulas.type_counts(len(types)))
+        .selectExpr(key, "posexplode(type_counts) AS (type_index, event_count)")
+        .withColumn("event_type", F.get(constant_array(types, StringType()), "type_index"))
+        .select(key, "event_type", "event_count")
     )
 
 

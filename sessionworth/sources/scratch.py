@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionworth.sources.files import locate
 
+# Intermediate tables are mostly unique ids, for which dictionaries cost time and save little.
+_QUICK_TO_WRITE = {"parquet.enable.dictionary": "false"}
+
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
@@ -36,16 +39,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write the rows as Parquet to a path that must be new, and read them from there."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into an intermediate table that later steps can read many times."""
     path = new_folder(rows.sparkSession, "table")
-    stored = write_table(rows, path)
+    stored = write_table(rows, path, **_QUICK_TO_WRITE)
     made = _made_in_block.get()
     if made is None:
         storage, location = locate(rows.sparkSession, path)

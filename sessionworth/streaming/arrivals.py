@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from sessionworth.operators.concurrency import map_concurrently
 from sessionworth.schema import EVENT_COLUMNS, LABEL
+from sessionworth.sources import files
 
 EVENT_SCHEMA = ", ".join([*(f"{name} string" for name in EVENT_COLUMNS), f"{LABEL} double"])
 
@@ -39,10 +41,12 @@ def replay(events: DataFrame, job: Job, output: str, batches: int = 3) -> None:
     The job is started from its checkpoint for each batch, and can go on afterwards with live
     files in the same inbox.
     """
-    inbox = f"{output}/inbox"
-    batch_of_row = F.pmod(F.xxhash64(*events.columns), batches)
-    query = None
-    for batch in range(batches):
-        events.where(batch_of_row == batch).write.parquet(f"{inbox}/backfill-{batch}")
-        query = query or job(arriving_events(events.sparkSession, inbox, events.schema), output)
-        catch_up(query)
+    spark, batch_of_row = events.sparkSession, F.pmod(F.xxhash64(*events.columns), batches)
+
+    def stage(batch: int) -> str:
+        events.where(batch_of_row == batch).write.parquet(f"{output}/staged/backfill-{batch}")
+        return f"backfill-{batch}"
+
+    for name in map_concurrently(spark, stage, range(batches)):
+        files.move(spark, f"{output}/staged/{name}", f"{output}/inbox/{name}")
+        catch_up(job(arriving_events(spark, f"{output}/inbox", events.schema), output))
