@@ -150,12 +150,15 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.lstrip("_")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        about = {"help": run.__doc__, "description": run.__doc__}
+        added = commands.add_parser(name, parents=parents, **about)
         added.add_argument("--output", required=True, help="the folder to write to")
         added.set_defaults(run=run)
         return added
 
-    command(_predict, _training_options(), funnel).add_argument("--test", required=True, help=_LOG_HELP)
+    predict = command(_predict, _training_options(), funnel)
+    predict.add_argument("--test", required=True, help=_LOG_HELP)
+
     command(_train, _training_options(), funnel)
 
     score = command(_score)
@@ -177,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which files arrive")
     stream.add_argument("--model", help="a saved stack, for predictions")
-    stream.add_argument("--every", help="keep running, e.g. '1 minute' (default: catch up and stop)")
+    stream.add_argument("--every", help="keep running, e.g. '1 minute' (default: catch up, stop)")
 
     query = command(_query)
     query.add_argument("name", help="module and function, such as reports.feature_drift")
@@ -195,6 +198,6 @@ def _training_options() -> argparse.ArgumentParser:
     options.add_argument("--folds", type=int, help="for tuning and for stacking (default: 5)")
     options.add_argument("--trees", **bounds, help="the range of tree counts to search")
     options.add_argument("--max-depth", **bounds, help="the range of depths to search")
-    options.add_argument("--wave-size", type=int, help="search adaptively, this many trials at a time")
+    options.add_argument("--wave-size", type=int, help="search adaptively, in waves of this size")
     options.add_argument("--seed", type=int, default=Preset.seed)
     return options

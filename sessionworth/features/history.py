@@ -19,6 +19,7 @@ from sessionworth.operators.windows import Summary, earlier, overall
 from sessionworth.schema import LABEL, VISIT_KEY
 from sessionworth.sources.scratch import materialize
 
+_IS_LABELLED = f"user_id IS NOT NULL AND {LABEL} IS NOT NULL"
 _NOTHING_ELSE: Mapping[str, Summary] = MappingProxyType({})
 
 
@@ -42,7 +43,7 @@ def previous_by_time(visits: Visits, also: Mapping[str, Summary] = _NOTHING_ELSE
 
 def labelled_history(visits: Visits) -> DataFrame:
     """Every user's labelled sessions, stored for ``previous_from_history``."""
-    labelled = previous_by_time(visits).rows.dropna(subset=["user_id", LABEL])
+    labelled = previous_by_time(visits).rows.where(_IS_LABELLED)
     entry = f"struct({_session(visits)} AS this, previous AS before) AS entry"
     return materialize(labelled.selectExpr(*VISIT_KEY, "start_order", entry))
 
@@ -69,7 +70,7 @@ def previous_from_history(
 def latest_values(visits: Visits) -> DataFrame:
     """Per user, the labelled session with the latest known start; ties go to the greater id."""
     return (
-        visits.rows.dropna(subset=["user_id", LABEL, "start_time"])
+        visits.rows.where(f"{_IS_LABELLED} AND start_time IS NOT NULL")
         .groupBy("user_id")
         .agg(F.expr(f"max(struct(start_time, user_session, {LABEL})) AS latest"))
         .select("user_id", "latest.user_session", "latest.start_time", f"latest.{LABEL}")

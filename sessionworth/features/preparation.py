@@ -122,7 +122,8 @@ class Preparation:
         state = read_json(spark, f"{path}/preparation.json")
         lag = Lag(state["lag"])
         history = spark.read.parquet(f"{path}/history") if lag == Lag.TIME else None
-        loaded = cls(state["event_types"], Funnel(**state["funnel"]), lag, state["medians"], history)
+        funnel = Funnel(**state["funnel"])
+        loaded = cls(state["event_types"], funnel, lag, state["medians"], history)
         if loaded.feature_names != state["feature_order"]:
             raise ValueError(f"{path} was saved with another feature order; train it again")
         return loaded
@@ -136,7 +137,9 @@ def prepare_logs(
     return preparation, train_features, preparation.features(preparation.summarize(test))
 
 
-def training_matrix(train: DataFrame, lag: Lag = Lag.ID, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+def training_matrix(
+    train: DataFrame, lag: Lag = Lag.ID, funnel: Funnel = DEFAULT_FUNNEL
+) -> DataFrame:
     """The labelled model input of one log, filled with its own medians."""
     preparation, features = Preparation.fit(summarize(train, funnel), lag)
     return preparation.labelled_matrix(features)

@@ -85,7 +85,9 @@ def summarize(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> Visits:
     return Visits.of(events, rollup)
 
 
-def build_features(events: DataFrame, lag: Lag = Lag.ID, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+def build_features(
+    events: DataFrame, lag: Lag = Lag.ID, funnel: Funnel = DEFAULT_FUNNEL
+) -> DataFrame:
     """The unfilled feature table of a log. It has the label if the log does."""
     return feature_table(summarize(events, funnel), lag)
 

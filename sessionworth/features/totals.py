@@ -120,10 +120,10 @@ class Rollup:
 
     def ids(self, events: DataFrame) -> DataFrame:
         """Every id that the distinct counts see, once, with the keys of one event that has it."""
-        named = ", ".join(f"'{name}', string({column})" for name, column in self.distinct.items())
+        ids = ", ".join(f"'{name}', string({column})" for name, column in self.distinct.items())
         return (
-            events.selectExpr(*self.keys, f"stack({len(self.distinct)}, {named}) AS (counted_in, id)")
-            .dropna(subset=self.id_key)
+            events.selectExpr(*self.keys, f"stack({len(self.distinct)}, {ids}) AS (counted_in, id)")
+            .where(f"{self.keys[0]} IS NOT NULL AND id IS NOT NULL")
             .dropDuplicates(self.id_key)
         )
 
@@ -160,7 +160,8 @@ def totals_per(
     funnel: Funnel = DEFAULT_FUNNEL,
 ) -> DataFrame:
     """Totals per non-null key. An event that lacks one key still counts toward its other keys."""
-    return Rollup([key], measures, distinct or {}, funnel=funnel).total(events.dropna(subset=key))
+    rollup = Rollup([key], measures, distinct or {}, funnel=funnel)
+    return rollup.total(events.where(F.isnotnull(key)))
 
 
 def _type_position(types: Sequence[str]) -> Column:

@@ -67,9 +67,11 @@ def session_pages(events: DataFrame) -> DataFrame:
     """
     keys = events.select("user_id", "user_session")
     cuts = KeySample.of(keys).once_per(keys.columns).cuts(["user_id"], ["user_session"])
-    pairs = with_runs(keys.dropna().distinct(), keys.columns, cuts)
-    return pairs.groupBy("user_id", F.col(RUN).alias("page")).agg(
-        F.expr("sort_array(collect_list(user_session)) AS sessions")
+    pairs = keys.where("user_id IS NOT NULL AND user_session IS NOT NULL").distinct()
+    return (
+        with_runs(pairs, keys.columns, cuts)
+        .groupBy("user_id", F.col(RUN).alias("page"))
+        .agg(F.expr("sort_array(collect_list(user_session)) AS sessions"))
     )
 
 
@@ -82,7 +84,8 @@ def session_lists(events: DataFrame) -> DataFrame:
     return (
         session_pages(events)
         .groupBy("user_id")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(page, sessions))).sessions) AS sessions"))
+        .agg(F.expr("sort_array(collect_list(struct(page, sessions))) AS pages"))
+        .selectExpr("user_id", "flatten(pages.sessions) AS sessions")
         .selectExpr("*", "bigint(size(sessions)) AS session_count")
     )
 
@@ -104,30 +107,33 @@ def profile_as_of(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFra
         "AS (user_session, start_order, new_sessions)",
     )
     per_moment = Rollup(["user_id", "start_order"], PRODUCTS + FUNNEL, funnel=funnel)
-    timed = events.dropna(subset="user_id").withColumn("start_order", time_order(event_instant(events)))
+    named = events.where("user_id IS NOT NULL")
+    timed = named.withColumn("start_order", time_order(event_instant(events)))
     # Equal moments cannot be cut apart, so where there are very many they are totalled first.
     has_burst = visits.sample.hot_keys(per_moment.keys)
     of_events = per_moment.total(timed) if has_burst else per_moment.per_event(timed)
 
     timeline = of_visits.unionByName(of_events, allowMissingColumns=True)
+    if_started = (f"if(has_start, {name}, NULL) AS {name}" for name in _PRIOR_TOTALS)
     return (
         with_summaries(timeline, ["user_id"], BY_TIME, _PRIOR_TOTALS, visits.sample)
         .where("user_session IS NOT NULL")
-        .selectExpr(*VISIT_KEY, *(f"if(has_start, {name}, NULL) AS {name}" for name in _PRIOR_TOTALS))
+        .selectExpr(*VISIT_KEY, *if_started)
         .withColumn("prior_avg_events", F.try_divide("prior_product_events", "prior_sessions"))
     )
 
 
-def linked_groups(events: DataFrame) -> DataFrame:
+def linked_groups(visits: Visits) -> DataFrame:
     """Each user's group: everyone reachable through shared sessions, named by its least user.
 
     A session links its users to one of them rather than to each other, so links grow with the
     visits and not with their square. The session is counted for that same user.
     """
-    visits = Visits.of(events.dropna(subset="user_id"), visit_rollup()).stored().rows
-    leaders = connected_components(visits.selectExpr("user_id AS node", "deciding_user AS neighbour"))
+    named = visits.stored().rows.where("user_id IS NOT NULL")
+    links = named.selectExpr("user_id AS node", "deciding_user AS neighbour")
+    leaders = connected_components(links)
     members = materialize(
-        visits.groupBy("user_id")
+        named.groupBy("user_id")
         .agg(F.expr("count_if(user_id = deciding_user) AS sessions"))
         .join(leaders.toDF("user_id", "leader"), "user_id", "left")
         .withColumn("leader", F.coalesce("leader", "user_id"))

@@ -9,7 +9,7 @@ key, because they still count toward the key that they do have.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from sessionworth.features import formulas
 from sessionworth.features.totals import (
@@ -65,18 +65,19 @@ class Visits:
         if rollup.distinct:
             counts = totals_per(events, "user_session", (), rollup.distinct)
             totals = totals.unionByName(counts, allowMissingColumns=True)
-        times = [time_order(event_instant(events)).alias("start_order")] if rollup.has(TIMES) else []
-        return cls._by_session(totals, rollup, KeySample.of(events.select(*VISIT_KEY, *times)))
+        time = event_instant(events) if rollup.has(TIMES) else None
+        return cls._by_session(totals, rollup, _sample(events, time))
 
     @classmethod
     def from_totals(cls, totals: DataFrame, rollup: Rollup) -> "Visits":
         """The visits of a stored table that has the rollup's totals per visit."""
-        times = [time_order("start_time").alias("start_order")] if rollup.has(TIMES) else []
-        return cls._by_session(totals, rollup, KeySample.of(totals.select(*VISIT_KEY, *times)))
+        time = "start_time" if rollup.has(TIMES) else None
+        return cls._by_session(totals, rollup, _sample(totals, time))
 
     @classmethod
     def _by_session(cls, totals: DataFrame, rollup: Rollup, sample: KeySample) -> "Visits":
-        kept = (f"{each.name} AS {own(each.name)}" for each in rollup.all_measures if each.per_visit)
+        per_visit = [each.name for each in rollup.all_measures if each.per_visit]
+        kept = (f"{name} AS {own(name)}" for name in per_visit)
         visits = cls(rollup, totals.selectExpr("*", *kept), sample).across_session(
             {each.name: overall(each.merge, each.name) for each in rollup.all_measures}
             | {name: overall("sum", name) for name in rollup.distinct}
@@ -99,13 +100,17 @@ class Visits:
 
     def stored(self) -> "Visits":
         """The same visits, computed once, for steps that read them more than once."""
-        return self if self.is_stored else replace(self, rows=materialize(self.rows), is_stored=True)
+        if self.is_stored:
+            return self
+        return replace(self, rows=materialize(self.rows), is_stored=True)
 
     def across_session(self, summaries: Mapping[str, Summary]) -> "Visits":
         """Add summaries of the visits of each row's session."""
         return self._across("user_session", ["user_id"], summaries)
 
-    def across_user(self, summaries: Mapping[str, Summary], order: Sequence[str] = BY_ID) -> "Visits":
+    def across_user(
+        self, summaries: Mapping[str, Summary], order: Sequence[str] = BY_ID
+    ) -> "Visits":
         """Add summaries of the visits of each row's user, which ascend by ``order``.
 
         Splitting a hot user reads the rows twice, so they are then stored first.
@@ -142,3 +147,9 @@ class Visits:
         sample = self.sample.once_per(VISIT_KEY)
         rows = with_summaries(self.rows, [key], order, summaries, sample)
         return Visits(self.rollup, rows, self.sample)
+
+
+def _sample(rows: DataFrame, time: Column | str | None) -> KeySample:
+    """A row's own time stands in for its session's start, which is near enough to place cuts."""
+    order = [] if time is None else [time_order(time).alias("start_order")]
+    return KeySample.of(rows.select(*VISIT_KEY, *order))

@@ -26,7 +26,7 @@ def user_count_name(event_type: str) -> str:
 def crosstab(events: DataFrame, key: str) -> DataFrame:
     """``(key, event_type, event_count)`` for every type and every key that has a typed event."""
     types = event_types(events)
-    totals = Rollup([key], FUNNEL, event_types=types).total(events.dropna(subset=key))
+    totals = Rollup([key], FUNNEL, event_types=types).total(events.where(F.isnotnull(key)))
     return (
         totals.withColumns(formulas.type_counts(len(types)))
         .selectExpr(key, "posexplode(type_counts) AS (type_index, event_count)")

@@ -33,7 +33,7 @@ def events_per_second(events: Column | str, seconds: Column | str) -> Column:
 
 def clip_non_negative(value: Column | str) -> Column:
     """The value, or 0 where it is negative, missing or not finite."""
-    return F.greatest(finite(value), F.lit(0.0))
+    return F.greatest(F.lit(0.0), finite(value))
 
 
 def round_cents(value: Column | str) -> Column:

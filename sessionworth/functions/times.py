@@ -44,8 +44,7 @@ def utc_hour(instant: Column | str) -> Column:
 
 def utc_hour_start(instant: Column | str) -> Column:
     """The instant at which the UTC clock hour began."""
-    seconds = F.unix_seconds(instant)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, 3_600))
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3_600) * 3_600)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -18,17 +18,22 @@ TOTALS = "totals"
 _BY_SESSION = "coalesce(string(user_session), string(user_id))"
 _BY_USER = "coalesce(string(user_id), string(user_session))"
 
+# Once this share of the visits has changed, a few steps reach nearly all the others anyway.
+_SWEEPING_SHARE = 0.25
+
 
 class Reach:
     """What must be recomputed after ``changed`` visits were upserted into a store's ``TOTALS``.
 
-    Steps from visit to visit read only the two key columns. The usual batch code then runs on
-    the visits reached, so revised rows are exactly those that a full run would give.
+    Steps from visit to visit read only the two key columns and shuffle none of the stored rows.
+    The usual batch code then runs on the visits reached, so revised rows are exactly those that a
+    full run would give. A sweeping change, such as a backfill, skips the steps.
     """
 
     def __init__(self, store: TableStore, rollup: Rollup, changed: DataFrame):
         self._store, self._rollup, self._changed = store, rollup, changed
         self._keys = store.keys(TOTALS)
+        self._is_sweeping = changed.count() >= _SWEEPING_SHARE * self._keys.count()
 
     def features(
         self, lag: Lag, past: DataFrame | None = None, also: Sequence[str] = ()
@@ -41,23 +46,27 @@ class Reach:
         changed = self._changed
         if lag != Lag.NONE and self._rollup.has(LABELS):
             changed = self._step(changed, _BY_SESSION)
-        affected = materialize(self._step(changed, _BY_USER))
+        affected = self._step(changed, _BY_USER)
         whole_sessions = self._step(affected, _BY_SESSION)
         needed = self._load(self._step(whole_sessions, _BY_USER))
         if past is not None:
-            past = materialize(narrow_to(past, whole_sessions, "user_id"))
-        return narrow_to(feature_table(needed, lag, past, also), affected, _BY_SESSION)
+            past = materialize(self._narrow(past, whole_sessions, _BY_USER))
+        return self._narrow(feature_table(needed, lag, past, also), affected, _BY_SESSION)
 
     def latest_values(self) -> DataFrame:
         """The current latest session of every user who took part in a changed session."""
         affected = self._step(self._changed, _BY_SESSION)
         needed = self._load(self._step(affected, _BY_USER))
-        return narrow_to(history.latest_values(needed), affected, _BY_USER)
+        return self._narrow(history.latest_values(needed), affected, _BY_USER)
+
+    def _narrow(self, rows: DataFrame, visits: DataFrame, shared: str) -> DataFrame:
+        return rows if self._is_sweeping else narrow_to(rows, visits, shared)
 
     def _step(self, visits: DataFrame, shared: str) -> DataFrame:
-        return narrow_to(self._keys, visits, shared)
+        """The keys of all stored visits that have the ``shared`` key of one of these."""
+        return self._narrow(self._keys, visits, shared)
 
     def _load(self, visits: DataFrame) -> Visits:
         """The current totals of these visits and of all others in their sessions."""
-        totals = self._store.read(TOTALS, lambda rows: narrow_to(rows, visits, _BY_SESSION))
+        totals = self._store.read(TOTALS, lambda rows: self._narrow(rows, visits, _BY_SESSION))
         return Visits.from_totals(materialize(totals), self._rollup)

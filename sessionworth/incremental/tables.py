@@ -67,7 +67,8 @@ class StoredTable(ABC):
         """
         store = self._open()
         delivery = F.expr("unix_micros(timestamp(delivered_at))")
-        offered = collect_at_most(late_events.select(delivery).distinct(), _MAX_DELIVERIES, "deliveries")
+        deliveries = late_events.select(delivery).distinct()
+        offered = collect_at_most(deliveries, _MAX_DELIVERIES, "deliveries")
         if (None,) in offered:
             raise ValueError("every late event needs a delivered_at")
         pending = sorted({time for (time,) in offered}.difference(store.progress["deliveries"]))
@@ -101,7 +102,7 @@ class StoredTable(ABC):
         return store.upsert(TOTALS, rollup.merge(rollup.increments(events, ids)), rollup.keys)
 
     def _update(self, store: TableStore, events: DataFrame) -> DataFrame:
-        """Add the events to the totals of their keys. Stored rows of other keys are not shuffled."""
+        """Add the events to their keys' totals. Stored rows of other keys are not shuffled."""
         rollup = self._rollup(store)
         seen = store.read(_IDS, lambda ids: narrow_to(ids, events, rollup.keys[0]))
         before = store.read(TOTALS, lambda totals: narrow_to(totals, events, *rollup.keys))
@@ -129,7 +130,12 @@ class UserTable(StoredTable):
     def read(self) -> DataFrame:
         totals = self._open().read(TOTALS).where("user_id IS NOT NULL")
         return totals.withColumns(formulas.user_average() | formulas.funnel_counts()).selectExpr(
-            "user_id", "session_count", "product_events", "user_avg_events", *FUNNEL_COUNTS, _MERGE_ACTION
+            "user_id",
+            "session_count",
+            "product_events",
+            "user_avg_events",
+            *FUNNEL_COUNTS,
+            _MERGE_ACTION,
         )
 
     def _rollup(self, store: TableStore) -> Rollup:

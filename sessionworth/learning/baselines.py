@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sessionworth.features.totals import FUNNEL, FUNNEL_COUNTS, LABELS, TIMES, totals_per
 from sessionworth.features.visits import Visits, visit_rollup
 from sessionworth.functions.numbers import final_value
+from sessionworth.functions.times import utc_date
 from sessionworth.learning.folds import FOLDS, in_contiguous_folds, labelled_visits
 from sessionworth.learning.holdout import is_held_out
 from sessionworth.operators.least_squares import (
@@ -45,6 +46,29 @@ def holdout_baselines(
     )
 
 
+def weekly_backtest(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """The two ``holdout_baselines`` for every UTC week, each fitted on all the weeks before it.
+
+    One cutoff gives one noisy error; this shows how much it moves with the period. Weeks start on
+    Monday, and sessions without a start are left out.
+    """
+    visits = Visits.of(events, visit_rollup(FUNNEL + LABELS + TIMES, funnel=funnel))
+    rows = labelled_visits(visits, "buy_count", "start_time").where("start_time IS NOT NULL")
+    weeks = moments_by(rows, F.trunc(utc_date("start_time"), "week"), ["buy_count"], LABEL)
+
+    results, past = [], None
+    for week_start, week in sorted(weeks.items()):
+        if past:
+            errors = week.error_of(past.fit_constant()), week.error_of(past.fit())
+            results.append((week_start, past.count, week.count, *errors))
+        past = past + week if past else week
+    return small_table(
+        events.sparkSession,
+        results,
+        "week_start date, fit_rows bigint, week_rows bigint, mean_mse double, buy_line_mse double",
+    )
+
+
 def predict_from_funnel(
     train: DataFrame, test: DataFrame, funnel: Funnel = DEFAULT_FUNNEL
 ) -> DataFrame:

@@ -31,8 +31,9 @@ def blend_summary(out_of_fold: DataFrame, models: Sequence[str] = BASE_MODELS) -
     blend = fit_blend(out_of_fold, models)
     names = ["intercept", *(f"{model}_weight" for model in models)]
     values = [blend.intercept, *blend.weights.values()] if blend else [None] * len(names)
+    fitted = zip(names, values, strict=True)
     return usable_rows(out_of_fold, models).agg(
-        *(F.lit(value).cast("double").alias(name) for name, value in zip(names, values, strict=True)),
+        *(F.lit(value).cast("double").alias(name) for name, value in fitted),
         F.count("*").alias("row_count"),
         F.avg(squared_error(LABEL, prediction_of(blend))).alias("mse"),
     )
@@ -65,5 +66,8 @@ def session_values_per_model(scores: DataFrame) -> DataFrame:
         scores.groupBy("model", *VISIT_KEY)
         .agg(F.avg(finite("prediction")).alias("prediction"))
         .groupBy("model", "user_session")
-        .agg(F.count("prediction").alias("user_count"), final_value(F.avg("prediction")).alias(LABEL))
+        .agg(
+            F.count("prediction").alias("user_count"),
+            final_value(F.avg("prediction")).alias(LABEL),
+        )
     )

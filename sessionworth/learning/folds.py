@@ -1,11 +1,16 @@
 """Folds for cross-validation, as expressions of a row's key, so that no join is ever needed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionworth.features.visits import Visits
+from sessionworth.features.totals import LABELS
+from sessionworth.features.users import linked_groups
+from sessionworth.features.visits import Visits, visit_rollup
 from sessionworth.functions.numbers import seeded_uniform
 from sessionworth.operators.numbering import number_rows
+from sessionworth.operators.skew import spread_join
 from sessionworth.schema import LABEL, VISIT_KEY
 from sessionworth.sources.scratch import materialize
 
@@ -36,12 +41,34 @@ def contiguous_fold(rows: DataFrame, folds: int = FOLDS) -> Column:
     return fold
 
 
-def shuffled_fold(folds: int = FOLDS, seed: int = SEED) -> Column:
-    """A pseudo-random fold. It depends on the session alone, so a session is never split."""
-    return (seeded_uniform(seed, "user_session") * folds).cast("int")
+def shuffled_fold(
+    folds: int = FOLDS, seed: int = SEED, dealt_by: Column | str = "user_session"
+) -> Column:
+    """A pseudo-random fold. It depends on ``dealt_by`` alone, so a session is never split."""
+    return (seeded_uniform(seed, dealt_by) * folds).cast("int")
 
 
 def in_contiguous_folds(visits: Visits, *totals: str, folds: int = FOLDS) -> DataFrame:
     """``labelled_visits`` with their ``contiguous_fold``."""
     rows = materialize(labelled_visits(visits, *totals))
     return rows.withColumn("fold", contiguous_fold(rows, folds))
+
+
+def in_group_folds(
+    events: DataFrame, shared_accounts: Sequence[str] = (), folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """Labelled sessions in pseudo-random folds that keep each group of linked users whole.
+
+    No person's sessions then lie on both sides of a split. ``shared_accounts`` stand for many
+    people and link nobody. A session without another user is dealt on its own, with no group.
+    """
+    is_shared = F.col("user_id").isin(list(shared_accounts))
+    personal = events.withColumn("user_id", F.when(~is_shared, F.col("user_id")))
+    visits = Visits.of(personal, visit_rollup(LABELS)).stored()
+    sessions = visits.sessions.where(F.isnotnull(LABEL)).select(*VISIT_KEY)
+    grouped = spread_join(
+        sessions, linked_groups(visits), "user_id", visits.sample, spread_by=["user_session"]
+    )
+    dealt_by = F.expr("coalesce(string(group_id), string(user_session))")
+    fold = shuffled_fold(folds, seed, dealt_by)
+    return grouped.select("user_session", "group_id", fold.alias("fold"))

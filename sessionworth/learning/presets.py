@@ -52,7 +52,9 @@ class Preset:
         if self.folds < 2 or any(space.trials < 1 for space in self.spaces.values()):
             raise ValueError("a search needs at least two folds and one trial per model")
 
-    def limited(self, trials: int | None = None, folds: int | None = None, **ranges: Range) -> "Preset":
+    def limited(
+        self, trials: int | None = None, folds: int | None = None, **ranges: Range
+    ) -> "Preset":
         """The same job on another budget. A range applies to the models that have the parameter."""
         unknown = set(ranges).difference(*(space.ranges for space in self.spaces.values()))
         if unknown:
@@ -80,7 +82,9 @@ ADVANCED = Preset(
         "subsampled": SearchSpace(
             100, _ADVANCED | {"row_fraction": (0.7, 1.0), "column_fraction": (0.7, 1.0)}
         ),
-        "regularized": SearchSpace(75, _ADVANCED | {"max_depth": (6, 10), "l2_penalty": (0.01, 1.0)}),
+        "regularized": SearchSpace(
+            75, _ADVANCED | {"max_depth": (6, 10), "l2_penalty": (0.01, 1.0)}
+        ),
     },
 )
 _BASIC = {"trees": (200, 800), "learning_rate": (0.01, 0.05), "max_depth": (6, 12)}

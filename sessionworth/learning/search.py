@@ -64,7 +64,7 @@ class Search:
         self._folder = f"{record}/{self._fingerprint()}" if record else None
 
     def run(self, stop_after: int | None = None) -> list[Trial]:
-        """Run the trials not yet recorded, up to ``stop_after`` per model, and return all so far."""
+        """Run the trials not yet recorded, up to ``stop_after`` per model; return all so far."""
         budgets = {
             model: space.trials if stop_after is None else min(space.trials, stop_after)
             for model, space in self._preset.spaces.items()
@@ -110,8 +110,7 @@ class Search:
         return space.setting_at(promising_point(points, errors, rng))
 
     def _score(self, trial: Trial, run_no: int) -> Trial:
-        regressor = trial.setting.regressor(self._preset.seed)
-        errors = [self._training.fold_error(regressor, fold) for fold in self._training.folds]
+        errors = self._training.cross_validate(trial.setting.regressor(self._preset.seed))
         trial = trial._replace(fold_mse=errors)
         if self._folder:
             entry = {
@@ -122,7 +121,8 @@ class Search:
                 "fold_mse": errors,
                 "mse": trial.mse,
             }
-            files.write_json(self._spark, f"{self._folder}/{trial.model}-{trial.trial_id}.json", entry)
+            path = f"{self._folder}/{trial.model}-{trial.trial_id}.json"
+            files.write_json(self._spark, path, entry)
         return trial
 
     def _fingerprint(self) -> str:

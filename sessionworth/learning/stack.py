@@ -121,4 +121,4 @@ class Stack:
 def tuning_set(matrix: DataFrame, preset: Preset) -> TrainingSet:
     """A labelled matrix in contiguous folds, laid out for the preset's search."""
     trials = sum(space.trials for space in preset.spaces.values())
-    return TrainingSet.of(matrix, contiguous_fold(matrix, preset.folds), trials)
+    return TrainingSet.of(matrix, contiguous_fold(matrix, preset.folds), trials * preset.folds)

@@ -5,8 +5,9 @@ Everything here takes any ``pyspark.ml`` regressor that reads ``features`` and `
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from threading import Semaphore
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -24,10 +25,14 @@ _MAX_ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature vectors with a ``fold`` column, and the number of rows in each fold."""
+    """Labelled feature vectors with a ``fold`` column, and the number of rows in each fold.
+
+    Each running fit caches a binned copy of its rows, so ``fit_slots`` limits how many run at once.
+    """
 
     rows: DataFrame
     fold_sizes: Mapping[int, int]
+    fit_slots: Semaphore
 
     @classmethod
     def of(cls, matrix: DataFrame, fold: Column | None = None, fits: int = 1) -> "TrainingSet":
@@ -47,12 +52,12 @@ class TrainingSet:
         cores = spark.sparkContext.defaultParallelism / min(fits, concurrent_jobs(spark))
         tasks = max(row_count / _MAX_ROWS_PER_TASK, min(cores, row_count / _MIN_ROWS_PER_TASK))
         placed = folded.repartition(math.ceil(tasks), *VISIT_KEY).sortWithinPartitions(*VISIT_KEY)
-        return cls(checkpoint(as_vectors(placed)), fold_sizes)
+        return cls(checkpoint(as_vectors(placed)), fold_sizes, Semaphore(concurrent_jobs(spark)))
 
     def refolded(self, fold: Column) -> "TrainingSet":
         """The same stored rows in other folds."""
         rows = self.rows.withColumn("fold", fold)
-        return TrainingSet(rows, _fold_sizes(rows))
+        return replace(self, rows=rows, fold_sizes=_fold_sizes(rows))
 
     def checksum(self) -> int:
         """A number that changes with the rows' keys, labels or folds."""
@@ -74,7 +79,8 @@ class TrainingSet:
     def fit(self, regressor: Estimator, without_fold: int | None = None) -> Model:
         """Fit on all rows, or on all but one fold."""
         rows = self.rows if without_fold is None else self.rows.where(f"fold <> {without_fold}")
-        return regressor.copy().fit(rows)
+        with self.fit_slots:
+            return regressor.copy().fit(rows)
 
     def fold_error(self, regressor: Estimator, fold: int) -> float:
         """The mean squared error on one fold of a fit on the others."""
@@ -83,7 +89,7 @@ class TrainingSet:
 
     def cross_validate(self, regressor: Estimator) -> list[float]:
         """The ``fold_error`` of every fold, in fold order."""
-        return map_concurrently(self.spark, lambda fold: self.fold_error(regressor, fold), self.folds)
+        return map_concurrently(self.spark, partial(self.fold_error, regressor), self.folds)
 
     def fit_each(self, regressors: Mapping[str, Estimator]) -> dict[str, Model]:
         """Every regressor fitted on all rows. A model predicts into the column of its name."""

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-_MIN_PIECES = 4
+_MIN_PIECES = 16
 _MAX_PIECES = 8_192
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 8
 _SAMPLED_ROWS_PER_PIECE = 24
 
 
@@ -34,19 +34,17 @@ class KeySample:
     def of(cls, keys: DataFrame, row_count: int | None = None) -> "KeySample":
         """Sample a table that is cheap to read again.
 
-        No piece has fewer than ``spark.sessionworth.minPieceRows`` rows, and a table of only a
-        few such pieces is not sampled at all.
+        No piece has fewer than ``spark.sessionworth.minPieceRows`` rows, and a table of fewer than
+        sixteen such pieces is not sampled at all.
         """
         conf = keys.sparkSession.conf
         if row_count is None:
             row_count = keys.count()
-        pieces = min(
-            row_count // int(conf.get("spark.sessionworth.minPieceRows", "100000")),
-            _PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
-            _MAX_PIECES,
-        )
-        if pieces < _MIN_PIECES:
+        by_size = row_count // int(conf.get("spark.sessionworth.minPieceRows", "25000"))
+        if by_size < _MIN_PIECES:
             return cls()
+        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        pieces = min(by_size, _PIECES_PER_PARTITION * partitions, _MAX_PIECES)
         rows = keys.sample(min(1.0, pieces * _SAMPLED_ROWS_PER_PIECE / row_count), seed=0).collect()
         return cls(rows, max(1, len(rows) // pieces))
 

@@ -54,3 +54,8 @@ def residual_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_predicted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred sessions that add most to the blend's squared error."""
     return errors.worst_sessions(read_table(spark, data_dir, "past_oof_scores"))
+
+
+def blend_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the blend is too high or too low in each tenth of its range."""
+    return errors.calibration(read_table(spark, data_dir, "past_oof_scores"))

@@ -89,3 +89,13 @@ SELECT user_session,
     label AS session_value, prediction, squared_error,
     squared_error / nullif(sum(squared_error) OVER (), 0) AS error_share
 FROM sessions QUALIFY error_rank <= 100"""
+
+BLEND_CALIBRATION = f"""
+WITH {_WEIGHTS},
+banded AS (
+    SELECT *, (row_number() OVER (ORDER BY blend, session_value) - 1) * 10 // count(*) OVER () AS b
+    FROM blended)
+SELECT b::INT AS band, count(*) AS row_count, avg(blend) AS mean_blend,
+    avg(session_value) AS mean_value, mean_blend - mean_value AS bias,
+    avg((session_value - blend) ** 2) AS mse
+FROM banded GROUP BY b"""

@@ -49,7 +49,7 @@ def log(name: str, source: str, types_from: str | None = None) -> str:
         CASE WHEN isfinite(session_value) THEN session_value END AS label
     FROM {source}),
 {name}_types AS (
-    SELECT list(DISTINCT event_type ORDER BY event_type) AS types
+    SELECT coalesce(list(DISTINCT event_type ORDER BY event_type), []) AS types
     FROM {types_from or source} WHERE event_type IS NOT NULL),
 {name}_sessions AS (
     SELECT user_session,
@@ -125,9 +125,12 @@ def least_squares(name: str, rows: str, a: str, b: str, c: str) -> str:
 {name} AS (
     SELECT grp,
         aa * (bb * cc - bc * bc) - ab * (ab * cc - bc * ac) + ac * (ab * bc - bb * ac) AS det,
-        (ay * (bb * cc - bc * bc) - ab * (yb * cc - bc * cy) + ac * (yb * bc - bb * cy)) / det AS wa,
-        (aa * (yb * cc - bc * cy) - ay * (ab * cc - bc * ac) + ac * (ab * cy - yb * ac)) / det AS wb,
-        (aa * (bb * cy - yb * bc) - ab * (ab * cy - yb * ac) + ay * (ab * bc - bb * ac)) / det AS wc,
+        (ay * (bb * cc - bc * bc) - ab * (yb * cc - bc * cy) + ac * (yb * bc - bb * cy))
+            / det AS wa,
+        (aa * (yb * cc - bc * cy) - ay * (ab * cc - bc * ac) + ac * (ab * cy - yb * ac))
+            / det AS wb,
+        (aa * (bb * cy - yb * bc) - ab * (ab * cy - yb * ac) + ay * (ab * bc - bb * ac))
+            / det AS wc,
         mean_y - wa * mean_a - wb * mean_b - wc * mean_c AS intercept
     FROM (
         SELECT grp, avg({a}) AS mean_a, avg({b}) AS mean_b, avg({c}) AS mean_c,
@@ -142,7 +145,7 @@ def least_squares(name: str, rows: str, a: str, b: str, c: str) -> str:
 def other_folds(rows: str) -> str:
     """For every fold ``grp`` of ``rows``, the rows of all the other folds."""
     return f"""(
-        SELECT * FROM (SELECT *, unnest((SELECT list(DISTINCT fold) FROM {rows})) AS grp FROM {rows})
+        FROM (SELECT *, unnest((SELECT list(DISTINCT fold) FROM {rows})) AS grp FROM {rows})
         WHERE grp <> fold)"""
 
 

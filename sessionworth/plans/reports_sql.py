@@ -66,13 +66,16 @@ LABEL_CORRELATION = f"""
 WITH {MATRIX},
 names AS (
     SELECT {_BEFORE_TYPES} || types || {_BETWEEN_TYPES}
-        || ['user_' || t || '_count' FOR t IN types] || ['prev_session_value']
-    FROM train_types)
-SELECT (place - 1)::INT AS feature_index, (FROM names)[place] AS feature,
-    CASE WHEN min(x) < max(x) THEN corr(x, session_value) END AS correlation
-FROM (SELECT unnest(features) AS x, generate_subscripts(features, 1) AS place, session_value
-    FROM matrix WHERE dataset = 'train')
-GROUP BY place"""
+        || ['user_' || t || '_count' FOR t IN types] || ['prev_session_value'] AS names
+    FROM train_types),
+found AS (
+    SELECT place, CASE WHEN min(x) < max(x) THEN corr(x, session_value) END AS correlation
+    FROM (SELECT unnest(features) AS x, generate_subscripts(features, 1) AS place, session_value
+        FROM matrix WHERE dataset = 'train')
+    GROUP BY place)
+SELECT (place - 1)::INT AS feature_index, feature, correlation
+FROM (SELECT unnest(names) AS feature, generate_subscripts(names, 1) AS place FROM names)
+LEFT JOIN found USING (place)"""
 
 LAG_ORDER_COMPARISON = f"""
 WITH {TRAIN}

@@ -17,11 +17,14 @@ from sessionworth.streaming.arrivals import Job, replay
 from sessionworth.streaming.sink import read_current
 
 
-def stream_ingest_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest_events(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Land the training log by event date; returns what the stored table holds per date."""
     output = output or new_folder(spark, "stream")
-    replay(read_table(spark, data_dir, "train_events"), jobs.land_events, output)
-    return daily_volume(jobs.landed_events(spark, output))
+    events = read_table(spark, data_dir, "train_events")
+    replay(events, jobs.land_events, output)
+    return daily_volume(jobs.landed_events(spark, output, events.schema.toDDL()))
 
 
 def stream_session_features(
@@ -31,12 +34,16 @@ def stream_session_features(
     return _backfilled(read_table(spark, data_dir, "train_events"), jobs.track_sessions, output)
 
 
-def stream_user_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_user_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each user's sessions and funnel counts, kept current batch by batch."""
     return _backfilled(read_table(spark, data_dir, "train_events"), jobs.track_users, output)
 
 
-def stream_hourly_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_funnel(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The funnel of each hour of the unlabelled log, kept current batch by batch."""
     return _backfilled(read_table(spark, data_dir, "test_events"), jobs.track_hourly_funnel, output)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionworth.features import users
+from sessionworth.features.visits import Visits, visit_rollup
 from sessionworth.sources.tables import read_table
 
 
@@ -33,4 +34,5 @@ def user_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of users who are linked through shared sessions."""
-    return users.linked_groups(read_table(spark, data_dir, "train_events"))
+    events = read_table(spark, data_dir, "train_events")
+    return users.linked_groups(Visits.of(events, visit_rollup()))

@@ -1,13 +1,13 @@
 """Queries for folds, the split by time, and the linear baselines that models must beat."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionworth.features.totals import LABELS
 from sessionworth.features.visits import Visits, visit_rollup
-from sessionworth.learning import baselines
-from sessionworth.learning.folds import in_contiguous_folds, labelled_visits, shuffled_fold
+from sessionworth.learning import baselines, folds
 from sessionworth.learning.holdout import write_split
 from sessionworth.plans.defaults import HOLDOUT_START
 from sessionworth.schema import VISIT_KEY
@@ -18,13 +18,20 @@ from sessionworth.sources.tables import read_logs, read_table
 def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled visits in the five unshuffled folds that tuning uses."""
     visits = Visits.of(read_table(spark, data_dir, "train_events"), visit_rollup(LABELS))
-    return in_contiguous_folds(visits).select(*VISIT_KEY, "fold")
+    return folds.in_contiguous_folds(visits).select(*VISIT_KEY, "fold")
 
 
 def shuffled_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled visits in the five random folds that stacking uses, sessions kept whole."""
     visits = Visits.of(read_table(spark, data_dir, "train_events"), visit_rollup(LABELS))
-    return labelled_visits(visits).select(*VISIT_KEY, shuffled_fold().alias("fold"))
+    return folds.labelled_visits(visits).select(*VISIT_KEY, folds.shuffled_fold().alias("fold"))
+
+
+def grouped_folds(
+    spark: SparkSession, data_dir: str, shared_accounts: Sequence[str] = ("guest",)
+) -> DataFrame:
+    """The labelled sessions in five random folds that never split a group of linked users."""
+    return folds.in_group_folds(read_table(spark, data_dir, "train_events"), shared_accounts)
 
 
 def holdout_split(
@@ -42,6 +49,11 @@ def holdout_baselines(
     return baselines.holdout_baselines(read_table(spark, data_dir, "train_events"), cutoff)
 
 
+def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of both baselines in every week, when fitted on the weeks before it."""
+    return baselines.weekly_backtest(read_table(spark, data_dir, "train_events"))
+
+
 def linear_baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A value for each unlabelled session from least squares on its funnel counts."""
     return baselines.predict_from_funnel(*read_logs(spark, data_dir))

@@ -37,8 +37,24 @@ SELECT *,
     (SELECT avg((y - intercept - slope * x) ** 2) FROM labelled WHERE dataset = 'holdout') AS mse
 FROM lines"""
 
+WEEKLY_BACKTEST = f"""
+WITH {TRAIN},
+labelled AS (
+    SELECT date_trunc('week', start_time)::DATE AS week_start, session_value AS y,
+        coalesce(buy_count, 0) AS x
+    FROM train_pairs WHERE session_value IS NOT NULL),
+lines AS (
+    SELECT w.week_start, count(*) AS fit_rows, avg(y) AS mean,
+        if(min(x) = max(x), 0, regr_slope(y, x)) AS slope, mean - slope * avg(x) AS intercept
+    FROM (SELECT DISTINCT week_start FROM labelled) w
+    JOIN labelled earlier ON earlier.week_start < w.week_start GROUP BY w.week_start)
+SELECT week_start, fit_rows, count(*) AS week_rows, avg((y - mean) ** 2) AS mean_mse,
+    avg((y - intercept - slope * x) ** 2) AS buy_line_mse
+FROM labelled JOIN lines USING (week_start) GROUP BY ALL"""
+
 LINEAR_BASELINE_PREDICTIONS = f"""
-WITH {TRAIN}, {TEST}, {FOLDED}, {least_squares("line", "(SELECT *, 0 AS grp FROM folded)", *_COUNTS)}
+WITH {TRAIN}, {TEST}, {FOLDED},
+{least_squares("line", "(SELECT *, 0 AS grp FROM folded)", *_COUNTS)}
 SELECT user_session, {final_value(_FITTED)} AS session_value
 FROM (SELECT *, 0 AS grp FROM test_sessions) LEFT JOIN line USING (grp)"""
 

@@ -16,6 +16,7 @@ from sessionworth.operators.least_squares import (
     pooled,
     prediction_of,
 )
+from sessionworth.operators.numbering import number_rows
 from sessionworth.operators.small import small_table
 from sessionworth.schema import BASE_MODELS, LABEL
 
@@ -44,7 +45,8 @@ def stack_gain(out_of_fold: DataFrame, models: Sequence[str] = BASE_MODELS) -> D
     predictors are linear in the models' columns, so one pass gives every error.
     """
     folds = moments_by(usable_rows(out_of_fold, models), "fold", models, LABEL)
-    results = dict.fromkeys(["label_mean", *models, "average", "stack", "stack_other_folds"], (0, None))
+    names = ["label_mean", *models, "average", "stack", "stack_other_folds"]
+    results = dict.fromkeys(names, (0, None))
     if everything := pooled(folds.values()):
         predictors = {
             "label_mean": everything.fit_constant(),
@@ -80,6 +82,25 @@ def residual_correlations(out_of_fold: DataFrame, models: Sequence[str] = BASE_M
     )
 
 
+def calibration(
+    out_of_fold: DataFrame, models: Sequence[str] = BASE_MODELS, bands: int = 10
+) -> DataFrame:
+    """The mean blend beside the mean label, in equally large bands from low to high blends.
+
+    A ``bias`` that bends across the bands is error which no linear blend can remove.
+    """
+    blend = prediction_of(fit_blend(out_of_fold, models)).alias("blend")
+    rows = usable_rows(out_of_fold, models).select(blend, LABEL)
+    numbered, row_count = number_rows(rows, ["blend", LABEL])
+    return numbered.groupBy(F.expr(f"int((row_no - 1) * {bands} DIV {row_count}) AS band")).agg(
+        F.count("*").alias("row_count"),
+        F.avg("blend").alias("mean_blend"),
+        F.avg(LABEL).alias("mean_value"),
+        F.expr(f"avg(blend - {LABEL}) AS bias"),
+        F.avg(squared_error(LABEL, "blend")).alias("mse"),
+    )
+
+
 def worst_sessions(
     out_of_fold: DataFrame, models: Sequence[str] = BASE_MODELS, top: int = 100
 ) -> DataFrame:

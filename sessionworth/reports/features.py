@@ -24,7 +24,7 @@ def fill_medians(features: DataFrame, columns: Sequence[str] = FILLED_FEATURES)
 
 
 def drift(train: DataFrame, test: DataFrame, lag: Lag = Lag.ID) -> DataFrame:
-    """Per single-valued feature of two unfilled tables: gaps, means, and the shift in deviations."""
+    """Per single-valued feature of two unfilled tables: gaps, means and their relative shift."""
     names = [name for name in feature_columns(lag) if name not in LIST_FEATURES]
     named = ", ".join(f"'{name}', double({name})" for name in names)
     every_feature = small_table(train.sparkSession, [(name,) for name in names], "feature string")
@@ -44,7 +44,8 @@ def drift(train: DataFrame, test: DataFrame, lag: Lag = Lag.ID) -> DataFrame:
         "avg(test_value) AS test_mean",
         "stddev_pop(train_value) AS train_stddev",
         "if(min(train_value) < max(train_value), "
-        "try_divide(avg(test_value) - avg(train_value), stddev_pop(train_value)), NULL) AS mean_shift",
+        "try_divide(avg(test_value) - avg(train_value), stddev_pop(train_value)), NULL) "
+        "AS mean_shift",
     ]
     return values.groupBy("feature").agg(*map(F.expr, summaries))
 

@@ -59,7 +59,8 @@ def fold_leakage(events: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def _fold_masks(rows: DataFrame, key: str) -> DataFrame:
-    return rows.dropna(subset=key).groupBy(key).agg(F.expr("bit_or(shiftleft(1L, fold)) AS mask"))
+    mask = F.expr("bit_or(shiftleft(1L, fold)) AS mask")
+    return rows.where(F.isnotnull(key)).groupBy(key).agg(mask)
 
 
 def _per_fold(masks: DataFrame, is_split: str, folds: int) -> DataFrame:

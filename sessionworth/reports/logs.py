@@ -18,7 +18,6 @@ from sessionworth.features.totals import (
     Measure,
     Rollup,
     counted,
-    totals_per,
 )
 from sessionworth.functions.sketches import distinct_estimate
 from sessionworth.functions.times import event_instant, utc_date
@@ -77,7 +76,9 @@ def overlap(train: DataFrame, test: DataFrame) -> DataFrame:
 def daily_reach(*logs: DataFrame) -> DataFrame:
     """Per UTC date over all the logs: exact rows, and estimated sessions, users and products."""
     ids = {"session": "user_session", "user": "user_id", "product": "product_id"}
-    dated = (log.select(utc_date(event_instant(log)).alias("event_date"), *ids.values()) for log in logs)
+    dated = (
+        log.select(utc_date(event_instant(log)).alias("event_date"), *ids.values()) for log in logs
+    )
     return (
         reduce(DataFrame.unionByName, dated)
         .groupBy("event_date")
@@ -104,7 +105,8 @@ def category_funnel(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataF
     """Funnel counts and rates, sessions and products per category; null is one category."""
     distinct = SESSION_COUNT | {"unique_products": "product_id"}
     totals = Rollup(["category_id"], FUNNEL, distinct, funnel=funnel).total(events)
-    return totals.select("category_id", *FUNNEL_COUNTS, *distinct).withColumns(formulas.funnel_rates())
+    counts = totals.select("category_id", *FUNNEL_COUNTS, *distinct)
+    return counts.withColumns(formulas.funnel_rates())
 
 
 def _quality(events: DataFrame, name: str, funnel: Funnel) -> DataFrame:
@@ -113,8 +115,9 @@ def _quality(events: DataFrame, name: str, funnel: Funnel) -> DataFrame:
     measures = (Measure("row_count", "1L"), *_ROW_DEFECTS, counted("labelled_events", has_label))
     rollup = Rollup(VISIT_KEY, measures, funnel=funnel)
     plain_type = F.translate(F.trim("event_type"), string.ascii_uppercase, string.ascii_lowercase)
-    flagged = events.withColumn("resembles_funnel", plain_type.isin([step.lower() for step in funnel]))
-    sessions = rollup.merge(rollup.total(flagged), ["user_session"], ["count(user_id) AS user_count"])
+    resembles_funnel = plain_type.isin([step.lower() for step in funnel])
+    visits = rollup.total(events.withColumn("resembles_funnel", resembles_funnel))
+    sessions = rollup.merge(visits, ["user_session"], also=["count(user_id) AS user_count"])
 
     distinct_rows = events.distinct().selectExpr("count(*) AS distinct_rows")
     return sessions.unionByName(distinct_rows, allowMissingColumns=True).agg(

@@ -12,7 +12,7 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -28,6 +28,6 @@ def keep_stream_state_on_disk(spark: SparkSession) -> None:
     State grows with the log, since no event is ever too late, and Spark's default store holds all
     of it on the heap.
     """
-    if not spark.sparkContext.getConf().contains(_STATE_STORE):
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
+    if not spark.sparkContext.getConf().contains(f"{_STATE_STORE}.providerClass"):
+        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", True)

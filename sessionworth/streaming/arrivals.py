@@ -8,11 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sessionworth.operators.concurrency import map_concurrently
-from sessionworth.schema import EVENT_COLUMNS, LABEL
+from sessionworth.schema import EVENT_SCHEMA
 from sessionworth.sources import files
 
-EVENT_SCHEMA = ", ".join([*(f"{name} string" for name in EVENT_COLUMNS), f"{LABEL} double"])
-
 # A streaming job: from arriving events and an output folder to a query that is ready to start.
 Job = Callable[[DataFrame, str], DataStreamWriter]
 

@@ -27,7 +27,7 @@ from sessionworth.functions.times import event_instant, utc_date, utc_hour_start
 from sessionworth.incremental.reach import TOTALS, Reach
 from sessionworth.learning.blend import session_values
 from sessionworth.learning.stack import Stack
-from sessionworth.schema import DEFAULT_FUNNEL, LABEL, VISIT_KEY, Funnel
+from sessionworth.schema import DEFAULT_FUNNEL, EVENT_SCHEMA, LABEL, VISIT_KEY, Funnel
 from sessionworth.sources.store import TableStore
 from sessionworth.streaming.sink import CURRENT, upserting
 
@@ -48,10 +48,10 @@ def land_events(events: DataFrame, output: str) -> DataStreamWriter:
     )
 
 
-def landed_events(spark: SparkSession, output: str) -> DataFrame:
-    """The committed rows of ``land_events``."""
-    landed = spark.read.parquet(f"{output}/events")
-    return landed.withColumn("event_date", landed["event_date"].cast("date"))
+def landed_events(spark: SparkSession, output: str, schema: str = EVENT_SCHEMA) -> DataFrame:
+    """The committed rows of ``land_events``, for a stream that had the given DDL schema."""
+    reader = spark.read.schema(f"{schema}, parsed_time timestamp, event_date date")
+    return reader.parquet(f"{output}/events")
 
 
 def track_sessions(
@@ -60,17 +60,19 @@ def track_sessions(
     """Keep each session's activity, timing, funnel rates and label."""
     rollup = Rollup(["user_session"], PRODUCTS + TIMES + FUNNEL + LABELS, VARIETY, funnel=funnel)
     rates = formulas.funnel_rates(formulas.funnel_counts())
-    sessions = _running(rollup, events.dropna(subset="user_session")).withColumns(
+    sessions = _running(rollup, events.where("user_session IS NOT NULL")).withColumns(
         formulas.activity() | formulas.pace() | rates | formulas.label()
     )
     columns = ["total_events", *VARIETY, "start_time", "session_duration_sec", *rates, LABEL]
     return _keep_current(sessions, "user_session", columns, output)
 
 
-def track_users(events: DataFrame, output: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataStreamWriter:
+def track_users(
+    events: DataFrame, output: str, funnel: Funnel = DEFAULT_FUNNEL
+) -> DataStreamWriter:
     """Keep each user's session count, events per session and funnel counts."""
     rollup = Rollup(["user_id"], PRODUCTS + FUNNEL, SESSION_COUNT, funnel=funnel)
-    users = _running(rollup, events.dropna(subset="user_id")).withColumns(
+    users = _running(rollup, events.where("user_id IS NOT NULL")).withColumns(
         formulas.user_average() | formulas.funnel_counts()
     )
     columns = ["session_count", "product_events", "user_avg_events", *FUNNEL_COUNTS]
@@ -81,11 +83,11 @@ def track_hourly_funnel(
     events: DataFrame, output: str, funnel: Funnel = DEFAULT_FUNNEL
 ) -> DataStreamWriter:
     """Keep the funnel counts and rates of each UTC hour. Events without a time are left out."""
-    timed = events.withColumn("event_time", event_instant(events))
-    hourly = timed.withColumn("hour_start", utc_hour_start("event_time"))
+    hourly = events.withColumn("hour_start", utc_hour_start(event_instant(events)))
+    rollup = Rollup(["hour_start"], ROWS + FUNNEL, funnel=funnel)
     rates = formulas.funnel_rates()
     hours = (
-        _running(Rollup(["hour_start"], ROWS + FUNNEL, funnel=funnel), hourly.dropna(subset="hour_start"))
+        _running(rollup, hourly.where("hour_start IS NOT NULL"))
         .withColumns(rates)
         .withColumnRenamed("event_rows", "row_count")
     )
@@ -104,7 +106,7 @@ def track_latest_values(events: DataFrame, output: str) -> DataStreamWriter:
         reach = Reach(store, rollup, store.upsert(TOTALS, changed, VISIT_KEY))
         store.upsert(CURRENT, reach.latest_values(), ["user_id"])
 
-    return upserting(_running(rollup, events.dropna(subset="user_session")), output, write)
+    return upserting(_running(rollup, events.where("user_session IS NOT NULL")), output, write)
 
 
 def track_predictions(events: DataFrame, output: str, stack: Stack) -> DataStreamWriter:

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB statements and with each other, whatever the row order."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -18,6 +19,17 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def read_submission(output: Path) -> list[tuple[str, float]]:
+    """The rows of a written submission, in file order."""
+    rows = []
+    for part in sorted((output / "submission").glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            header, *data = csv.reader(lines)
+        assert header == ["user_session", "session_value"]
+        rows += [(session, float(value)) for session, value in data]
+    return rows
+
+
 def records(table: DataFrame | pa.Table) -> list[dict]:
     """The rows as dicts, with instants as microseconds so that no time zone comes into it."""
     table = _arrow(table)

@@ -4,12 +4,16 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from sessionworth.session import build_session
 from tests.samples import write_odd_tables
 
+# Jobs this small end before the optimizing compiler could pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -19,7 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
@@ -34,10 +38,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def crowded(spark) -> SparkSession:
-    """A session that treats tiny tables as huge: it splits hot keys and picks no broadcast joins."""
+    """A session that takes tiny tables for huge: it splits hot keys and shuffles its joins."""
     session = spark.newSession()
     session.conf.set("spark.sessionworth.minPieceRows", "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     return session
 
 
@@ -57,3 +63,11 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(odd_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)

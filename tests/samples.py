@@ -13,8 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionworth.operators.small import small_table
-from sessionworth.schema import BASE_MODELS, EVENT_COLUMNS, LABEL
-from sessionworth.streaming.arrivals import EVENT_SCHEMA
+from sessionworth.schema import BASE_MODELS, EVENT_COLUMNS, EVENT_SCHEMA, LABEL
 
 TRAIN = [
     # s1 has a full funnel; s2 follows it by id but precedes it in time.
@@ -38,14 +37,14 @@ TEST = [
     ("not-a-time", "buy", "p2", "c1", "u9", "t2", None),
 ]
 
-# The last two sort one way by code point and the other way in UTF-16.
-_ODD_IDS = ["", " ", "a", "A", "a ", "é", "é", 'it\'s "x", ${y}\\', "￮", "\U0001f6d2"]
+_ODD_IDS = ["", " ", "a", "A", "a ", "\u00e9", "e\u0301", 'it\'s "x", ${y}\\']
+_ODD_IDS += ["\uffee", "\U0001f6d2"]  # By code point these sort the other way than in UTF-16.
 _TYPES = [*["view"] * 8, "add_to_cart", "add_to_cart", "buy", "VIEW", "buy ", "a.b`c", "", None]
 _BAD_TIMES = [None, "", "soon", "2024-02-30 10:00:00", "2024-04-09", "09/04/2024 10:00"]
 _COLUMNS = (*EVENT_COLUMNS, LABEL)
 
 
-def event(session, user="u", time=None, kind="view", product="p", category="c", value=None) -> tuple:
+def event(session, user="u", time=None, kind="view", product="p", category="c", value=None):
     """One event row, with plain defaults for whatever a test does not care about."""
     return time, kind, product, category, user, session, value
 
@@ -62,7 +61,8 @@ def odd_events(seed: int, count: int, types: Sequence[str] = ()) -> list[tuple]:
     owners = {session: rng.choice([rng.choice(users)] * 2 + ["guest"]) for session in sessions}
 
     def time() -> str | None:
-        moment = datetime(2024, 4, 8) + timedelta(hours=6 * rng.randrange(20), seconds=rng.randrange(2))
+        offset = timedelta(hours=6 * rng.randrange(20), seconds=rng.randrange(2))
+        moment = datetime(2024, 4, 8) + offset
         forms = ["{:%F %T}", " {:%F %T} ", "{:%FT%T}.5Z", "{:%F %T}.000001999", "{:%F %T}-03:30"]
         return rng.choice(_BAD_TIMES) if rng.random() < 0.2 else rng.choice(forms).format(moment)
 
@@ -70,8 +70,9 @@ def odd_events(seed: int, count: int, types: Sequence[str] = ()) -> list[tuple]:
     for _ in range(count):
         session = "s5hot" if rng.random() < 0.2 else rng.choice(sessions)
         is_visitor = session == "s5hot" or rng.random() < 0.1
-        user = rng.choice(users[::2]) if is_visitor else owners[session]
-        value = rng.choice([None, nan, inf, 0.0, *(round(rng.uniform(-5, 90), 2) for _ in range(4))])
+        user = rng.choice(users[len(users) // 6 :]) if is_visitor else owners[session]
+        amounts = [round(rng.uniform(-5, 90), 2) for _ in range(4)]
+        value = rng.choice([None, nan, inf, 0.0, *amounts])
         ids = rng.choice([*_ODD_IDS, None, None]), rng.choice(["c", "C", "", None])
         rows.append(event(session, user, time(), rng.choice([*_TYPES, *types]), *ids, value))
     return rows + [event("copied", "bot", "2024-04-09 00:00:00", value=1.5)] * (count // 4)
@@ -101,18 +102,25 @@ def csv_line(fields: Sequence, quoting: int = csv.QUOTE_MINIMAL) -> str:
     return text.getvalue()
 
 
+def write_csv(path: Path, rows) -> str:
+    path.write_text("".join(csv_line(row) + "\r\n" for row in rows))
+    return str(path)
+
+
 def _events(rows: Sequence[tuple]) -> pa.Table:
     return pa.table(list(map(list, zip(*rows, strict=True))), names=_COLUMNS)
 
 
 def _csv_lines() -> pa.Table:
     rows, header = odd_events(4, 40), ",".join(_COLUMNS)
-    broken = ["", " ", "a,b", ",,,,,,", ",,,,,,,", '"open,a', 'a"b,c', '"a"b,c', '"","NA",NaN,null,Na']
-    labels = ["12,50", '"12,50"', " 1.25e2 ", "+.5", "5.", "1e999", "Infinity", "1d", "0x1p3", "1_0"]
+    broken = ["", " ", "a,b", ",,,,,,", ",,,,,,,"]
+    broken += ['"open,a', 'a"b,c', '"a"b,c', '"","NA",NaN,null,Na']
+    labels = [" 1.25e2 ", "+.5", "5."]
+    labels += ["12,50", '"12,50"', "1e999", "Infinity", "1d", "0x1p3", "1_0"]
     files = [
         [header, *map(csv_line, rows), *broken, *(f",,,,,s,{label}" for label in labels)],
         [csv_line(row[::-1], csv.QUOTE_ALL) for row in [_COLUMNS, *rows[:9]]],
-        ["﻿" + csv_line(EVENT_COLUMNS, csv.QUOTE_ALL), *(csv_line(r[:6]) for r in rows[:9])],
+        ["\ufeff" + csv_line(EVENT_COLUMNS, csv.QUOTE_ALL), *(csv_line(r[:6]) for r in rows[:9])],
         [f",user_id,{header}", *(f"0,first,{csv_line(row)}" for row in rows[:9])],
         [header.replace("user_id", "User_Id"), "", *map(csv_line, rows[:2])],
         [f'"{header}', csv_line(rows[0])],
@@ -163,7 +171,11 @@ def _search_trials(rng: random.Random) -> pa.Table:
         {"trees": whole, "learning_rate": real, "max_depth": whole, "max_leaves": whole}
         | {"row_fraction": real, "column_fraction": real, "l2_penalty": real}
     )
-    studies = [(1, "advanced", "leaf_capped", 60), (1, "advanced", "other", 3), (2, "basic", "subsampled", 25)]
+    studies = [
+        (1, "advanced", "leaf_capped", 60),
+        (1, "advanced", "other", 3),
+        (2, "basic", "subsampled", 25),
+    ]
     rows = [
         {
             "search_id": search_id,

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sessionworth.features.table import summarize
 from sessionworth.plans import (
     blending,
     blending_sql,
@@ -26,7 +27,10 @@ from sessionworth.plans import (
     validation,
     validation_sql,
 )
+from sessionworth.schema import VISIT_KEY
+from sessionworth.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
+from tests.running import for_queries, run_selected
 
 STATEMENTS = {
     ingest.ingest_event_files: ingest_sql.INGESTED_EVENTS,
@@ -56,6 +60,7 @@ STATEMENTS = {
     validation.contiguous_folds: validation_sql.CONTIGUOUS_FOLDS,
     validation.holdout_split: validation_sql.HOLDOUT_SPLIT,
     validation.holdout_baselines: validation_sql.HOLDOUT_BASELINES,
+    validation.weekly_backtest: validation_sql.WEEKLY_BACKTEST,
     validation.linear_baseline_predictions: validation_sql.LINEAR_BASELINE_PREDICTIONS,
     validation.cross_validate_linear: validation_sql.LINEAR_FOLD_ERRORS,
     blending.fold_errors: blending_sql.FOLD_ERRORS,
@@ -67,6 +72,7 @@ STATEMENTS = {
     blending.stack_gain: blending_sql.STACK_GAIN,
     blending.residual_correlations: blending_sql.RESIDUAL_CORRELATIONS,
     blending.worst_predicted_sessions: blending_sql.WORST_SESSIONS,
+    blending.blend_calibration: blending_sql.BLEND_CALIBRATION,
     searches.best_trials: searches_sql.BEST_TRIALS,
     searches.search_progress: searches_sql.SEARCH_PROGRESS,
     reports.event_log_quality: reports_sql.LOG_QUALITY,
@@ -87,14 +93,39 @@ STATEMENTS = {
     late_events.refresh_late_features: late_events_sql.REFRESHED_FEATURES,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def on_shop_tables(request, spark, tiny_dir):
+    return run_selected(request, spark, tiny_dir)
 
-@each_query
-def test_on_the_shop_tables(spark, tiny_dir, query):
-    assert_same_rows(query(spark, tiny_dir), run_sql(tiny_dir, STATEMENTS[query]))
 
+@pytest.fixture(scope="module")
+def on_odd_rows(request, crowded, odd_dir):
+    return run_selected(request, crowded, odd_dir)
 
-@each_query
-def test_on_odd_rows_with_hot_keys_split(crowded, odd_dir, query):
-    assert_same_rows(query(crowded, odd_dir), run_sql(odd_dir, STATEMENTS[query]))
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@for_queries(*STATEMENTS)
+def test_on_the_shop_tables(on_shop_tables, tiny_dir, query):
+    assert_same_rows(on_shop_tables(query), run_sql(tiny_dir, STATEMENTS[query]))
+
+
+@for_queries(*STATEMENTS)
+def test_on_odd_rows_with_hot_keys_split(on_odd_rows, odd_dir, query):
+    assert_same_rows(on_odd_rows(query), run_sql(odd_dir, STATEMENTS[query]))
+
+
+@for_queries(*STATEMENTS)
+def test_on_empty_tables(on_empty_tables, empty_dir, query):
+    assert_same_rows(on_empty_tables(query), run_sql(empty_dir, STATEMENTS[query]))
+
+
+def test_the_odd_rows_have_every_kind_of_hot_key(crowded, odd_dir):
+    sample = summarize(read_table(crowded, odd_dir, "train_events")).sample
+    assert ("guest",) in sample.once_per(VISIT_KEY).hot_keys(["user_id"])
+    assert ("s5hot",) in sample.once_per(VISIT_KEY).hot_keys(["user_session"])
+    assert sample.hot_keys(["user_id", "start_order"])
