@@ -24,7 +24,7 @@ from sessionworth.streaming import jobs as streams
 from sessionworth.streaming.arrivals import arriving_events, catch_up
 
 _LOG_HELP = "Parquet or headered CSV files, or table:NAME"
-_STORED_TABLES = {"sessions": SessionTable, "users": UserTable, "features": FeatureTable}
+_STORED_TABLES = {table.kind: table for table in (SessionTable, UserTable, FeatureTable)}
 _STREAMS = ("events", "sessions", "users", "hourly-funnel", "latest-values", "predictions")
 
 Command = Callable[[SparkSession, argparse.Namespace], None]

@@ -49,12 +49,14 @@ _MERGE_ACTION = """
 class StoredTable(ABC):
     """A table in the folder ``path``. The object holds no state, so any process can open it."""
 
+    kind: str
+
     def __init__(self, spark: SparkSession, path: str, funnel: Funnel = DEFAULT_FUNNEL):
         self._spark, self._path, self._funnel = spark, path, funnel
 
     def load(self, events: DataFrame) -> None:
         """Write the table from a labelled log. A table that is already there is left as it is."""
-        store = TableStore(self._spark, self._path)
+        store = self._store()
         if TOTALS not in store:
             with temporary_tables(self._spark):
                 self._create(store, events.withColumn("is_late", F.lit(False)))
@@ -90,8 +92,13 @@ class StoredTable(ABC):
     def _rollup(self, store: TableStore) -> Rollup:
         """The totals that the table keeps."""
 
-    def _open(self) -> TableStore:
+    def _store(self) -> TableStore:
         store = TableStore(self._spark, self._path)
+        store.claim(kind=self.kind, funnel=list(self._funnel))
+        return store
+
+    def _open(self) -> TableStore:
+        store = self._store()
         if TOTALS not in store:
             raise FileNotFoundError(f"no table has been loaded at {self._path}")
         return store
@@ -114,6 +121,8 @@ class StoredTable(ABC):
 class SessionTable(StoredTable):
     """Activity, first and last time, and label per session."""
 
+    kind = "sessions"
+
     def read(self) -> DataFrame:
         totals = self._open().read(TOTALS).where("user_session IS NOT NULL")
         return totals.withColumns(formulas.activity() | formulas.label()).selectExpr(
@@ -127,6 +136,8 @@ class SessionTable(StoredTable):
 class UserTable(StoredTable):
     """Sessions, events per session and funnel counts per user."""
 
+    kind = "users"
+
     def read(self) -> DataFrame:
         totals = self._open().read(TOTALS).where("user_id IS NOT NULL")
         return totals.withColumns(formulas.user_average() | formulas.funnel_counts()).selectExpr(
@@ -146,6 +157,8 @@ class UserTable(StoredTable):
 class FeatureTable(StoredTable):
     """The full feature table. Its event types stay those of the log that it was loaded from."""
 
+    kind = "features"
+
     def read(self) -> DataFrame:
         """The current features, with ``is_new`` on the visits that only late events have."""
         return self._open().read(_FEATURES)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from sessionworth.features.table import Lag
 from sessionworth.learning.folds import FOLDS, SEED
-from sessionworth.learning.trees import TreeSetting
+from sessionworth.learning.trees import TreeSetting, is_usable
 
 WHOLE_NUMBER_PARAMS = ("trees", "max_depth", "max_leaves")
 
@@ -20,6 +20,13 @@ class SearchSpace:
     trials: int
     ranges: Mapping[str, Range]
 
+    def __post_init__(self) -> None:
+        if self.trials < 1:
+            raise ValueError("a search needs at least one trial per model")
+        for name, (low, high) in self.ranges.items():
+            if not (is_usable(name, low) and is_usable(name, high) and low <= high):
+                raise ValueError(f"{name} cannot range from {low} to {high}")
+
     def setting_at(self, point: Sequence[float]) -> TreeSetting:
         """The setting at a point of the unit cube. Every whole number gets an equal share."""
         values: dict[str, float] = {}
@@ -49,8 +56,8 @@ class Preset:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.folds < 2 or any(space.trials < 1 for space in self.spaces.values()):
-            raise ValueError("a search needs at least two folds and one trial per model")
+        if self.folds < 2:
+            raise ValueError("cross-validation needs at least two folds")
 
     def limited(
         self, trials: int | None = None, folds: int | None = None, **ranges: Range

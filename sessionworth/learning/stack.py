@@ -92,13 +92,16 @@ class Stack:
         features = self.preparation.features(self.preparation.summarize(events))
         return session_values(self.score_features(features), "prediction")
 
+    def describe(self) -> dict:
+        """Each base model's setting and the blend, as plain values."""
+        settings = {name: setting.as_dict() for name, setting in self.settings.items()}
+        return {"settings": settings, "blend": asdict(self.blend)}
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the stack into a new folder. ``stack.json`` comes last and marks it complete."""
         self.preparation.save(spark, path)
         map_concurrently(spark, lambda name: self.models[name].save(f"{path}/{name}"), self.models)
-        settings = {name: setting.as_dict() for name, setting in self.settings.items()}
-        state = {"settings": settings, "blend": asdict(self.blend)}
-        files.write_json(spark, f"{path}/stack.json", state)
+        files.write_json(spark, f"{path}/stack.json", self.describe())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Stack":

@@ -35,7 +35,8 @@ _USABLE = {
 }
 
 
-def _is_usable(name: str, value: float | None) -> bool:
+def is_usable(name: str, value: float | None) -> bool:
+    """Whether trees can be grown with this value of a parameter."""
     low, high = _USABLE[name]
     return value is not None and low < value <= high
 
@@ -54,13 +55,13 @@ class TreeSetting:
 
     def __post_init__(self) -> None:
         for name, value in self.as_dict().items():
-            if not _is_usable(name, value):
+            if not is_usable(name, value):
                 raise ValueError(f"{name} cannot be {value}")
 
     @classmethod
     def from_logged(cls, params: Mapping[str, Any]) -> "TreeSetting":
         """The setting of a logged trial, in which null or unusable fields take their defaults."""
-        return cls(**{name: params[name] for name in _USABLE if _is_usable(name, params.get(name))})
+        return cls(**{name: params[name] for name in _USABLE if is_usable(name, params.get(name))})
 
     def as_dict(self) -> dict[str, float]:
         """The fields that are set."""

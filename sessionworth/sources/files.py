@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    storage, location = locate(spark, folder)
+    entries = storage.listStatus(location) if storage.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is never replaced."""
     storage, origin = locate(spark, source)

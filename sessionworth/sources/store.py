@@ -38,6 +38,12 @@ class TableStore:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def claim(self, **identity: Any) -> None:
+        """Record what the store is kept for, and refuse it if that was something else."""
+        for name, value in identity.items():
+            if self.progress.setdefault(name, value) != value:
+                raise ValueError(f"{self._path} has the {name} {self.progress[name]}, not {value}")
+
     def read(
         self, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:

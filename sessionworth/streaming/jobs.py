@@ -121,7 +121,8 @@ def track_predictions(events: DataFrame, output: str, stack: Stack) -> DataStrea
         scored = stack.score_features(reach.features(preparation.lag, preparation.history))
         store.upsert(CURRENT, session_values(scored, "prediction"), ["user_session"])
 
-    return upserting(_running(preparation.rollup, events), output, write)
+    models = [model.uid for model in stack.models.values()]
+    return upserting(_running(preparation.rollup, events), output, write, models=models)
 
 
 def _running(rollup: Rollup, events: DataFrame) -> DataFrame:

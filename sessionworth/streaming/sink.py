@@ -12,17 +12,22 @@ CURRENT = "current"
 
 
 def upserting(
-    updates: DataFrame, output: str, write: Callable[[TableStore, DataFrame], object]
+    updates: DataFrame,
+    output: str,
+    write: Callable[[TableStore, DataFrame], object],
+    **fixed: object,
 ) -> DataStreamWriter:
     """A query that has ``write`` put each batch of changed rows into the store under ``output``.
 
     The batch number is committed with the rows. A batch that is repeated after a crash is still
-    run, because that is what rebuilds the stream's own state, but it is not stored again.
+    run, because that is what rebuilds the stream's own state, but it is not stored again. A
+    restart fails if the checkpoint was lost or anything named in ``fixed`` has changed.
     """
     spark = updates.sparkSession
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, f"{output}/tables")
+        store.claim(query=spark.sparkContext.getLocalProperty("sql.streaming.queryId"), **fixed)
         if batch_id <= store.progress.get("batch_id", -1):
             changed.write.format("noop").mode("append").save()
             return

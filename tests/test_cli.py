@@ -28,9 +28,8 @@ def test_predicting_at_once_equals_training_and_scoring_later(run, tmp_path):
 
     assert run(f"predict --train {train} --test {test} --output {once} {SMALL_SEARCH}") == 0
     assert read_submission(once) == [("a", 2.0), ("b", 50.0)]
-    (report,) = once.glob("best_settings/*.json")
-    models = [json.loads(line)["model"] for line in report.read_text().splitlines()]
-    assert models == ["leaf_capped", "subsampled"]
+    report = json.loads((once / "submission" / "_best_settings.json").read_text())
+    assert list(report["settings"]) == ["leaf_capped", "subsampled"]
 
     assert run(f"train --train {train} --output {later} {SMALL_SEARCH}") == 0
     assert run(f"train --train {train} --output {later} {SMALL_SEARCH}") == 1

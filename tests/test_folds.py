@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from sessionworth.features.preparation import Preparation, prepare_logs
+from sessionworth.learning.evaluation import holdout_predictions
 from sessionworth.learning.folds import contiguous_fold, in_group_folds, shuffled_fold
 from sessionworth.learning.holdout import Holdout, write_split
 from sessionworth.learning.training import TrainingSet
@@ -138,3 +139,15 @@ def test_splitting_visits_equals_preparing_the_two_written_logs(split):
     assert preparation.event_types == expected.event_types
     assert_same_rows(features, expected_fit)
     assert_same_rows(holdout.features(preparation).drop(LABEL), expected_held_out)
+
+
+def test_held_out_labels_reach_no_prediction(spark):
+    def predictions(held_out_label):
+        rows = []
+        for no in range(200):
+            day, value = ("20", held_out_label) if no % 5 == 0 else ("01", float(no % 4))
+            rows.append(event(f"s{no:03}", f"u{no % 4}", f"2024-04-{day} 00:00:00", value=value))
+        holdout = Holdout.of(log_of(spark, rows), HOLDOUT_START)
+        return holdout_predictions(holdout, TreeSetting(1, max_depth=2)).drop(LABEL)
+
+    assert_same_rows(predictions(0.0), predictions(1000.0))

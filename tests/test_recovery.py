@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sessionworth.features.table import Lag, build_features, summarize
-from sessionworth.incremental.tables import FeatureTable, SessionTable
+from sessionworth.incremental.tables import FeatureTable, SessionTable, UserTable
 from sessionworth.learning.stack import Stack
 from sessionworth.learning.trees import TreeSetting
 from sessionworth.schema import VISIT_KEY
@@ -61,6 +61,15 @@ def test_a_crashed_batch_counts_once(crowded, feed, monkeypatch, after):
     assert profile(feed(jobs.track_users, event("s2"), event("s3"))) == [(3, 5)]
 
 
+def test_tables_are_not_continued_from_another_checkpoint(feed, tmp_path):
+    def with_new_checkpoint(events, output):
+        return jobs.track_users(events, output).option("checkpointLocation", f"{tmp_path}/new")
+
+    feed(jobs.track_users, event("s1"))
+    with pytest.raises(StreamingQueryException, match="has the query"):
+        feed(with_new_checkpoint, event("s2"))
+
+
 def test_landed_events_keep_their_repeats_across_restarts(crowded, feed):
     feed(jobs.land_events, event("s"))
     output = feed(jobs.land_events)
@@ -111,6 +120,8 @@ def test_a_delivery_counts_once_whatever_happens(spark, tmp_path, monkeypatch):
     assert table.apply(first.union(second)) == 1
     assert table.apply(first.union(second)) == 0
     table.load(log_of(spark, [event("ignored")]))
+    with pytest.raises(ValueError, match="sessions, not users"):
+        UserTable(spark, str(tmp_path)).apply(first)
 
     rows = table.read().select("user_session", "total_events", "unique_products", "merge_action")
     expected = [("a", 3, 2, "updated"), ("b", 1, 1, "kept"), ("new", 1, 1, "inserted")]

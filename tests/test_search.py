@@ -42,6 +42,8 @@ def test_presets_have_the_full_budgets():
     assert (ADVANCED.folds, ADVANCED.seed, BASIC.lag) == (5, 42, "none")
     with pytest.raises(ValueError, match="l2_penalty"):
         BASIC.limited(l2_penalty=(0.1, 0.2))
+    with pytest.raises(ValueError, match="from 9 to 3"):
+        BASIC.limited(trees=(9, 3))
 
 
 @pytest.mark.parametrize("space", ADVANCED.spaces.values(), ids=ADVANCED.spaces)

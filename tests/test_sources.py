@@ -81,6 +81,15 @@ def test_predictions_are_written_in_order_and_replaced_by_the_next_run(crowded,
     assert len(list(tmp_path.glob("submission/part-*"))) == 1 and (tmp_path / "keep.txt").exists()
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "submission" / "notes.txt"
+    notes.parent.mkdir()
+    notes.touch()
+    with pytest.raises(FileExistsError):
+        write_predictions(log_of(spark, TRAIN), str(tmp_path))
+    assert notes.exists()
+
+
 def upsert(store, spark, *rows):
     store.upsert("prices", small_table(spark, rows, "item string, price int"), ["item"])
 
