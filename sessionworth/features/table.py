@@ -85,6 +85,12 @@ def summarize(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> Visits:
     return Visits.of(events, rollup)
 
 
+def summarize_like(training: Visits, events: DataFrame) -> Visits:
+    """Total a log that is to be scored by the event types of training, ignoring any labels."""
+    types, funnel = training.rollup.event_types, training.rollup.funnel
+    return Visits.of(events, feature_rollup(types, labelled=False, funnel=funnel))
+
+
 def build_features(
     events: DataFrame, lag: Lag = Lag.ID, funnel: Funnel = DEFAULT_FUNNEL
 ) -> DataFrame:
