@@ -21,7 +21,7 @@ from sessionworth.session import build_session, keep_stream_state_on_disk
 from sessionworth.sources.csv_exports import CsvExports
 from sessionworth.sources.events import read_events
 from sessionworth.streaming import jobs as streams
-from sessionworth.streaming.arrivals import arriving_events, catch_up
+from sessionworth.streaming.arrivals import arriving_events, catch_up, start
 
 _LOG_HELP = "Parquet or headered CSV files, or table:NAME"
 _STORED_TABLES = {table.kind: table for table in (SessionTable, UserTable, FeatureTable)}
@@ -113,9 +113,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     keep_stream_state_on_disk(spark)
     query = job(arriving_events(spark, options.inbox), options.output)
     if options.every:
-        query.trigger(processingTime=options.every).start().awaitTermination()
+        start(spark, query.trigger(processingTime=options.every)).awaitTermination()
     else:
-        catch_up(query)
+        catch_up(spark, query)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,7 +132,8 @@ def _preset(options: argparse.Namespace) -> Preset:
     given = {"trees": options.trees, "max_depth": options.max_depth}
     ranges = {name: tuple(bounds) for name, bounds in given.items() if bounds}
     preset = PRESETS[options.preset].limited(options.trials, options.folds, **ranges)
-    return replace(preset, lag=options.lag or preset.lag, seed=options.seed)
+    lag = options.lag or preset.lag
+    return replace(preset, lag=lag, stacking_folds=options.stacking_folds, seed=options.seed)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -195,7 +196,8 @@ def _training_options() -> argparse.ArgumentParser:
     options.add_argument("--preset", choices=PRESETS, default="advanced")
     options.add_argument("--lag", type=Lag, choices=list(Lag), help="which session is the previous")
     options.add_argument("--trials", type=int, help="per model (default: the preset's full budget)")
-    options.add_argument("--folds", type=int, help="for tuning and for stacking (default: 5)")
+    options.add_argument("--folds", type=int, help="of the search (default: 5)")
+    options.add_argument("--stacking-folds", type=int, default=Preset.stacking_folds)
     options.add_argument("--trees", **bounds, help="the range of tree counts to search")
     options.add_argument("--max-depth", **bounds, help="the range of depths to search")
     options.add_argument("--wave-size", type=int, help="search adaptively, in waves of this size")

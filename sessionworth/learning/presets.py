@@ -48,21 +48,26 @@ class SearchSpace:
 
 @dataclass(frozen=True)
 class Preset:
-    """A whole training job: its previous-value feature, its models' spaces, folds and seed."""
+    """A whole training job: its previous-value feature, its models' spaces, folds and seed.
+
+    ``folds`` are those of the search. Keep ``stacking_folds`` high even on a small budget: with
+    two, the blend learns the quirks of two half-sized fits and can do worse than its parts.
+    """
 
     lag: Lag
     spaces: Mapping[str, SearchSpace]
     folds: int = FOLDS
+    stacking_folds: int = FOLDS
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.folds < 2:
+        if min(self.folds, self.stacking_folds) < 2:
             raise ValueError("cross-validation needs at least two folds")
 
     def limited(
         self, trials: int | None = None, folds: int | None = None, **ranges: Range
     ) -> "Preset":
-        """The same job on another budget. A range applies to the models that have the parameter."""
+        """The same job with another search. A range applies to the models that have it."""
         unknown = set(ranges).difference(*(space.ranges for space in self.spaces.values()))
         if unknown:
             raise ValueError(f"no model of this preset has: {', '.join(sorted(unknown))}")

@@ -51,7 +51,7 @@ class Stack:
         """
         preparation, features = Preparation.fit(visits, preset.lag)
         matrix = preparation.labelled_matrix(features)
-        stacking_fold = shuffled_fold(preset.folds, preset.seed)
+        stacking_fold = shuffled_fold(preset.stacking_folds, preset.seed)
         if settings is None:
             tuning = tuning_set(matrix, preset)
             best = best_per_model(Search(tuning, preset, record, wave_size).run())
@@ -60,7 +60,8 @@ class Stack:
             settings = {model: best[model].setting for model in preset.spaces}
             training = tuning.refolded(stacking_fold)
         else:
-            training = TrainingSet.of(matrix, stacking_fold, len(settings) * (preset.folds + 1))
+            fits = len(settings) * (preset.stacking_folds + 1)
+            training = TrainingSet.of(matrix, stacking_fold, fits)
 
         regressors = {name: setting.regressor(preset.seed) for name, setting in settings.items()}
         blend, models = concurrently(

@@ -51,8 +51,9 @@ class TrainingSet:
 
         cores = spark.sparkContext.defaultParallelism / min(fits, concurrent_jobs(spark))
         tasks = max(row_count / _MAX_ROWS_PER_TASK, min(cores, row_count / _MIN_ROWS_PER_TASK))
-        placed = folded.repartition(math.ceil(tasks), *VISIT_KEY).sortWithinPartitions(*VISIT_KEY)
-        return cls(checkpoint(as_vectors(placed)), fold_sizes, Semaphore(concurrent_jobs(spark)))
+        placed = as_vectors(folded).repartition(math.ceil(tasks), *VISIT_KEY)
+        rows = checkpoint(placed.sortWithinPartitions(*VISIT_KEY))
+        return cls(rows, fold_sizes, Semaphore(concurrent_jobs(spark)))
 
     def refolded(self, fold: Column) -> "TrainingSet":
         """The same stored rows in other folds."""
@@ -91,25 +92,23 @@ class TrainingSet:
         """The ``fold_error`` of every fold, in fold order."""
         return map_concurrently(self.spark, partial(self.fold_error, regressor), self.folds)
 
-    def fit_each(self, regressors: Mapping[str, Estimator]) -> dict[str, Model]:
-        """Every regressor fitted on all rows. A model predicts into the column of its name."""
-        return self._fit_grid(regressors, [None])[None]
+    def fit_each(
+        self, regressors: Mapping[str, Estimator], without_fold: int | None = None
+    ) -> dict[str, Model]:
+        """``fit`` for every regressor. Each model predicts into the column of its name."""
+
+        def fit_one(name: str) -> tuple[str, Model]:
+            return name, self.fit(regressors[name], without_fold).setPredictionCol(name)
+
+        return dict(map_concurrently(self.spark, fit_one, regressors))
 
     def out_of_fold(self, regressors: Mapping[str, Estimator]) -> DataFrame:
         """The rows with one column per regressor, predicted by fits that never saw their fold."""
-        fitted = self._fit_grid(regressors, self.folds)
-        parts = (_apply(fitted[fold], self.rows.where(f"fold = {fold}")) for fold in self.folds)
-        return reduce(DataFrame.unionByName, parts)
-
-    def _fit_grid(
-        self, regressors: Mapping[str, Estimator], left_out: list[int | None]
-    ) -> dict[int | None, dict[str, Model]]:
-        grid = [(name, fold) for name in regressors for fold in left_out]
-        models = map_concurrently(self.spark, lambda at: self.fit(regressors[at[0]], at[1]), grid)
-        fitted: dict[int | None, dict[str, Model]] = {fold: {} for fold in left_out}
-        for (name, fold), model in zip(grid, models, strict=True):
-            fitted[fold][name] = model.setPredictionCol(name)
-        return fitted
+
+        def predict(fold: int) -> DataFrame:
+            return _apply(self.fit_each(regressors, fold), self.rows.where(f"fold = {fold}"))
+
+        return reduce(DataFrame.unionByName, map_concurrently(self.spark, predict, self.folds))
 
 
 def as_vectors(matrix: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def drift(train: DataFrame, test: DataFrame, lag: Lag = Lag.ID) -> DataFrame:
     """Per single-valued feature of two unfilled tables: gaps, means and their relative shift."""
     names = [name for name in feature_columns(lag) if name not in LIST_FEATURES]
     named = ", ".join(f"'{name}', double({name})" for name in names)
-    every_feature = small_table(train.sparkSession, [(name,) for name in names], "feature string")
 
-    values = every_feature
+    # One blank row per feature keeps it in the report when a table is empty.
+    values = small_table(train.sparkSession, [(name,) for name in names], "feature string")
     for side, features in (("train", train), ("test", test)):
         cells = features.selectExpr(
             f"stack({len(names)}, {named}) AS (feature, {side}_value)", f"true AS in_{side}"

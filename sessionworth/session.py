@@ -22,6 +22,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def keep_stream_state_on_disk(spark: SparkSession) -> None:
     """Use RocksDB for stream state, unless the cluster names a store.
 

@@ -4,13 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from sessionworth.operators.concurrency import map_concurrently
 from sessionworth.schema import EVENT_SCHEMA
+from sessionworth.session import is_local
 from sessionworth.sources import files
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A streaming job: from arriving events and an output folder to a query that is ready to start.
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -28,9 +31,25 @@ def arriving_events(
     return reader.parquet(inbox)
 
 
-def catch_up(query: DataStreamWriter) -> None:
+def start(spark: SparkSession, query: DataStreamWriter) -> StreamingQuery:
+    """Start a query, on a single machine with no more state partitions than there are cores.
+
+    A stream commits files for each state partition in every batch, and adaptive execution cannot
+    merge them. On a cluster their number is ``spark.sql.shuffle.partitions`` at the first start.
+    """
+    configured, cores = spark.conf.get(_PARTITIONS), spark.sparkContext.defaultParallelism
+    if not is_local(spark) or int(configured) <= cores:
+        return query.start()
+    spark.conf.set(_PARTITIONS, cores)
+    try:
+        return query.start()
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+
+
+def catch_up(spark: SparkSession, query: DataStreamWriter) -> None:
     """Process all that has arrived since the query last ran, then stop."""
-    query.trigger(availableNow=True).start().awaitTermination()
+    start(spark, query.trigger(availableNow=True)).awaitTermination()
 
 
 def replay(events: DataFrame, job: Job, output: str, batches: int = 3) -> None:
@@ -47,4 +66,4 @@ def replay(events: DataFrame, job: Job, output: str, batches: int = 3) -> None:
 
     for name in map_concurrently(spark, stage, range(batches)):
         files.move(spark, f"{output}/staged/{name}", f"{output}/inbox/{name}")
-        catch_up(job(arriving_events(spark, f"{output}/inbox", events.schema), output))
+        catch_up(spark, job(arriving_events(spark, f"{output}/inbox", events.schema), output))

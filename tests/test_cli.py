@@ -10,7 +10,7 @@ from sessionworth.schema import EVENT_COLUMNS, LABEL
 from tests.comparing import read_submission
 from tests.samples import event, write_csv
 
-SMALL_SEARCH = "--preset basic --trials 1 --folds 2 --trees 1 2 --max-depth 1 2"
+SMALL_SEARCH = "--preset basic --trials 1 --folds 2 --stacking-folds 2 --trees 1 2 --max-depth 1 2"
 
 
 @pytest.fixture

@@ -13,7 +13,7 @@ from sessionworth.learning.trees import TreeSetting
 from sessionworth.schema import VISIT_KEY
 from sessionworth.sources.store import TableStore
 from sessionworth.streaming import jobs
-from sessionworth.streaming.arrivals import arriving_events, catch_up
+from sessionworth.streaming.arrivals import arriving_events, catch_up, replay
 from sessionworth.streaming.sink import read_current
 from tests.comparing import assert_same_rows
 from tests.samples import event, log_of
@@ -27,7 +27,7 @@ def feed(crowded, tmp_path):
         inbox = str(tmp_path / "inbox")
         if rows:
             log_of(crowded, rows).write.parquet(inbox, mode="append")
-        catch_up(job(arriving_events(crowded, inbox), str(tmp_path)))
+        catch_up(crowded, job(arriving_events(crowded, inbox), str(tmp_path)))
         return str(tmp_path)
 
     return deliver
@@ -70,6 +70,15 @@ def test_tables_are_not_continued_from_another_checkpoint(feed, tmp_path):
         feed(with_new_checkpoint, event("s2"))
 
 
+def test_one_machine_keeps_no_more_state_partitions_than_cores(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    replay(log_of(session, [event("s")]), jobs.track_hourly_funnel, str(tmp_path), batches=1)
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_landed_events_keep_their_repeats_across_restarts(crowded, feed):
     feed(jobs.land_events, event("s"))
     output = feed(jobs.land_events)

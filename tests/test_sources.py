@@ -1,6 +1,7 @@
 """Reading logs and CSV exports, writing predictions, and the table store."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,7 +9,7 @@ from sessionworth.operators.small import small_table
 from sessionworth.schema import EVENT_COLUMNS, LABEL, MissingColumnsError
 from sessionworth.sources.csv_exports import CsvExports, read_lines
 from sessionworth.sources.events import read_events
-from sessionworth.sources.scratch import materialize, temporary_tables
+from sessionworth.sources.scratch import materialize, shared_folder, temporary_tables
 from sessionworth.sources.store import TableStore
 from sessionworth.sources.submission import write_predictions
 from tests.comparing import assert_same_rows, read_submission
@@ -127,3 +128,9 @@ def test_intermediate_tables_live_in_the_checkpoint_folder(spark):
         materialize(spark.range(3))
         assert len(set(folder.iterdir()) - before) == 1
     assert set(folder.iterdir()) == before and kept.count() == 3
+
+
+def test_a_cluster_is_never_given_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
