@@ -50,9 +50,11 @@ def fold_leakage(events: DataFrame, folds: int = FOLDS) -> DataFrame:
         "count_if(user_is_split) AS split_users",
         "count_if(lag_is_outside) AS outside_lag_rows",
     ]
+    per_session = _per_fold(session_folds, "session_is_split", folds)
+    per_user = _per_fold(user_folds, "user_is_split", folds)
     return (
-        per_row.unionByName(_per_fold(session_folds, "session_is_split", folds), True)
-        .unionByName(_per_fold(user_folds, "user_is_split", folds), True)
+        per_row.unionByName(per_session, allowMissingColumns=True)
+        .unionByName(per_user, allowMissingColumns=True)
         .groupBy("fold")
         .agg(*map(F.expr, summaries))
     )

@@ -6,6 +6,7 @@ import pytest
 
 from sessionworth import cli, jobs
 from sessionworth.learning.presets import ADVANCED
+from sessionworth.operators.concurrency import map_concurrently
 from sessionworth.schema import EVENT_COLUMNS, LABEL
 from tests.comparing import read_submission
 from tests.samples import event, write_csv
@@ -18,7 +19,7 @@ def run(spark):
     return lambda line: cli.main(line.split(), spark)
 
 
-def test_predicting_at_once_equals_training_and_scoring_later(run, tmp_path):
+def test_predicting_at_once_equals_training_and_scoring_later(run, spark, tmp_path):
     kinds = [("view", 2.0), ("buy", 50.0)] * 150
     rows = [event(f"s{no}", kind=kind, value=value) for no, (kind, value) in enumerate(kinds)]
     train = write_csv(tmp_path / "train.csv", [(*EVENT_COLUMNS, LABEL), *rows])
@@ -26,13 +27,14 @@ def test_predicting_at_once_equals_training_and_scoring_later(run, tmp_path):
     test = write_csv(tmp_path / "test.csv", [EVENT_COLUMNS, *unlabelled])
     once, later = tmp_path / "once", tmp_path / "later"
 
-    assert run(f"predict --train {train} --test {test} --output {once} {SMALL_SEARCH}") == 0
+    predict = f"predict --train {train} --test {test} --output {once} {SMALL_SEARCH}"
+    learn = f"train --train {train} --output {later} {SMALL_SEARCH}"
+    assert map_concurrently(spark, run, [predict, learn]) == [0, 0]
     assert read_submission(once) == [("a", 2.0), ("b", 50.0)]
     report = json.loads((once / "submission" / "_best_settings.json").read_text())
     assert list(report["settings"]) == ["leaf_capped", "subsampled"]
 
-    assert run(f"train --train {train} --output {later} {SMALL_SEARCH}") == 0
-    assert run(f"train --train {train} --output {later} {SMALL_SEARCH}") == 1
+    assert run(learn) == 1
     assert run(f"score --model {later}/model --events {test} --output {later}") == 0
     assert read_submission(later) == read_submission(once)
 

@@ -15,6 +15,7 @@ from sessionworth.learning.folds import contiguous_fold, in_group_folds, shuffle
 from sessionworth.learning.holdout import Holdout, write_split
 from sessionworth.learning.training import TrainingSet
 from sessionworth.learning.trees import TreeSetting
+from sessionworth.operators.concurrency import map_concurrently
 from sessionworth.operators.small import small_table
 from sessionworth.plans.defaults import HOLDOUT_START
 from sessionworth.reports.errors import fold_errors
@@ -150,4 +151,4 @@ def test_held_out_labels_reach_no_prediction(spark):
         holdout = Holdout.of(log_of(spark, rows), HOLDOUT_START)
         return holdout_predictions(holdout, TreeSetting(1, max_depth=2)).drop(LABEL)
 
-    assert_same_rows(predictions(0.0), predictions(1000.0))
+    assert_same_rows(*map_concurrently(spark, predictions, [0.0, 1000.0]))

@@ -8,12 +8,14 @@ import pytest
 
 from sessionworth.learning import trial_log
 from sessionworth.learning.presets import ADVANCED, BASIC, PRESETS, WHOLE_NUMBER_PARAMS
+from sessionworth.learning.refit import refit_and_score
 from sessionworth.learning.search import Search, Trial, best_per_model
 from sessionworth.learning.trees import TreeSetting
 from sessionworth.plans.searches import sample_trials
 from sessionworth.schema import BASE_MODELS
 from sessionworth.sources.tables import read_table
 from tests.comparing import assert_same_rows, records, run_sql
+from tests.samples import TEST, TRAIN, log_of
 
 
 class Bowl:
@@ -141,3 +143,8 @@ def test_the_best_logged_setting_is_the_earliest_with_the_least_error(spark, odd
     chosen = trial_log.best_settings(log, "advanced", BASE_MODELS)
     assert list(chosen) == ["leaf_capped"]
     assert chosen["leaf_capped"][:2] == (1, best.trial_id)
+
+
+def test_without_a_complete_trial_nothing_is_scored(spark):
+    scores = refit_and_score({}, log_of(spark, TRAIN), log_of(spark, TEST))
+    assert scores.isEmpty() and scores.columns[-1] == "prediction"
