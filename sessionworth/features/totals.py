@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from sessionworth.functions.numbers import finite
 from sessionworth.functions.times import event_instant
+from sessionworth.operators.distinct import one_per_key
 from sessionworth.operators.small import constant_array
 from sessionworth.schema import DEFAULT_FUNNEL, LABEL, Funnel
 
@@ -121,11 +122,9 @@ class Rollup:
     def ids(self, events: DataFrame) -> DataFrame:
         """Every id that the distinct counts see, once, with the keys of one event that has it."""
         ids = ", ".join(f"'{name}', string({column})" for name, column in self.distinct.items())
-        return (
-            events.selectExpr(*self.keys, f"stack({len(self.distinct)}, {ids}) AS (counted_in, id)")
-            .where(f"{self.keys[0]} IS NOT NULL AND id IS NOT NULL")
-            .dropDuplicates(self.id_key)
-        )
+        stacked = f"stack({len(self.distinct)}, {ids}) AS (counted_in, id)"
+        is_counted = f"{self.keys[0]} IS NOT NULL AND id IS NOT NULL"
+        return one_per_key(events.selectExpr(*self.keys, stacked).where(is_counted), self.id_key)
 
     def increments(self, events: DataFrame, new_ids: DataFrame | None) -> DataFrame:
         """Rows that bring totals up to date when merged into them.

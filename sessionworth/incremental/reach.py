@@ -49,7 +49,7 @@ class Reach:
         affected = self._step(changed, _BY_USER)
         whole_sessions = self._step(affected, _BY_SESSION)
         needed = self._load(self._step(whole_sessions, _BY_USER))
-        if past is not None:
+        if past is not None and not self._is_sweeping:
             past = materialize(self._narrow(past, whole_sessions, _BY_USER))
         return self._narrow(feature_table(needed, lag, past, also), affected, _BY_SESSION)
 

@@ -10,7 +10,6 @@ list are safe for a retention job to remove while no writer runs.
 
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -48,34 +47,33 @@ class TableStore:
         self, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The current row of each key. ``narrow`` drops unwanted keys before rows are shuffled."""
-        keys, parts = self._tables[table]["keys"], self._parts(table)
-        if len(parts) == 1 or not keys:
-            return narrow(reduce(DataFrame.unionByName, parts))
-        numbered = (part.selectExpr("*", f"{no} AS _version") for no, part in enumerate(parts))
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
-        return (
-            narrow(reduce(DataFrame.unionByName, numbered))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_version", "_age")
-        )
+        keys, versions = self._tables[table]["keys"], narrow(self._versions(table))
+        if keys and len(self._tables[table]["parts"]) > 1:
+            newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
+            aged = versions.withColumn("_age", F.row_number().over(newest_first))
+            versions = aged.where("_age = 1").drop("_age")
+        return versions.drop("_version")
 
     def keys(self, table: str) -> DataFrame:
         """The table's keys, without a shuffle; a key repeats once per stored version."""
-        versions = reduce(DataFrame.unionByName, self._parts(table))
-        return versions.select(*self._tables[table]["keys"])
+        return self._versions(table).select(*self._tables[table]["keys"])
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Write one new or revised row per key, and return the rows as written.
 
         Other readers see them after ``commit``.
         """
-        folder = f"{table}/{self._commits}-{uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
-        written = self._spark.read.schema(rows.schema).parquet(f"{self._path}/{folder}")
-        entry = {"keys": list(keys), "schema": written.schema.jsonValue(), "parts": []}
-        self._tables.setdefault(table, entry)["parts"].append(folder)
-        return written
+        entry = self._tables.get(table, {"keys": list(keys), "versions": 0, "parts": []})
+        version = entry["versions"]
+        folder = f"{table}/{version}-{uuid4().hex}"
+        versioned = rows.selectExpr("*", f"{version}L AS _version")
+        versioned.write.parquet(f"{self._path}/{folder}")
+        self._tables[table] = entry | {
+            "schema": versioned.schema.jsonValue(),
+            "versions": version + 1,
+            "parts": [*entry["parts"], folder],
+        }
+        return self._scan(table, [folder]).drop("_version")
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Like ``upsert``, for a table whose rows are never revised."""
@@ -83,19 +81,22 @@ class TableStore:
 
     def commit(self, **progress: Any) -> None:
         """Publish all writes so far, together with the given entries of ``progress``."""
-        for table, entry in self._tables.items():
+        for table, entry in list(self._tables.items()):
             if len(entry["parts"]) > self._max_parts:
                 self.upsert(table, self.read(table), entry["keys"])
-                entry["parts"] = entry["parts"][-1:]
+                del self._tables[table]["parts"][:-1]
         self.progress |= progress
         document = {"progress": self.progress, "tables": self._tables}
         files.write_json(self._spark, self._commit_file(self._commits), document)
         self._commits += 1
 
-    def _parts(self, table: str) -> list[DataFrame]:
-        entry = self._tables[table]
-        reader = self._spark.read.schema(StructType.fromJson(entry["schema"]))
-        return [reader.parquet(f"{self._path}/{folder}") for folder in entry["parts"]]
+    def _versions(self, table: str) -> DataFrame:
+        return self._scan(table, self._tables[table]["parts"])
+
+    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """One scan, not a union: the optimizer would copy a join into every branch of a union."""
+        reader = self._spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
+        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
 
     def _commit_file(self, number: int) -> str:
         return f"{self._path}/commits/{number}.json"

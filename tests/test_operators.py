@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionworth.operators.components import connected_components
 from sessionworth.operators.concurrency import map_concurrently
+from sessionworth.operators.distinct import one_per_key
 from sessionworth.operators.key_filter import narrow_to
 from sessionworth.operators.least_squares import fit_least_squares, held_out_errors, moments_by
 from sessionworth.operators.medians import exact_medians
@@ -115,6 +116,20 @@ def test_components_follow_long_chains_and_large_stars(spark):
     ]
 
 
+def test_a_stream_sheds_copies_of_a_hot_key_before_its_shuffle(spark, tmp_path):
+    rows = lopsided(spark, 30_000)
+    rows.write.parquet(f"{tmp_path}/in")
+    firsts = one_per_key(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"), ["key"])
+    writer = firsts.writeStream.trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+
+    kept = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(kept.intersectAll(rows).select("key"), rows.select("key").distinct())
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 100
+
+
 def test_the_key_filter_keeps_all_rows_of_the_wanted_keys(spark):
     rows = lopsided(spark, 3_000)
     wanted = small_table(spark, [("hot",), (None,), ("17",), ("absent",)], "key string")

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from sessionworth.operators.key_filter import narrow_to
 from sessionworth.operators.small import small_table
 from sessionworth.schema import EVENT_COLUMNS, LABEL, MissingColumnsError
 from sessionworth.sources.csv_exports import CsvExports, read_lines
@@ -113,6 +114,16 @@ def test_the_store_shows_the_newest_committed_row_of_each_key(spark, tmp_path):
     assert reopened.keys("prices").count() == 5
 
 
+def test_plans_do_not_grow_with_the_number_of_upserts(spark, tmp_path, capsys):
+    store, scans = TableStore(spark, str(tmp_path)), []
+    for price in range(3):
+        upsert(store, spark, ("item", price))
+        keys = store.keys("prices")
+        narrow_to(keys, narrow_to(keys, keys, "item"), "item").explain()
+        scans.append(capsys.readouterr().out.count("FileScan"))
+    assert scans == [3, 3, 3]
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit(writer=1)
