@@ -8,7 +8,7 @@ There is one summary row per run and the number of runs is bounded, so they can
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionworth.operators.skew import KeySample
@@ -97,17 +97,21 @@ def with_summaries(
 
 
 def with_runs(rows: DataFrame, columns: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
-    """Add ``RUN``, the number of ascending ``cuts`` at or before each row, by binary search."""
-    rows = rows.selectExpr("*", f"0 AS {RUN}")
+    """Add ``RUN``, the number of ascending ``cuts`` at or before each row, by binary search.
+
+    The search is one fold. Unrolled into columns, the optimizer would inline it exponentially.
+    """
     if not cuts:
-        return rows
-    points = constant_array(_records(columns, cuts), rows.select(*columns).schema)
-    run, place = F.col(RUN), F.struct(*columns)
-    for power in reversed(range(len(cuts).bit_length())):
-        probe = run + 2**power
-        reached = F.try_element_at(points, probe) <= place
-        rows = rows.withColumn(RUN, F.when(reached, probe).otherwise(run))
-    return rows
+        return rows.withColumn(RUN, F.lit(0))
+    records = [dict(zip(columns, cut, strict=True)) for cut in cuts]
+    points = constant_array(records, rows.select(*columns).schema)
+    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+
+    def advance(run: Column, step: Column) -> Column:
+        reached = F.try_element_at(points, run + step) <= F.struct(*columns)
+        return F.when(reached, run + step).otherwise(run)
+
+    return rows.withColumn(RUN, F.aggregate(F.lit(steps), F.lit(0), advance))
 
 
 def _window(
@@ -127,16 +131,10 @@ def _carried(
     summaries: Mapping[str, Summary],
     cuts: Sequence[tuple],
 ) -> DataFrame:
-    """For each run of a cut key, the summaries over the key's runs: at most two rows per cut."""
-    cut_keys = list(dict.fromkeys(cut[: len(key)] for cut in cuts))
-    is_cut = F.array_contains(
-        constant_array(_records(key, cut_keys), runs.select(*key).schema), F.struct(*key)
-    )
+    """For each run of a cut key, the summaries over the key's runs. The cuts bound its size."""
+    for position, name in enumerate(key):
+        runs = runs.where(F.col(name).isin(sorted({cut[position] for cut in cuts})))
     totals = (F.expr(f"{each.aggregated(order)} AS {name}") for name, each in summaries.items())
-    per_run = runs.where(is_cut).groupBy(*key, RUN).agg(*totals)
+    per_run = runs.groupBy(*key, RUN).agg(*totals)
     of_runs = {name: summary._replace(value=name) for name, summary in summaries.items()}
     return _window(per_run, key, [RUN], of_runs).selectExpr("struct(*) AS _carried")
-
-
-def _records(columns: Sequence[str], values: Sequence[tuple]) -> list[dict]:
-    return [dict(zip(columns, value, strict=True)) for value in values]

@@ -64,6 +64,13 @@ def test_a_hot_key_is_cut_into_small_runs(crowded):
     assert largest_group(runs, "key", RUN) < 60_000 / 8
 
 
+def test_a_running_sum_is_right_across_thousands_of_cuts(spark):
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "id")
+    sample = KeySample(rows.collect(), per_piece=2)
+    counted = with_summaries(rows, ["key"], ["id"], {"before": earlier("sum", "1")}, sample)
+    assert counted.where("before = id").count() == 20_000
+
+
 def test_small_tables_are_not_sampled(spark):
     assert KeySample.of(lopsided(spark, 1_000)).table_is_small
 
