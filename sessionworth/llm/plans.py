@@ -3,7 +3,7 @@
 They report digests in place of long texts; the operators themselves return the texts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionworth.llm.chat import rotate_perspectives
@@ -11,11 +11,19 @@ from sessionworth.llm.columns import whole_text
 from sessionworth.llm.decontamination import find_contamination
 from sessionworth.llm.exact_dedup import find_exact_copies
 from sessionworth.llm.line_dedup import drop_frequent_lines
+from sessionworth.llm.near_dedup import find_near_copies
+from sessionworth.llm.packing import pack_best_fit
 from sessionworth.llm.substring_dedup import remove_repeated_substrings
 from sessionworth.llm.suffix_dedup import remove_repeated_passages
+from sessionworth.llm.tokens import token_pieces, tokenizer_path
+from sessionworth.llm.toxicity import ToxicityModel
 from sessionworth.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from sessionworth.sources.tables import read_table
 
+TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+SEQUENCE_TOKENS = 1024
+
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -47,6 +55,23 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.75 on five-word shingles."""
+    return find_near_copies(read_table(spark, data_dir, "documents")).drop("document")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among training sequences of 1,024 tokens."""
+    pieces = training_pieces(read_table(spark, data_dir, "documents"))
+    return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The ``token_pieces`` of the documents under ``TOKENIZER``, with a checksum of their ids."""
+    pieces = token_pieces(documents, tokenizer_path(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -70,6 +95,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that saw nothing of the ``held_out`` third."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = ToxicityModel.fit(documents.where(~_held_out()), labels.where(~_held_out()))
+    return model.score(documents).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _removal_report(remaining: DataFrame) -> DataFrame:
     spaced = F.trim(F.regexp_replace(whole_text(), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remaining.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))

@@ -1,4 +1,4 @@
-"""Getting code and evenly sized blocks of rows to the Python side of tasks."""
+"""Getting code and even shares of rows to tasks."""
 
 import io
 from pathlib import Path
@@ -49,3 +49,13 @@ def in_blocks(rows: DataFrame, size: Column, block_size: int) -> DataFrame:
     for_balance = min(_BLOCKS_PER_PARTITION * partitions, _SMALLEST_FRACTION * total // block_size)
     block = F.pmod(F.xxhash64(*rows.columns), F.lit(max(total // block_size + 1, for_balance)))
     return rows.withColumn("block", block).repartition("block")
+
+
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, to be joined back to rows among which a key may be hot.
+
+    The result forgets its partitioning, because adaptive execution only splits a hot key when both
+    sides of a join come straight from a shuffle.
+    """
+    grouped = rows.groupBy(F.col(key).alias("_key"))
+    return grouped.agg(F.first(key).alias(key), *aggregates).drop("_key")

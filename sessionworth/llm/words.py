@@ -64,7 +64,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         lengths = self.ends - self.starts
-        hashes = mix(self.heads(8)) + lengths.astype(np.uint64)
+        hashes = mix(self.heads) + lengths.astype(np.uint64)
         long = np.flatnonzero(lengths > 8)
         more = (lengths[long] - 1) // 8
         word, step = np.repeat(long, more), ranges(1, more)
@@ -73,9 +73,10 @@ class Words:
         hashes[long] += np.add.reduceat(tails, bounds_of(more)[:-1])
         return mix(hashes)
 
-    def heads(self, size: int) -> np.ndarray:
-        """The first ``size`` bytes of each word, eight at most, as a number."""
-        return self._octets[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, size)]
+    @cached_property
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word, or all of a shorter one, as a little-endian number."""
+        return self._octets[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, 8)]
 
     def gram_hashes(self, width: int) -> np.ndarray:
         """A hash of the ``width`` words from each word on, whether or not they lie in one text."""
