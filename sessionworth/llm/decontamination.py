@@ -55,7 +55,7 @@ def find_contamination(
             hits = rows.select("document", _scan(windows, no_spans).alias("hits"))
             found.append(materialize(hits.where(F.size("hits.spans") > 0)))
             windows.destroy()
-        windows = spark.sparkContext.broadcast(_BenchmarkWindows(items, window_words))
+        windows = spark.sparkContext.broadcast(BenchmarkWindows(items, window_words))
 
     if found:
         gathered = (
@@ -127,7 +127,9 @@ class _HashSet(NamedTuple):
     items: np.ndarray
 
 
-class _BenchmarkWindows:
+class BenchmarkWindows:
+    """The windows of some benchmark items, as one hash set per window width."""
+
     def __init__(self, items: pa.Table, window_words: int) -> None:
         self._ids = items["item_id"].combine_chunks()
         self._words = Words.of(items["text"], ALPHANUMERIC_LOWER)
