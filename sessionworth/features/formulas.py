@@ -3,12 +3,16 @@
 A ``prefix`` picks out the user's totals on rows that hold the session's as well.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from sessionworth.features.totals import FUNNEL_COUNTS, type_column
+from sessionworth.features.totals import FUNNEL_COUNTS
 from sessionworth.functions.numbers import events_per_second, funnel_rate
 from sessionworth.functions.times import seconds_between, utc_date, utc_hour
+from sessionworth.operators.small import constant_array
 from sessionworth.schema import LABEL
 
 Columns = dict[str, Column]
@@ -66,8 +70,10 @@ def user_average(prefix: str = "") -> Columns:
     return {"user_avg_events": F.try_divide(f"{prefix}product_events", f"{prefix}session_count")}
 
 
-def type_counts(type_count: int, prefix: str = "") -> Columns:
-    """The totals per event type as one array; null where no event has a type."""
-    totals = ", ".join(prefix + type_column(index) for index in range(type_count))
-    counts = f"if({prefix}typed_events > 0, CAST(array({totals}) AS array<bigint>), NULL)"
-    return {f"{prefix}type_counts": F.expr(counts)}
+def type_counts(types: Sequence[str], prefix: str = "") -> Columns:
+    """The map ``type_totals`` as one count for each of ``types``; null where there is no map."""
+    totals = F.col(f"{prefix}type_totals")
+    counts = F.transform(
+        constant_array(list(types), StringType()), lambda name: F.coalesce(totals[name], F.lit(0))
+    )
+    return {f"{prefix}type_counts": F.when(totals.isNotNull(), counts)}

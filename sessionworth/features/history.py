@@ -64,7 +64,7 @@ def previous_from_history(
     found = timeline.across_user({"entry": earlier("last", "entry"), **also}, BY_TIME)
     previous = F.expr("if(entry.this.user_session = user_session, entry.before, entry.this)")
     rows = found.rows.where("own_event_rows > 0").withColumn("previous", previous).drop("entry")
-    return Visits(visits.rollup, rows, visits.sample)
+    return replace(visits, rows=rows, is_stored=False)
 
 
 def latest_values(visits: Visits) -> DataFrame:

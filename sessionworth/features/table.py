@@ -12,19 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionworth.features import formulas, history
-from sessionworth.features.totals import (
-    FUNNEL,
-    LABELS,
-    PRODUCTS,
-    TIMES,
-    VARIETY,
-    Rollup,
-    own,
-    type_column,
-)
-from sessionworth.features.visits import Visits, visit_rollup
-from sessionworth.features.vocabulary import event_types, user_count_name
-from sessionworth.operators.windows import Summary, overall
+from sessionworth.features.totals import FUNNEL, LABELS, PRODUCTS, ROWS, TIMES, VARIETY, Rollup
+from sessionworth.features.visits import Visits
+from sessionworth.features.vocabulary import event_types, type_totals, user_count_name
+from sessionworth.operators.windows import overall
 from sessionworth.schema import DEFAULT_FUNNEL, LABEL, VISIT_KEY, Funnel
 
 SESSION_FEATURES = (
@@ -48,6 +39,12 @@ LAG_FEATURE = "prev_session_value"
 # These hold one count per event type; every other feature is a single number.
 LIST_FEATURES = ("type_counts", "user_type_counts")
 
+_USER_TOTALS = {
+    "user_product_events": overall("sum", "own_product_events"),
+    "user_session_count": overall("sum", "bigint(user_session IS NOT NULL AND own_event_rows > 0)"),
+    "user_type_totals": overall("last", "user_type_totals"),
+}
+
 
 class Lag(StrEnum):
     """Which session counts as the previous one.
@@ -74,15 +71,15 @@ def feature_names(types: Sequence[str], lag: Lag) -> list[str]:
 
 
 def feature_rollup(types: Sequence[str], labelled: bool, funnel: Funnel = DEFAULT_FUNNEL) -> Rollup:
-    """The totals per visit from which all features follow."""
-    measures = PRODUCTS + FUNNEL + TIMES + (LABELS if labelled else ())
-    return visit_rollup(measures, distinct=VARIETY, event_types=types, funnel=funnel)
+    """The totals per visit and event type from which all features follow."""
+    measures = ROWS + PRODUCTS + FUNNEL + TIMES + (LABELS if labelled else ())
+    return Rollup([*VISIT_KEY, "event_type"], measures, VARIETY, types, funnel)
 
 
 def summarize(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> Visits:
     """Total a log, with or without the label, by its own event types."""
-    rollup = feature_rollup(event_types(events), LABEL in events.columns, funnel)
-    return Visits.of(events, rollup)
+    visits = Visits.of(events, feature_rollup((), LABEL in events.columns, funnel))
+    return visits.listing(event_types(visits.totals))
 
 
 def summarize_like(training: Visits, events: DataFrame) -> Visits:
@@ -105,8 +102,9 @@ def feature_table(
 
     With ``Lag.TIME``, previous values come from the labelled history ``past`` if it is given.
     """
-    labelled, type_count = visits.rollup.has(LABELS), len(visits.rollup.event_types)
-    totals, previous = _user_totals(type_count), f"previous.{LABEL}"
+    labelled, totals, previous = visits.rollup.has(LABELS), _USER_TOTALS, f"previous.{LABEL}"
+    user_types = type_totals(visits.totals, "user_id").toDF("user_id", "user_type_totals")
+    visits = visits.with_user_rows(user_types)
     if lag == Lag.TIME and past is not None:
         visits = history.previous_from_history(visits, past, also=totals)
     elif lag == Lag.TIME and labelled:
@@ -118,12 +116,12 @@ def feature_table(
 
     features = visits.pairs.withColumns(
         formulas.activity()
-        | formulas.type_counts(type_count)
+        | formulas.type_counts(visits.rollup.event_types)
         | formulas.pace()
         | formulas.funnel_rates(formulas.funnel_counts())
         | formulas.calendar()
         | formulas.user_average("user_")
-        | formulas.type_counts(type_count, "user_")
+        | formulas.type_counts(visits.rollup.event_types, "user_")
         | {LAG_FEATURE: F.expr(previous)}
     )
     columns = feature_columns(lag)
@@ -151,10 +149,3 @@ def with_named_counts(features: DataFrame, types: Sequence[str]) -> DataFrame:
 
 def _list_names(types: Sequence[str]) -> dict[str, Sequence[str]]:
     return {"type_counts": types, "user_type_counts": [user_count_name(name) for name in types]}
-
-
-def _user_totals(type_count: int) -> dict[str, Summary]:
-    names = ["product_events", "typed_events", *map(type_column, range(type_count))]
-    has_session = "if(user_session IS NOT NULL AND own_event_rows > 0, 1L, 0L)"
-    totals = {f"user_{name}": overall("sum", own(name)) for name in names}
-    return totals | {"user_session_count": overall("sum", has_session)}

@@ -10,12 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from sessionworth.functions.numbers import finite
 from sessionworth.functions.times import event_instant
 from sessionworth.operators.distinct import one_per_key
-from sessionworth.operators.small import constant_array
 from sessionworth.schema import DEFAULT_FUNNEL, LABEL, Funnel
 
 
@@ -42,11 +40,6 @@ def own(name: str) -> str:
     return f"own_{name}"
 
 
-def type_column(index: int) -> str:
-    """The total of one event type. Types are free text, so their columns go by position."""
-    return f"type_{index}"
-
-
 FUNNEL_COUNTS = tuple(f"{step}_count" for step in Funnel._fields)
 
 ROWS = (Measure("event_rows", "1L", per_visit=True),)
@@ -70,7 +63,11 @@ SESSION_COUNT = {"session_count": "user_session"}
 
 @dataclass(frozen=True)
 class Rollup:
-    """Which totals to keep per value of ``keys``. Ids are distinct within the first key."""
+    """Which totals to keep per value of ``keys``. Ids are distinct within the first key.
+
+    With ``event_type`` as a key there is a row per type rather than a column, so the plan has the
+    same width for any vocabulary. ``event_types`` are those that the features then list.
+    """
 
     keys: Sequence[str]
     measures: Sequence[Measure]
@@ -78,15 +75,6 @@ class Rollup:
     event_types: Sequence[str] = ()
     funnel: Funnel = DEFAULT_FUNNEL
 
-    @property
-    def all_measures(self) -> list[Measure]:
-        """The measures, and then one count per event type."""
-        per_type = (
-            counted(type_column(index), f"_type_position = {index + 1}", per_visit=True)
-            for index in range(len(self.event_types))
-        )
-        return [*self.measures, *per_type]
-
     @property
     def id_key(self) -> list[str]:
         """The columns that identify a row of ``ids``."""
@@ -98,19 +86,17 @@ class Rollup:
 
     def per_event(self, events: DataFrame, *also: str) -> DataFrame:
         """The keys of each event, the columns in ``also``, and its share of every measure."""
-        measures = self.all_measures
         inputs: dict[str, Callable[[], Column]] = {
             "_instant": lambda: event_instant(events),
             "_label": lambda: finite(F.expr(f"try_cast({LABEL} AS double)")),
-            "_funnel_step": lambda: _type_position(self.funnel),
-            "_type_position": lambda: _type_position(self.event_types),
+            "_funnel_step": lambda: F.array_position(F.lit(list(self.funnel)), F.col("event_type")),
         }
         used = {
             name: build()
             for name, build in inputs.items()
-            if any(name in measure.per_event for measure in measures)
+            if any(name in measure.per_event for measure in self.measures)
         }
-        shares = (f"{measure.per_event} AS {measure.name}" for measure in measures)
+        shares = (f"{measure.per_event} AS {measure.name}" for measure in self.measures)
         return events.withColumns(used).selectExpr(*self.keys, *also, *shares)
 
     def total(self, events: DataFrame) -> DataFrame:
@@ -148,7 +134,7 @@ class Rollup:
         return totals.groupBy(*(self.keys if by is None else by)).agg(*map(F.expr, merges))
 
     def _merges(self) -> list[str]:
-        return [f"{each.merge}({each.name}) AS {each.name}" for each in self.all_measures]
+        return [f"{each.merge}({each.name}) AS {each.name}" for each in self.measures]
 
 
 def totals_per(
@@ -161,8 +147,3 @@ def totals_per(
     """Totals per non-null key. An event that lacks one key still counts toward its other keys."""
     rollup = Rollup([key], measures, distinct or {}, funnel=funnel)
     return rollup.total(events.where(F.isnotnull(key)))
-
-
-def _type_position(types: Sequence[str]) -> Column:
-    """The place of the event's type in ``types``, from 1; 0 or null if it is not among them."""
-    return F.array_position(constant_array(types, StringType()), F.col("event_type"))

@@ -4,23 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionworth.features import formulas
-from sessionworth.features.totals import (
-    FUNNEL,
-    PRODUCTS,
-    SESSION_COUNT,
-    TIMES,
-    Measure,
-    Rollup,
-    own,
-    totals_per,
-)
-from sessionworth.features.visits import BY_TIME, Visits, visit_rollup
+from sessionworth.features.totals import FUNNEL, PRODUCTS, SESSION_COUNT, TIMES, Rollup, totals_per
+from sessionworth.features.visits import BY_ID, BY_TIME, Visits, visit_rollup
 from sessionworth.features.vocabulary import crosstab, user_count_name
 from sessionworth.functions.sketches import distinct_estimate
-from sessionworth.functions.times import event_instant, time_order
+from sessionworth.functions.times import event_instant
 from sessionworth.operators.components import connected_components
 from sessionworth.operators.skew import KeySample
-from sessionworth.operators.windows import RUN, earlier, overall, with_runs, with_summaries
+from sessionworth.operators.windows import earlier, overall, with_summaries
 from sessionworth.schema import DEFAULT_FUNNEL, VISIT_KEY, Funnel
 from sessionworth.sources.scratch import materialize
 
@@ -31,7 +22,6 @@ _PRIOR_TOTALS = {
     "prior_carts": earlier("sum", "add_to_cart_count"),
     "prior_buys": earlier("sum", "buy_count"),
 }
-_FIRST_SEEN = (Measure("first_seen", "_instant", "min", per_visit=True),)
 
 
 def activity(events: DataFrame) -> DataFrame:
@@ -60,18 +50,18 @@ def type_counts(events: DataFrame) -> DataFrame:
     return crosstab(events, "user_id").select("user_id", "event_type", feature_name, "event_count")
 
 
-def session_pages(events: DataFrame) -> DataFrame:
-    """``(user_id, page, sessions)``: each user's session ids, ascending, in lists of bounded size.
-
-    Most users have one page. Page numbers ascend with the ids but need not start at zero.
-    """
-    keys = events.select("user_id", "user_session")
-    cuts = KeySample.of(keys).once_per(keys.columns).cuts(["user_id"], ["user_session"])
-    pairs = keys.where("user_id IS NOT NULL AND user_session IS NOT NULL").distinct()
+def session_pages(events: DataFrame, page_size: int = 100) -> DataFrame:
+    """Each user's session ids, ascending, in pages numbered from 1. Only the last can be short."""
+    visits = events.where("user_id IS NOT NULL AND user_session IS NOT NULL").select(*VISIT_KEY)
+    pairs = materialize(visits.distinct())
+    place = {"place": earlier("sum", "1L")}
     return (
-        with_runs(pairs, keys.columns, cuts)
-        .groupBy("user_id", F.col(RUN).alias("page"))
-        .agg(F.expr("sort_array(collect_list(user_session)) AS sessions"))
+        with_summaries(pairs, ["user_id"], BY_ID, place, KeySample.of(pairs))
+        .groupBy("user_id", F.expr(f"place div {page_size} + 1 AS page_no"))
+        .agg(
+            F.expr("sort_array(collect_list(user_session)) AS sessions"),
+            F.expr("count(*) AS session_count"),
+        )
     )
 
 
@@ -84,7 +74,7 @@ def session_lists(events: DataFrame) -> DataFrame:
     return (
         session_pages(events)
         .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(page, sessions))) AS pages"))
+        .agg(F.expr("sort_array(collect_list(struct(page_no, sessions))) AS pages"))
         .selectExpr("user_id", "flatten(pages.sessions) AS sessions")
         .selectExpr("*", "bigint(size(sessions)) AS session_count")
     )
@@ -95,28 +85,29 @@ def profile_as_of(events: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFra
 
     Events and visits are laid on one timeline per user, so a running sum replaces a range join.
     A visit is entered one microsecond before its start, and behind the events of that moment,
-    which are entered without a session.
+    which are entered without a session. Equal moments cannot be cut apart, so each is one total.
     """
-    visits = Visits.of(events, visit_rollup(TIMES + _FIRST_SEEN))
-    if visits.sample.cuts(["user_id"], BY_TIME):
-        visits = visits.stored()
-    of_visits = visits.pairs.withColumn("first_seen", time_order(own("first_seen"))).selectExpr(
-        "user_id",
-        "start_time IS NOT NULL AS has_start",
-        "stack(2, user_session, start_order - 1, 0L, NULL, first_seen, 1L) "
-        "AS (user_session, start_order, new_sessions)",
-    )
+    timed = events.withColumn("start_order", F.unix_micros(event_instant(events)))
+    visits = Visits.of(events, visit_rollup(TIMES))
+    sample = visits.sample + KeySample.of(timed.select(*VISIT_KEY, "start_order"))
     per_moment = Rollup(["user_id", "start_order"], PRODUCTS + FUNNEL, funnel=funnel)
-    named = events.where("user_id IS NOT NULL")
-    timed = named.withColumn("start_order", time_order(event_instant(events)))
-    # Equal moments cannot be cut apart, so where there are very many they are totalled first.
-    has_burst = visits.sample.hot_keys(per_moment.keys)
-    of_events = per_moment.total(timed) if has_burst else per_moment.per_event(timed)
-
-    timeline = of_visits.unionByName(of_events, allowMissingColumns=True)
+    first_seen = visits.totals.where("user_session IS NOT NULL").selectExpr(
+        "user_id", "unix_micros(start_time) AS start_order", "1L AS new_sessions"
+    )
+    entries = per_moment.per_event(timed).unionByName(first_seen, allowMissingColumns=True)
+    moments = per_moment.merge(
+        entries.where("user_id IS NOT NULL AND start_order IS NOT NULL"),
+        also=["sum(new_sessions) AS new_sessions"],
+    )
+    starts = visits.pairs.selectExpr(
+        *VISIT_KEY, "start_order - 1 AS start_order", "start_time IS NOT NULL AS has_start"
+    )
+    timeline = starts.unionByName(moments, allowMissingColumns=True)
+    if sample.cuts(["user_id"], BY_TIME):
+        timeline = materialize(timeline)
     if_started = (f"if(has_start, {name}, NULL) AS {name}" for name in _PRIOR_TOTALS)
     return (
-        with_summaries(timeline, ["user_id"], BY_TIME, _PRIOR_TOTALS, visits.sample)
+        with_summaries(timeline, ["user_id"], BY_TIME, _PRIOR_TOTALS, sample)
         .where("user_session IS NOT NULL")
         .selectExpr(*VISIT_KEY, *if_started)
         .withColumn("prior_avg_events", F.try_divide("prior_product_events", "prior_sessions"))

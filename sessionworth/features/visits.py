@@ -1,28 +1,20 @@
 """A log reduced to one row per visit, that is per (session, user).
 
-Events are first totalled per visit, before any shuffle. One pass by session then puts the totals
-of the whole session on each of its visits, and one pass by user can do the same for users, so no
-table is ever joined back to the visits. Events without a session or a user keep a row with a null
-key, because they still count toward the key that they do have.
+Events are totalled before any shuffle, and the totals stored, so that nothing reads the log again.
+One pass by session then puts the totals of the whole session on each of its visits, and one pass by
+user can do the same for users, so no table is ever joined back to the visits. Events without a
+session or a user keep a row with a null key, because they still count toward their other key.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from sessionworth.features import formulas
-from sessionworth.features.totals import (
-    LABELS,
-    ROWS,
-    TIMES,
-    Measure,
-    Rollup,
-    own,
-    totals_per,
-    type_column,
-)
-from sessionworth.functions.times import event_instant, time_order
+from sessionworth.features.totals import LABELS, ROWS, TIMES, Measure, Rollup, own, totals_per
+from sessionworth.features.vocabulary import type_totals
+from sessionworth.functions.times import time_order
 from sessionworth.operators.skew import KeySample
 from sessionworth.operators.windows import Summary, overall, with_summaries
 from sessionworth.schema import LABEL, VISIT_KEY
@@ -50,10 +42,12 @@ class Visits:
     In ``rows``, every measure of the rollup is the total of the visit's whole session; those kept
     for the visit alone are there as ``own_<name>`` too. Each row also has its session's
     ``session_pairs``, ``user_count`` and greatest user, the ``deciding_user``, and where they were
-    totalled, its label and ``start_order``.
+    totalled, its label, ``start_order`` and ``type_totals``. ``totals`` is the stored table with
+    one row per key of the rollup.
     """
 
     rollup: Rollup
+    totals: DataFrame
     rows: DataFrame
     sample: KeySample
     is_stored: bool = False
@@ -65,24 +59,25 @@ class Visits:
         if rollup.distinct:
             counts = totals_per(events, "user_session", (), rollup.distinct)
             totals = totals.unionByName(counts, allowMissingColumns=True)
-        time = event_instant(events) if rollup.has(TIMES) else None
-        return cls._by_session(totals, rollup, _sample(events, time))
+        return cls.from_totals(materialize(totals), rollup)
 
     @classmethod
     def from_totals(cls, totals: DataFrame, rollup: Rollup) -> "Visits":
-        """The visits of a stored table that has the rollup's totals per visit."""
-        time = "start_time" if rollup.has(TIMES) else None
-        return cls._by_session(totals, rollup, _sample(totals, time))
-
-    @classmethod
-    def _by_session(cls, totals: DataFrame, rollup: Rollup, sample: KeySample) -> "Visits":
-        per_visit = [each.name for each in rollup.all_measures if each.per_visit]
-        kept = (f"{name} AS {own(name)}" for name in per_visit)
-        visits = cls(rollup, totals.selectExpr("*", *kept), sample).across_session(
-            {each.name: overall(each.merge, each.name) for each in rollup.all_measures}
-            | {name: overall("sum", name) for name in rollup.distinct}
-            | _MEMBERS
-        )
+        """The visits of a stored table of the rollup's totals."""
+        rows = totals
+        summaries = {each.name: overall(each.merge, each.name) for each in rollup.measures}
+        summaries |= {name: overall("sum", name) for name in rollup.distinct} | _MEMBERS
+        if "event_type" in rollup.keys:
+            rows = rollup.merge(totals, by=VISIT_KEY).unionByName(
+                type_totals(totals, "user_session"), allowMissingColumns=True
+            )
+            summaries["type_totals"] = overall("last", "type_totals")
+
+        kept = (f"{each.name} AS {own(each.name)}" for each in rollup.measures if each.per_visit)
+        # A row's own start stands in for its session's, which is near enough to place cuts.
+        order = [time_order("start_time").alias("start_order")] if rollup.has(TIMES) else []
+        sample = KeySample.of(totals.select(*VISIT_KEY, *order))
+        visits = cls(rollup, totals, rows.selectExpr("*", *kept), sample).across_session(summaries)
         derived = formulas.label() if rollup.has(LABELS) else {}
         if rollup.has(TIMES):
             derived["start_order"] = time_order("start_time")
@@ -118,38 +113,22 @@ class Visits:
         is_split = self.sample.once_per(VISIT_KEY).cuts(["user_id"], order)
         return (self.stored() if is_split else self)._across("user_id", order, summaries)
 
+    def with_user_rows(self, users: DataFrame) -> "Visits":
+        """Add one sessionless row per user, whose columns ``across_user`` can spread to visits."""
+        visits = self.stored() if self.sample.once_per(VISIT_KEY).hot_keys(["user_id"]) else self
+        return replace(visits, rows=visits.rows.unionByName(users, allowMissingColumns=True))
+
     def unlabelled(self, hidden_as: str) -> "Visits":
         """The same visits as if their log had no labels. The true ones move to ``hidden_as``."""
         kept = [measure for measure in self.rollup.measures if measure not in LABELS]
         rows = self.rows.drop(*(each.name for each in LABELS)).withColumnRenamed(LABEL, hidden_as)
         return replace(self, rollup=replace(self.rollup, measures=kept), rows=rows)
 
-    def occurring_types(self) -> list[str]:
-        """The counted event types that at least one of these visits has."""
-        types = self.rollup.event_types
-        sums = (f"sum({own(type_column(index))})" for index in range(len(types)))
-        _, *counts = self.rows.selectExpr("count(*)", *sums).first()
-        return [name for name, count in zip(types, counts, strict=True) if count]
-
-    def counting_only(self, types: Sequence[str]) -> "Visits":
-        """The same visits with the per-type totals narrowed to ``types``."""
-        old = {name: type_column(index) for index, name in enumerate(self.rollup.event_types)}
-        renamed = {old[name]: type_column(index) for index, name in enumerate(types)}
-        renamed |= {own(before): own(after) for before, after in renamed.items()}
-        per_type = {*old.values(), *map(own, old.values())}
-        rows = self.rows.selectExpr(
-            *(column for column in self.rows.columns if column not in per_type),
-            *(f"{before} AS {after}" for before, after in renamed.items()),
-        )
-        return replace(self, rollup=replace(self.rollup, event_types=types), rows=rows)
+    def listing(self, types: Sequence[str]) -> "Visits":
+        """The same visits, whose features count these event types."""
+        return replace(self, rollup=replace(self.rollup, event_types=types))
 
     def _across(self, key: str, order: Sequence[str], summaries: Mapping[str, Summary]) -> "Visits":
         sample = self.sample.once_per(VISIT_KEY)
         rows = with_summaries(self.rows, [key], order, summaries, sample)
-        return Visits(self.rollup, rows, self.sample)
-
-
-def _sample(rows: DataFrame, time: Column | str | None) -> KeySample:
-    """A row's own time stands in for its session's start, which is near enough to place cuts."""
-    order = [] if time is None else [time_order(time).alias("start_order")]
-    return KeySample.of(rows.select(*VISIT_KEY, *order))
+        return replace(self, rows=rows, is_stored=False)

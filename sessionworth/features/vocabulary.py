@@ -1,11 +1,9 @@
 """The event types of a log. They come from the data, and each adds two features to a model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sessionworth.features import formulas
-from sessionworth.features.totals import FUNNEL, Rollup
 from sessionworth.operators.small import collect_at_most, constant_array, small_table
 
 # More types than this means that ids or free text have leaked into the type column.
@@ -23,15 +21,23 @@ def user_count_name(event_type: str) -> str:
     return f"user_{event_type}_count"
 
 
+def type_totals(rows: DataFrame, key: str, events: Column | str = "event_rows") -> DataFrame:
+    """For each key with a typed event, the map ``type_totals`` from type to summed ``events``."""
+    return (
+        rows.where(f"{key} IS NOT NULL AND event_type IS NOT NULL")
+        .groupBy(key, "event_type")
+        .agg(F.sum(events).alias("events"))
+        .groupBy(key)
+        .agg(F.expr("map_from_entries(collect_list(struct(event_type, events))) AS type_totals"))
+    )
+
+
 def crosstab(events: DataFrame, key: str) -> DataFrame:
     """``(key, event_type, event_count)`` for every type and every key that has a typed event."""
-    types = event_types(events)
-    totals = Rollup([key], FUNNEL, event_types=types).total(events.where(F.isnotnull(key)))
     return (
-        totals.withColumns(formulas.type_counts(len(types)))
-        .selectExpr(key, "posexplode(type_counts) AS (type_index, event_count)")
-        .withColumn("event_type", F.get(constant_array(types, StringType()), "type_index"))
-        .select(key, "event_type", "event_count")
+        type_totals(events, key, F.lit(1))
+        .withColumn("event_type", F.explode(constant_array(event_types(events), StringType())))
+        .selectExpr(key, "event_type", "coalesce(type_totals[event_type], 0) AS event_count")
     )
 
 

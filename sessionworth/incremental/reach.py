@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sessionworth.features import history
-from sessionworth.features.table import Lag, feature_table
-from sessionworth.features.totals import LABELS, Rollup
-from sessionworth.features.visits import Visits
-from sessionworth.operators.key_filter import narrow_to
+from sessionworth.features.table import USER_FEATURES, Lag, feature_table
+from sessionworth.features.totals import Rollup
+from sessionworth.features.visits import BY_ID, Visits
+from sessionworth.operators.key_filter import having_keys
+from sessionworth.operators.skew import KeySample
+from sessionworth.operators.windows import earlier, with_summaries
+from sessionworth.schema import VISIT_KEY
 from sessionworth.sources.scratch import materialize
 from sessionworth.sources.store import TableStore
 
@@ -18,55 +21,60 @@ TOTALS = "totals"
 _BY_SESSION = "coalesce(string(user_session), string(user_id))"
 _BY_USER = "coalesce(string(user_id), string(user_session))"
 
-# Once this share of the visits has changed, a few steps reach nearly all the others anyway.
-_SWEEPING_SHARE = 0.25
+_BOTH_ENDS = "explode(array(user_session, previous))"
 
 
 class Reach:
     """What must be recomputed after ``changed`` visits were upserted into a store's ``TOTALS``.
 
-    Steps from visit to visit read only the two key columns and shuffle none of the stored rows.
-    The usual batch code then runs on the visits reached, so revised rows are exactly those that a
-    full run would give. A sweeping change, such as a backfill, skips the steps.
+    Steps from visit to visit read only the two key columns. The usual batch code then runs on the
+    visits reached, so revised rows are exactly those that a full run would give.
     """
 
     def __init__(self, store: TableStore, rollup: Rollup, changed: DataFrame):
         self._store, self._rollup, self._changed = store, rollup, changed
-        self._keys = store.keys(TOTALS)
-        self._is_sweeping = changed.count() >= _SWEEPING_SHARE * self._keys.count()
 
-    def features(
-        self, lag: Lag, past: DataFrame | None = None, also: Sequence[str] = ()
-    ) -> DataFrame:
-        """The current feature rows of every session in which a feature may have changed.
+    def features_to_score(self, lag: Lag, past: DataFrame | None = None) -> DataFrame:
+        """The feature rows of every unlabelled session of a user who has changed."""
+        affected = self._step(self._changed, _BY_USER)
+        whole_sessions = self._step(affected, _BY_SESSION)
+        needed = self._load(self._step(whole_sessions, _BY_USER), _BY_SESSION)
+        if past is not None:
+            past = materialize(having_keys(past, whole_sessions, _BY_USER))
+        return having_keys(feature_table(needed, lag, past), affected, _BY_SESSION)
+
+    def session_features(self, user_sessions: str, also: Sequence[str] = ()) -> DataFrame:
+        """The rows, less the user features, of changed sessions and those that follow one by id.
 
-        A user's features are on all of that user's rows. A label is also the previous value of a
-        later session of any of its users, even of those who got no event themselves.
+        ``user_sessions`` names the store's table of all visits that have both keys. Of a user's
+        other sessions only these keys are read, however many there are.
         """
-        changed = self._changed
-        if lag != Lag.NONE and self._rollup.has(LABELS):
-            changed = self._step(changed, _BY_SESSION)
-        affected = self._step(changed, _BY_USER)
-        whole_sessions = self._step(affected, _BY_SESSION)
-        needed = self._load(self._step(whole_sessions, _BY_USER))
-        if past is not None and not self._is_sweeping:
-            past = materialize(self._narrow(past, whole_sessions, _BY_USER))
-        return self._narrow(feature_table(needed, lag, past, also), affected, _BY_SESSION)
+        changed = self._changed.where("user_session IS NOT NULL")
+        members = materialize(self._store.lookup(TOTALS, changed, *BY_ID).select(*VISIT_KEY))
+        timelines = materialize(self._store.lookup(user_sessions, members, "user_id"))
+        before = {"previous": earlier("last", "user_session")}
+        chained = with_summaries(timelines, ["user_id"], BY_ID, before, KeySample.of(timelines))
+        ends = chained.selectExpr("struct(*) AS link", f"{_BOTH_ENDS} AS user_session")
+        links = materialize(having_keys(ends, changed, *BY_ID).select("link.*"))
+
+        sessions = links.selectExpr(f"{_BOTH_ENDS} AS user_session").union(changed.select(*BY_ID))
+        visits = self._load(sessions.where("user_session IS NOT NULL"), *BY_ID)
+        rows = feature_table(visits, Lag.ID, also=[*also, "deciding_user"])
+        # A session takes its previous value from one user, so only that user's link revises it.
+        revised = links.select(*VISIT_KEY).union(members).toDF("user_session", "deciding_user")
+        return having_keys(rows, revised, *revised.columns).drop("deciding_user", *USER_FEATURES)
 
     def latest_values(self) -> DataFrame:
         """The current latest session of every user who took part in a changed session."""
         affected = self._step(self._changed, _BY_SESSION)
-        needed = self._load(self._step(affected, _BY_USER))
-        return self._narrow(history.latest_values(needed), affected, _BY_USER)
-
-    def _narrow(self, rows: DataFrame, visits: DataFrame, shared: str) -> DataFrame:
-        return rows if self._is_sweeping else narrow_to(rows, visits, shared)
+        needed = self._load(self._step(affected, _BY_USER), *BY_ID)
+        return having_keys(history.latest_values(needed), affected, "user_id")
 
     def _step(self, visits: DataFrame, shared: str) -> DataFrame:
         """The keys of all stored visits that have the ``shared`` key of one of these."""
-        return self._narrow(self._keys, visits, shared)
+        return materialize(having_keys(self._store.keys(TOTALS).select(*VISIT_KEY), visits, shared))
 
-    def _load(self, visits: DataFrame) -> Visits:
-        """The current totals of these visits and of all others in their sessions."""
-        totals = self._store.read(TOTALS, lambda rows: self._narrow(rows, visits, _BY_SESSION))
+    def _load(self, visits: DataFrame, session: str) -> Visits:
+        """The current totals of all visits in the same ``session`` as one of these."""
+        totals = self._store.lookup(TOTALS, visits, session)
         return Visits.from_totals(materialize(totals), self._rollup)

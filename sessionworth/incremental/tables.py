@@ -2,18 +2,27 @@
 
 A delivery is the set of late events with one ``delivered_at``. Each table stores mergeable totals
 and, for its exact distinct counts, the ids seen so far. Applied deliveries are recorded in the
-same commit as their rows, so applying one again, or after a crash, never counts it twice.
+same commit as their rows, so applying one again, or after a crash, never counts it twice. An upsert
+reads only the buckets of the delivery's keys, and writes only the rows that it changes.
 """
 
-import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionworth.features import formulas
-from sessionworth.features.table import Lag, feature_rollup, feature_table
+from sessionworth.features.table import (
+    LAG_FEATURE,
+    USER_FEATURES,
+    Lag,
+    feature_rollup,
+    feature_table,
+)
 from sessionworth.features.totals import (
     FUNNEL,
     FUNNEL_COUNTS,
@@ -27,19 +36,24 @@ from sessionworth.features.totals import (
     counted,
 )
 from sessionworth.features.visits import Visits
-from sessionworth.features.vocabulary import event_types
+from sessionworth.features.vocabulary import event_types, type_totals
 from sessionworth.incremental.reach import TOTALS, Reach
-from sessionworth.operators.key_filter import narrow_to
+from sessionworth.operators.concurrency import concurrently
+from sessionworth.operators.skew import KeySample, spread_join
 from sessionworth.operators.small import collect_at_most
-from sessionworth.schema import DEFAULT_FUNNEL, LABEL, VISIT_KEY, Funnel
+from sessionworth.schema import DEFAULT_FUNNEL, EVENT_COLUMNS, LABEL, VISIT_KEY, Funnel
 from sessionworth.sources.scratch import temporary_tables
 from sessionworth.sources.store import TableStore
 
 _IDS = "ids"
 _FEATURES = "features"
+_USER_TOTALS = "user_totals"
+_USER_SESSIONS = "user_sessions"
 _MAX_DELIVERIES = 100_000
+_DELIVERY = "unix_micros(timestamp(delivered_at))"
 
 _LATE_ROWS = (counted("late_rows", "is_late", per_visit=True),)
+_PER_USER_AND_TYPE = Rollup(["user_id", "event_type"], ROWS + PRODUCTS, SESSION_COUNT)
 _IS_NEW = "own_late_rows = own_event_rows AS is_new"
 _MERGE_ACTION = """
     CASE late_rows WHEN 0 THEN 'kept' WHEN event_rows THEN 'inserted' ELSE 'updated' END
@@ -59,29 +73,31 @@ class StoredTable(ABC):
         store = self._store()
         if TOTALS not in store:
             with temporary_tables(self._spark):
-                self._create(store, events.withColumn("is_late", F.lit(False)))
-            store.commit(deliveries=[])
+                self._take_in(store, events.withColumn("is_late", F.lit(False)))
+            store.commit(deliveries={})
 
-    def apply(self, late_events: DataFrame, max_upserts: int = 8) -> int:
+    def apply(self, late_events: DataFrame, *, together: bool = False) -> int:
         """Upsert each delivery that was not applied before, oldest first; return their number.
 
-        Every upsert scans the stored table, so a longer backlog is grouped into ``max_upserts``.
+        With ``together``, one upsert takes them all. If a delivery's rows differ from those that
+        were applied under its time, as when it had only half landed, ``ValueError`` is raised
+        and nothing changes. Deliver the missing rows under a new time.
         """
         store = self._open()
-        delivery = F.expr("unix_micros(timestamp(delivered_at))")
-        deliveries = late_events.select(delivery).distinct()
-        offered = collect_at_most(deliveries, _MAX_DELIVERIES, "deliveries")
-        if (None,) in offered:
-            raise ValueError("every late event needs a delivered_at")
-        pending = sorted({time for (time,) in offered}.difference(store.progress["deliveries"]))
-
-        group_size = max(1, math.ceil(len(pending) / max_upserts))
-        for first in range(0, len(pending), group_size):
-            group = pending[first : first + group_size]
-            events = late_events.where(delivery.isin(group)).withColumn("is_late", F.lit(True))
+        offered, applied = _deliveries(late_events), store.progress["deliveries"]
+        for time, content in offered.items():
+            if applied.get(time, content) != content:
+                when = datetime.fromtimestamp(int(time) / 1e6, UTC)
+                rows = f"{applied[time]['rows']} rows then, {content['rows']} now"
+                raise ValueError(f"the delivery of {when} has changed since it was applied: {rows}")
+
+        pending = [time for time in offered if time not in applied]
+        for group in [pending] if together and pending else [[time] for time in pending]:
+            events = late_events.where(F.expr(_DELIVERY).isin(list(map(int, group))))
             with temporary_tables(self._spark):
-                self._update(store, events)
-            store.commit(deliveries=store.progress["deliveries"] + group)
+                self._take_in(store, events.withColumn("is_late", F.lit(True)))
+            applied |= {time: offered[time] for time in group}
+            store.commit(deliveries=applied)
         return len(pending)
 
     @abstractmethod
@@ -103,19 +119,11 @@ class StoredTable(ABC):
             raise FileNotFoundError(f"no table has been loaded at {self._path}")
         return store
 
-    def _create(self, store: TableStore, events: DataFrame) -> DataFrame:
-        rollup = self._rollup(store)
-        ids = store.append(_IDS, rollup.ids(events))
-        return store.upsert(TOTALS, rollup.merge(rollup.increments(events, ids)), rollup.keys)
-
-    def _update(self, store: TableStore, events: DataFrame) -> DataFrame:
-        """Add the events to their keys' totals. Stored rows of other keys are not shuffled."""
+    def _take_in(self, store: TableStore, events: DataFrame) -> DataFrame:
+        """Add the events to their keys' totals, and return the new totals of those keys."""
         rollup = self._rollup(store)
-        seen = store.read(_IDS, lambda ids: narrow_to(ids, events, rollup.keys[0]))
-        before = store.read(TOTALS, lambda totals: narrow_to(totals, events, *rollup.keys))
-        new_ids = store.append(_IDS, rollup.ids(events).join(seen, rollup.id_key, "left_anti"))
-        after = rollup.merge(before.unionByName(rollup.increments(events, new_ids)))
-        return store.upsert(TOTALS, after, rollup.keys)
+        add_ids = partial(store.add_new, _IDS, rollup.ids(events), rollup.id_key)
+        return _add_up(store, TOTALS, rollup, events, add_ids)
 
 
 class SessionTable(StoredTable):
@@ -155,25 +163,89 @@ class UserTable(StoredTable):
 
 
 class FeatureTable(StoredTable):
-    """The full feature table. Its event types stay those of the log that it was loaded from."""
+    """The full feature table. Its event types stay those of the log that it was loaded from.
+
+    User features are stored once per user and attached on reading, so an event of a shared account
+    does not rewrite all the account's rows.
+    """
 
     kind = "features"
 
     def read(self) -> DataFrame:
         """The current features, with ``is_new`` on the visits that only late events have."""
-        return self._open().read(_FEATURES)
+        store = self._open()
+        visits, totals = store.read(_FEATURES), store.read(_USER_TOTALS)
+        types = type_totals(totals, "user_id").toDF("user_id", "user_type_totals")
+        counts = formulas.type_counts(store.progress["event_types"], "user_")
+        users = (
+            _PER_USER_AND_TYPE.merge(totals, by=["user_id"])
+            .join(types, "user_id", "left")
+            .withColumns(formulas.user_average() | counts)
+            .select("user_id", *USER_FEATURES)
+        )
+        sample = KeySample.of(store.keys(_FEATURES))
+        last = [LAG_FEATURE, "is_new"]
+        return spread_join(visits, users, "user_id", sample, spread_by=["user_session"]).select(
+            *visits.drop(*last).columns, *USER_FEATURES, *last
+        )
 
     def _rollup(self, store: TableStore) -> Rollup:
         rollup = feature_rollup(store.progress["event_types"], labelled=True, funnel=self._funnel)
         return replace(rollup, measures=(*rollup.measures, *_LATE_ROWS))
 
-    def _create(self, store: TableStore, events: DataFrame) -> DataFrame:
-        store.progress["event_types"] = event_types(events)
-        visits = Visits.from_totals(super()._create(store, events), self._rollup(store))
-        features = feature_table(visits, Lag.ID, also=[_IS_NEW])
-        return store.upsert(_FEATURES, features, VISIT_KEY)
-
-    def _update(self, store: TableStore, events: DataFrame) -> DataFrame:
-        changed = super()._update(store, events)
-        features = Reach(store, self._rollup(store), changed).features(Lag.ID, also=[_IS_NEW])
-        return store.upsert(_FEATURES, features, VISIT_KEY)
+    def _take_in(self, store: TableStore, events: DataFrame) -> DataFrame:
+        is_first = _FEATURES not in store
+        if is_first:
+            store.progress["event_types"] = event_types(events)
+        named = events.where("user_id IS NOT NULL")
+
+        def add_sessions() -> DataFrame:
+            typed = named.where("user_session IS NOT NULL").select(*VISIT_KEY, "event_type")
+            visits = typed.dropDuplicates(list(VISIT_KEY))
+            new = store.add_new(_USER_SESSIONS, visits, VISIT_KEY, bucket_by=["user_id"])
+            return new.withColumn("counted_in", F.lit("session_count"))
+
+        changed, _ = concurrently(
+            self._spark,
+            partial(super()._take_in, store, events),
+            partial(_add_up, store, _USER_TOTALS, _PER_USER_AND_TYPE, named, add_sessions),
+        )
+        rollup = self._rollup(store)
+        if is_first:
+            visits = Visits.from_totals(changed, rollup)
+            features = feature_table(visits, Lag.ID, also=[_IS_NEW]).drop(*USER_FEATURES)
+        else:
+            features = Reach(store, rollup, changed).session_features(_USER_SESSIONS, [_IS_NEW])
+        store.upsert(_FEATURES, features, VISIT_KEY)
+        return changed
+
+
+def _add_up(
+    store: TableStore,
+    table: str,
+    rollup: Rollup,
+    events: DataFrame,
+    add_ids: Callable[[], DataFrame],
+) -> DataFrame:
+    """Upsert the totals of the events' keys. ``add_ids`` stores and returns their new ids."""
+    new_ids, before = concurrently(
+        events.sparkSession,
+        add_ids,
+        lambda: store.lookup(table, events, *rollup.keys) if table in store else None,
+    )
+    increments = rollup.increments(events, new_ids)
+    after = rollup.merge(increments if before is None else before.unionByName(increments))
+    return store.upsert(table, after, rollup.keys)
+
+
+def _deliveries(late_events: DataFrame) -> dict[str, dict[str, int]]:
+    """The row count and checksum of each delivery, by its time in microseconds, oldest first."""
+    columns = [name for name in (*EVENT_COLUMNS, LABEL) if name in late_events.columns]
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
+    contents = late_events.groupBy(F.expr(_DELIVERY)).agg(F.count("*"), F.sum(row_hash))
+    found = collect_at_most(contents, _MAX_DELIVERIES, "deliveries")
+    if any(time is None for time, _, _ in found):
+        raise ValueError("every late event needs a delivered_at")
+    return {
+        str(time): {"rows": rows, "checksum": int(total)} for time, rows, total in sorted(found)
+    }

@@ -23,3 +23,13 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     )
     is_set = F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1")
     return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def having_keys(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Exactly the ``rows`` whose key occurs in ``wanted``; only those of ``narrow_to`` can move."""
+    names = [f"_key_{place}" for place in range(len(key))]
+    parts = [f"{part} AS {name}" for part, name in zip(key, names, strict=True)]
+    # Joined as a struct, the keys are shuffled anew, which lets adaptive execution split hot ones.
+    keys = wanted.selectExpr(*parts).distinct().select(F.struct(*names).alias("_wanted"))
+    is_wanted = F.expr(f"struct({', '.join(parts)}) = _wanted")
+    return narrow_to(rows, wanted, *key).join(keys, is_wanted, "left_semi")

@@ -29,5 +29,5 @@ def refresh_late_features(
     """The feature table after one upsert of all the rows that the late events affect."""
     table = FeatureTable(spark, output or new_folder(spark, "features"))
     table.load(read_table(spark, data_dir, "train_events"))
-    table.apply(read_table(spark, data_dir, "late_events"), max_upserts=1)
+    table.apply(read_table(spark, data_dir, "late_events"), together=True)
     return table.read()

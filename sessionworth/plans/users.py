@@ -27,6 +27,11 @@ def user_session_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.session_lists(read_table(spark, data_dir, "train_events"))
 
 
+def user_session_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Each user's sessions in id order, in pages, for accounts whose list outgrows one row."""
+    return users.session_pages(read_table(spark, data_dir, "train_events"), page_size)
+
+
 def user_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's profile as it stood when each session began."""
     return users.profile_as_of(read_table(spark, data_dir, "train_events"))

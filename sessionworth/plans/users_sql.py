@@ -12,6 +12,14 @@ SELECT user_id, event_type, 'user_' || event_type || '_count' AS feature_name,
 FROM (SELECT *, unnest((FROM train_types)) AS event_type FROM train_users)
 WHERE view_count IS NOT NULL"""
 
+USER_SESSION_PAGES = """
+SELECT user_id, page_no, list(user_session ORDER BY user_session) AS sessions,
+    count(*) AS session_count
+FROM (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY user_session) + 99) // 100 page_no
+    FROM (SELECT DISTINCT user_id, user_session FROM train_events)
+    WHERE user_id IS NOT NULL AND user_session IS NOT NULL)
+GROUP BY user_id, page_no"""
+
 USER_FEATURES_AS_OF = f"""
 WITH {TRAIN},
 priors AS (

@@ -46,17 +46,21 @@ def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into an intermediate table that later steps can read many times."""
-    path = new_folder(rows.sparkSession, "table")
-    stored = write_table(rows, path, **_QUICK_TO_WRITE)
-    made = _made_in_block.get()
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that is removed with the application or its ``temporary_tables`` block."""
+    parent, made = new_folder(spark, purpose), _made_in_block.get()
+    storage, location = locate(spark, parent)
+    storage.mkdirs(location)
     if made is None:
-        storage, location = locate(rows.sparkSession, path)
         storage.deleteOnExit(location)
     else:
-        made.append(path)
-    return stored
+        made.append(parent)
+    return f"{parent}/{purpose}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into an intermediate table that later steps can read many times."""
+    return write_table(rows, temporary_folder(rows.sparkSession, "table"), **_QUICK_TO_WRITE)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,30 +1,35 @@
 """Upserts on plain Parquet, for jobs that revise a few rows of a large table at a time.
 
-An upsert writes only the changed rows, to a new folder, and a read keeps the newest row of each
-key. A small commit file lists the live folders of all the store's tables and records how far the
-job has come, so tables and progress change together or not at all.
+Each table is laid out in buckets by a hash of its key. An upsert writes only the changed rows, to
+a new part; a lookup reads only the buckets of the wanted keys, and keeps the newest row of each. A
+small commit file lists the live parts of all the store's tables and records how far the job has
+come, so tables and progress change together or not at all.
 
-A store has one writer at a time. Nothing is ever deleted: folders that the last commit does not
-list are safe for a retention job to remove while no writer runs.
+A store has one writer at a time. It deletes nothing, as readers may still use an older commit;
+``superseded`` lists what a retention job can remove.
 """
 
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sessionworth.operators.key_filter import having_keys, narrow_to
 from sessionworth.sources import files
 
+_BUCKET = "_bucket="
+
 
 class TableStore:
     """The tables under one folder as of the last commit, plus this object's own writes.
 
-    A table with more than ``max_parts`` folders is rewritten as one, which bounds the cost of
-    reading it.
+    A bucket with too many parts, ``max_parts`` at most, is rewritten as one. A new table has
+    ``spark.sessionworth.storeBuckets`` buckets, by default one per core of the cluster.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_parts: int = 32):
@@ -43,60 +48,118 @@ class TableStore:
             if self.progress.setdefault(name, value) != value:
                 raise ValueError(f"{self._path} has the {name} {self.progress[name]}, not {value}")
 
-    def read(
-        self, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The current row of each key. ``narrow`` drops unwanted keys before rows are shuffled."""
-        keys, versions = self._tables[table]["keys"], narrow(self._versions(table))
-        if keys and len(self._tables[table]["parts"]) > 1:
-            newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
-            aged = versions.withColumn("_age", F.row_number().over(newest_first))
-            versions = aged.where("_age = 1").drop("_age")
-        return versions.drop("_version")
+    def read(self, table: str) -> DataFrame:
+        """The current row of each key."""
+        return self._newest(table, self._versions(table))
+
+    def lookup(self, table: str, wanted: DataFrame, *key: str) -> DataFrame:
+        """The current rows whose ``key``, SQL over key columns, occurs in ``wanted``."""
+        versions = self._versions(table, self._buckets_of(table, wanted, key))
+        return self._newest(table, having_keys(versions, wanted, *key))
 
     def keys(self, table: str) -> DataFrame:
         """The table's keys, without a shuffle; a key repeats once per stored version."""
         return self._versions(table).select(*self._tables[table]["keys"])
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write one new or revised row per key, and return the rows as written.
 
-        Other readers see them after ``commit``.
+        Buckets go by the first key unless ``bucket_by`` is given. Other readers see the rows
+        after ``commit``.
         """
-        entry = self._tables.get(table, {"keys": list(keys), "versions": 0, "parts": []})
-        version = entry["versions"]
-        folder = f"{table}/{version}-{uuid4().hex}"
-        versioned = rows.selectExpr("*", f"{version}L AS _version")
-        versioned.write.parquet(f"{self._path}/{folder}")
-        self._tables[table] = entry | {
-            "schema": versioned.schema.jsonValue(),
-            "versions": version + 1,
-            "parts": [*entry["parts"], folder],
+        cores = str(self._spark.sparkContext.defaultParallelism)
+        entry = self._tables.get(table) or {
+            "keys": list(keys),
+            "bucket_by": list(bucket_by or keys[:1]),
+            "buckets": int(self._spark.conf.get("spark.sessionworth.storeBuckets", cores)),
+            "schema": rows.selectExpr("*", "0L AS _version").schema.jsonValue(),
+            "versions": 0,
+            "parts": {},
         }
-        return self._scan(table, [folder]).drop("_version")
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Like ``upsert``, for a table whose rows are never revised."""
-        return self.upsert(table, rows, keys=())
+        version = entry["versions"]
+        part = f"{table}/{version}-{uuid4().hex}"
+        placed = rows.withColumns({"_version": F.expr(f"{version}L"), "_bucket": _bucket(entry)})
+        placed.hint("rebalance", "_bucket").write.parquet(f"{self._path}/{part}", None, "_bucket")
+        written = {part: self._stored_buckets(part)}
+        self._tables[table] = entry | {"versions": version + 1, "parts": entry["parts"] | written}
+        return self._scan(table, written).drop("_version")
+
+    def add_new(
+        self, table: str, rows: DataFrame, key: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store and return those rows whose ``key`` is not stored yet. They are never revised."""
+        if table in self:
+            stored = self._versions(table, self._buckets_of(table, rows, key))
+            rows = rows.join(narrow_to(stored, rows, *key), list(key), "left_anti")
+        return self.upsert(table, rows, keys=(), bucket_by=bucket_by or key)
 
     def commit(self, **progress: Any) -> None:
         """Publish all writes so far, together with the given entries of ``progress``."""
-        for table, entry in list(self._tables.items()):
-            if len(entry["parts"]) > self._max_parts:
-                self.upsert(table, self.read(table), entry["keys"])
-                del self._tables[table]["parts"][:-1]
+        for table in self._tables:
+            self._compact(table)
         self.progress |= progress
         document = {"progress": self.progress, "tables": self._tables}
         files.write_json(self._spark, self._commit_file(self._commits), document)
         self._commits += 1
 
-    def _versions(self, table: str) -> DataFrame:
-        return self._scan(table, self._tables[table]["parts"])
+    def superseded(self) -> list[str]:
+        """The folders that the current tables do not use. Remove them while no writer runs."""
+        return [
+            f"{self._path}/{table}/{name}/{_BUCKET}{bucket}"
+            for table, entry in self._tables.items()
+            for name in files.names_in(self._spark, f"{self._path}/{table}")
+            for bucket in self._stored_buckets(f"{table}/{name}")
+            if bucket not in entry["parts"].get(f"{table}/{name}", ())
+        ]
+
+    def _compact(self, table: str) -> None:
+        """Buckets have different limits, so that they do not all come due in the same commit."""
+        entry, spread = self._tables[table], self._max_parts // 2 or 1
+        counts = Counter(bucket for live in entry["parts"].values() for bucket in live)
+        due = {bucket for bucket in counts if counts[bucket] > self._max_parts - bucket % spread}
+        if due:
+            rows = self._newest(table, self._versions(table, due))
+            left = {part: sorted(set(live) - due) for part, live in entry["parts"].items()}
+            entry["parts"] = {part: live for part, live in left.items() if live}
+            self.upsert(table, rows, entry["keys"])
+
+    def _newest(self, table: str, versions: DataFrame) -> DataFrame:
+        entry = self._tables[table]
+        if entry["keys"] and len(entry["parts"]) > 1:
+            newest_first = Window.partitionBy(*entry["keys"]).orderBy(F.desc("_version"))
+            aged = versions.withColumn("_age", F.row_number().over(newest_first))
+            versions = aged.where("_age = 1").drop("_age")
+        return versions.drop("_version")
 
-    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
+    def _buckets_of(self, table: str, wanted: DataFrame, key: Sequence[str]) -> set[int] | None:
+        """The buckets that hold the wanted keys, or None if ``key`` does not tell."""
+        entry = self._tables[table]
+        if not set(entry["bucket_by"]) <= set(key):
+            return None
+        return {bucket for (bucket,) in wanted.select(_bucket(entry)).distinct().collect()}
+
+    def _stored_buckets(self, part: str) -> list[int]:
+        names = files.names_in(self._spark, f"{self._path}/{part}")
+        return sorted(int(name.removeprefix(_BUCKET)) for name in names if name.startswith(_BUCKET))
+
+    def _versions(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
+        parts = {
+            part: [bucket for bucket in live if buckets is None or bucket in buckets]
+            for part, live in self._tables[table]["parts"].items()
+        }
+        return self._scan(table, parts)
+
+    def _scan(self, table: str, parts: Mapping[str, Sequence[int]]) -> DataFrame:
         """One scan, not a union: the optimizer would copy a join into every branch of a union."""
+        folders = []
+        for part, buckets in parts.items():
+            is_whole = buckets == self._stored_buckets(part)
+            folders += [part] if is_whole else [f"{part}/{_BUCKET}{bucket}" for bucket in buckets]
         reader = self._spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
-        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
+        paths = (f"{self._path}/{folder}" for folder in folders)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _commit_file(self, number: int) -> str:
         return f"{self._path}/commits/{number}.json"
@@ -111,3 +174,10 @@ class TableStore:
         while not is_free(bound):
             bound = 2 * bound + 1
         return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_free)
+
+
+def _bucket(entry: Mapping[str, Any]) -> Column:
+    """A row's bucket. Keys are hashed in their stored types, in which alone hashes agree."""
+    schema = StructType.fromJson(entry["schema"])
+    key = (F.col(name).cast(schema[name].dataType) for name in entry["bucket_by"])
+    return F.pmod(F.xxhash64(*key), F.lit(entry["buckets"]))

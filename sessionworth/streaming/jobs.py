@@ -114,15 +114,15 @@ def track_predictions(events: DataFrame, output: str, stack: Stack) -> DataStrea
 
     A session is scored again when it gets an event, and also when any of its users does.
     """
-    preparation = stack.preparation
+    preparation, rollup = stack.preparation, stack.preparation.rollup
 
     def write(store: TableStore, changed: DataFrame) -> None:
-        reach = Reach(store, preparation.rollup, store.upsert(TOTALS, changed, VISIT_KEY))
-        scored = stack.score_features(reach.features(preparation.lag, preparation.history))
+        reach = Reach(store, rollup, store.upsert(TOTALS, changed, rollup.keys))
+        scored = stack.score_features(reach.features_to_score(preparation.lag, preparation.history))
         store.upsert(CURRENT, session_values(scored, "prediction"), ["user_session"])
 
     models = [model.uid for model in stack.models.values()]
-    return upserting(_running(preparation.rollup, events), output, write, models=models)
+    return upserting(_running(rollup, events), output, write, models=models)
 
 
 def _running(rollup: Rollup, events: DataFrame) -> DataFrame:

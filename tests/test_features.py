@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sessionworth.features import sessions, users
 from sessionworth.features.preparation import Preparation, prepare_logs
 from sessionworth.features.table import Lag, build_features, with_named_counts
+from sessionworth.functions.times import parse_time
 from sessionworth.schema import LABEL, VISIT_KEY, Funnel
 from sessionworth.sources.tables import read_table
 from tests.comparing import assert_same_rows, keyed, records
@@ -126,7 +127,8 @@ def test_sorted_events_are_the_same_rows_by_session_and_time(crowded):
     order = [[(row[c] is None, row[c]) for c in ("user_session", "event_time")] for row in rows]
     assert [row["row_no"] for row in rows] == list(range(1, events.count() + 1))
     assert order == sorted(order)
-    assert_same_rows(result.select(events.columns[1:]), events.drop("event_time"))
+    timed = events.withColumn("event_time", parse_time("event_time"))
+    assert_same_rows(result.select(events.columns), timed)
 
 
 def test_session_lists_are_whole_and_sorted_though_made_in_pages(crowded):
@@ -137,7 +139,12 @@ def test_session_lists_are_whole_and_sorted_though_made_in_pages(crowded):
     events = log_of(crowded, rows)
     lists = users.session_lists(events).collect()
     assert {user: found for user, found, count in lists if count == len(found)} == expected
-    assert users.session_pages(events).where("user_id = 'guest'").count() > 1
+    pages = {(user, no): found for user, no, found, _ in users.session_pages(events, 3).collect()}
+    assert ("guest", 2) in pages and pages == {
+        (user, first // 3 + 1): found[first : first + 3]
+        for user, found in expected.items()
+        for first in range(0, len(found), 3)
+    }
 
 
 def plan_of(rows, capsys) -> str:
@@ -151,6 +158,31 @@ def test_the_feature_plan_stays_distributed_and_in_the_jvm(crowded, odd_dir, cap
     assert re.search(r"hashpartitioning\(user_id#\d+, _run#", plan)
 
 
+def test_the_log_is_read_twice_even_with_hot_keys(crowded, odd_dir):
+    events = read_table(crowded, odd_dir, "train_events")
+    rows_read = crowded.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    build_features(events.mapInArrow(count, events.schema)).collect()
+    assert rows_read.value == 2 * events.count()
+
+
+def test_plans_are_as_wide_for_a_thousand_event_types_as_for_ten(spark, capsys):
+    def widths(types: int) -> list[int]:
+        events = log_of(spark, [event(f"s{no % 50}", kind=f"t{no % types}") for no in range(1_000)])
+        features, counts = build_features(events), users.type_counts(events)
+        assert {sum(row.type_counts) for row in features.collect()} == {20}
+        assert [row.event_count for row in counts.collect()] == [1_000 // types] * types
+        plans = (plan_of(rows, capsys) for rows in (features, counts))
+        return [len(set(re.findall(r"(\w+)#\d+", plan))) for plan in plans]
+
+    assert widths(1_000) == widths(10)
+
+
 def test_a_view_reads_only_the_columns_that_it_needs(spark, tiny_dir, capsys):
     plan = plan_of(sessions.funnel_progress(read_table(spark, tiny_dir, "train_events")), capsys)
     assert "ReadSchema: struct<event_type:string,user_session:string>" in plan
