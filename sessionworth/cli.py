@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -17,13 +18,14 @@ from sessionworth.incremental.tables import FeatureTable, SessionTable, UserTabl
 from sessionworth.learning.presets import PRESETS, Preset
 from sessionworth.learning.stack import Stack
 from sessionworth.schema import DEFAULT_FUNNEL, Funnel
-from sessionworth.session import build_session, keep_stream_state_on_disk
+from sessionworth.session import build_session
 from sessionworth.sources.csv_exports import CsvExports
 from sessionworth.sources.events import read_events
 from sessionworth.streaming import jobs as streams
 from sessionworth.streaming.arrivals import arriving_events, catch_up, start
 
 _LOG_HELP = "Parquet or headered CSV files, or table:NAME"
+_FILES_HELP = "a CSV file, folder or glob"
 _STORED_TABLES = {table.kind: table for table in (SessionTable, UserTable, FeatureTable)}
 _STREAMS = ("events", "sessions", "users", "hourly-funnel", "latest-values", "predictions")
 
@@ -51,31 +53,55 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
         options.test,
         options.output,
         _preset(options),
-        funnel=Funnel(*options.funnel),
-        wave_size=options.wave_size,
+        quarantine=options.quarantine,
+        single_file=options.single_file,
+        **_search_options(options),
     )
 
 
+def _submit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Go from one batch of labelled and unlabelled CSV exports to a single submission file."""
+    exports = CsvExports.at(spark, options.files)
+    jobs.submit_from_exports(exports, options.output, _preset(options), **_search_options(options))
+
+
+def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Only search, keep the trials in OUTPUT/trials, and print each model's best setting."""
+    train = options.train
+    if options.files:
+        train, _ = jobs.split_exports(CsvExports.at(spark, options.files), options.output)
+    search = _search_options(options) | {"quarantine": options.quarantine}
+    best = jobs.tune_models(spark, train, options.output, _preset(options), **search)
+    report = {
+        model: {"mse": it.mse, "setting": it.setting.as_dict(), "effective": it.setting.effective()}
+        for model, it in best.items()
+    }
+    print(json.dumps(report, indent=1))
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tune and train on a labelled log, and save the stack to OUTPUT/model."""
-    jobs.train_stack(
-        spark,
-        options.train,
-        options.output,
-        _preset(options),
-        funnel=Funnel(*options.funnel),
-        wave_size=options.wave_size,
-    )
+    search = _search_options(options) | {"quarantine": options.quarantine}
+    jobs.train_stack(spark, options.train, options.output, _preset(options), **search)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write one value per session of a log, from a saved stack."""
-    jobs.score_sessions(spark, options.model, options.events, options.output)
+    handling = {"quarantine": options.quarantine, "single_file": options.single_file}
+    jobs.score_sessions(spark, options.model, options.events, options.output, **handling)
+
+
+def _judge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a submission, and print and write its squared error against a labelled log."""
+    errors = jobs.score_submission(spark, options.submission, options.events, options.train)
+    errors.write.parquet(options.output)
+    errors.show()
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the unfilled feature table of a log as Parquet."""
-    events = read_events(spark, options.events)
+    beside = f"{options.output.rstrip('/')}-quarantine" if options.quarantine else None
+    events = read_events(spark, options.events, quarantine=beside)
     build_features(events, options.lag, Funnel(*options.funnel)).write.parquet(options.output)
 
 
@@ -90,7 +116,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     if not (options.events or options.late):
         raise ValueError("merge needs --events, --late or both")
     if options.events:
-        table.load(read_events(spark, options.events, need_label=True))
+        log = (options.events, options.output, options.quarantine)
+        table.load(jobs.open_log(spark, *log, need_label=True))
     if options.late:
         table.apply(spark.read.parquet(options.late))
 
@@ -110,7 +137,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job = partial(streams.track_predictions, stack=Stack.load(spark, options.model))
     else:
         raise ValueError("streaming predictions needs --model")
-    keep_stream_state_on_disk(spark)
     query = job(arriving_events(spark, options.inbox), options.output)
     if options.every:
         start(spark, query.trigger(processingTime=options.every)).awaitTermination()
@@ -128,10 +154,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query(spark, options.data).write.parquet(options.output)
 
 
+def _search_options(options: argparse.Namespace) -> dict:
+    return {"funnel": Funnel(*options.funnel), "wave_size": options.wave_size}
+
+
 def _preset(options: argparse.Namespace) -> Preset:
     given = {"trees": options.trees, "max_depth": options.max_depth}
     ranges = {name: tuple(bounds) for name, bounds in given.items() if bounds}
     preset = PRESETS[options.preset].limited(options.trials, options.folds, **ranges)
+    if options.max_bins:
+        preset = preset.fixing(max_bins=options.max_bins)
     lag = options.lag or preset.lag
     return replace(preset, lag=lag, stacking_folds=options.stacking_folds, seed=options.seed)
 
@@ -146,6 +178,15 @@ def _parser() -> argparse.ArgumentParser:
         help="how the log spells these event types (default: view add_to_cart buy)",
     )
 
+    quarantine = argparse.ArgumentParser(add_help=False)
+    quarantine.add_argument(
+        "--quarantine", action="store_true", help="set unreadable CSV lines aside, and go on"
+    )
+    single_file = argparse.ArgumentParser(add_help=False)
+    single_file.add_argument(
+        "--single-file", action="store_true", help="write one CSV file, through one task"
+    )
+
     parser = argparse.ArgumentParser(prog="sessionworth", description="Session analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -157,22 +198,37 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    predict = command(_predict, _training_options(), funnel)
+    predict = command(_predict, _training_options(), funnel, quarantine, single_file)
+    predict.add_argument("--train", required=True, help=_LOG_HELP)
     predict.add_argument("--test", required=True, help=_LOG_HELP)
 
-    command(_train, _training_options(), funnel)
+    submit = command(_submit, _training_options(), funnel)
+    submit.add_argument("--files", required=True, help=_FILES_HELP)
+
+    tune = command(_tune, _training_options(), funnel, quarantine)
+    source = tune.add_mutually_exclusive_group(required=True)
+    source.add_argument("--train", help=_LOG_HELP)
+    source.add_argument("--files", help=f"{_FILES_HELP}, of which the labelled files are used")
+
+    train = command(_train, _training_options(), funnel, quarantine)
+    train.add_argument("--train", required=True, help=_LOG_HELP)
+
+    judge = command(_judge)
+    judge.add_argument("--submission", required=True, help=_FILES_HELP)
+    judge.add_argument("--events", required=True, help=f"the labelled log: {_LOG_HELP}")
+    judge.add_argument("--train", help="the training log, whose users count as known")
 
-    score = command(_score)
+    score = command(_score, quarantine, single_file)
     score.add_argument("--model", required=True, help="a saved stack")
     score.add_argument("--events", required=True, help=_LOG_HELP)
 
-    features = command(_features, funnel)
+    features = command(_features, funnel, quarantine)
     features.add_argument("--events", required=True, help=_LOG_HELP)
     features.add_argument("--lag", type=Lag, choices=list(Lag), default=Lag.ID)
 
-    command(_ingest).add_argument("--files", required=True, help="a CSV file, folder or glob")
+    command(_ingest).add_argument("--files", required=True, help=_FILES_HELP)
 
-    merge = command(_merge, funnel)
+    merge = command(_merge, funnel, quarantine)
     merge.add_argument("table", choices=_STORED_TABLES)
     merge.add_argument("--events", help=f"the log to load first: {_LOG_HELP}")
     merge.add_argument("--late", help="Parquet files of events with a delivered_at column")
@@ -192,7 +248,6 @@ def _parser() -> argparse.ArgumentParser:
 def _training_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     bounds = {"nargs": 2, "type": int, "metavar": ("LOW", "HIGH")}
-    options.add_argument("--train", required=True, help=_LOG_HELP)
     options.add_argument("--preset", choices=PRESETS, default="advanced")
     options.add_argument("--lag", type=Lag, choices=list(Lag), help="which session is the previous")
     options.add_argument("--trials", type=int, help="per model (default: the preset's full budget)")
@@ -200,6 +255,7 @@ def _training_options() -> argparse.ArgumentParser:
     options.add_argument("--stacking-folds", type=int, default=Preset.stacking_folds)
     options.add_argument("--trees", **bounds, help="the range of tree counts to search")
     options.add_argument("--max-depth", **bounds, help="the range of depths to search")
+    options.add_argument("--max-bins", type=int, help="thresholds tried per feature (default: 32)")
     options.add_argument("--wave-size", type=int, help="search adaptively, in waves of this size")
     options.add_argument("--seed", type=int, default=Preset.seed)
     return options

@@ -8,7 +8,7 @@ from sessionworth.features.table import Lag
 from sessionworth.learning.folds import FOLDS, SEED
 from sessionworth.learning.trees import TreeSetting, is_usable
 
-WHOLE_NUMBER_PARAMS = ("trees", "max_depth", "max_leaves")
+WHOLE_NUMBER_PARAMS = ("trees", "max_depth", "max_leaves", "max_bins")
 
 Range = tuple[float, float]
 
@@ -80,6 +80,15 @@ class Preset:
         }
         return replace(self, spaces=spaces, folds=self.folds if folds is None else folds)
 
+    def fixing(self, **values: float) -> "Preset":
+        """The same job with some parameters of every model held at the given values."""
+        fixed = {name: (value, value) for name, value in values.items()}
+        spaces = {
+            model: replace(space, ranges={**space.ranges, **fixed})
+            for model, space in self.spaces.items()
+        }
+        return replace(self, spaces=spaces)
+
     def only(self, *models: str) -> "Preset":
         """The same job for some of its models."""
         return replace(self, spaces={model: self.spaces[model] for model in models})

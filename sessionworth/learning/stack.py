@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from uuid import uuid4
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,7 @@ class Stack:
             settings = {model: best[model].setting for model in preset.spaces}
             training = tuning.refolded(stacking_fold)
         else:
-            fits = len(settings) * (preset.stacking_folds + 1)
-            training = TrainingSet.of(matrix, stacking_fold, fits)
+            training = TrainingSet.of(matrix, stacking_fold)
 
         regressors = {name: setting.regressor(preset.seed) for name, setting in settings.items()}
         blend, models = concurrently(
@@ -97,15 +97,21 @@ class Stack:
         return self.predict_visits(self.preparation.summarize(events))
 
     def describe(self) -> dict:
-        """Each base model's setting and the blend, as plain values."""
-        settings = {name: setting.as_dict() for name, setting in self.settings.items()}
-        return {"settings": settings, "blend": asdict(self.blend)}
+        """The lag, each model's setting and what it came to in MLlib, and the blend."""
+        return {
+            "lag": self.preparation.lag,
+            "settings": {name: setting.as_dict() for name, setting in self.settings.items()},
+            "effective": {name: setting.effective() for name, setting in self.settings.items()},
+            "blend": asdict(self.blend),
+        }
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the stack into a new folder. ``stack.json`` comes last and marks it complete."""
-        self.preparation.save(spark, path)
-        map_concurrently(spark, lambda name: self.models[name].save(f"{path}/{name}"), self.models)
-        files.write_json(spark, f"{path}/stack.json", self.describe())
+        """Write the stack into a new folder, which appears only when it is complete."""
+        draft = f"{path}-{uuid4().hex}"
+        self.preparation.save(spark, draft)
+        map_concurrently(spark, lambda name: self.models[name].save(f"{draft}/{name}"), self.models)
+        files.write_json(spark, f"{draft}/stack.json", self.describe())
+        files.move(spark, draft, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Stack":
@@ -126,6 +132,5 @@ class Stack:
 
 
 def tuning_set(matrix: DataFrame, preset: Preset) -> TrainingSet:
-    """A labelled matrix in contiguous folds, laid out for the preset's search."""
-    trials = sum(space.trials for space in preset.spaces.values())
-    return TrainingSet.of(matrix, contiguous_fold(matrix, preset.folds), trials * preset.folds)
+    """A labelled matrix in the contiguous folds of the preset's search."""
+    return TrainingSet.of(matrix, contiguous_fold(matrix, preset.folds))

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from threading import Semaphore
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from sessionworth.operators.concurrency import concurrent_jobs, map_concurrently
 from sessionworth.schema import LABEL, VISIT_KEY
 from sessionworth.sources.scratch import checkpoint
 
-_MIN_ROWS_PER_TASK = 8_000
+_ROWS_OF_ONE_TASK = 15_000
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -35,12 +35,12 @@ class TrainingSet:
     fit_slots: Semaphore
 
     @classmethod
-    def of(cls, matrix: DataFrame, fold: Column | None = None, fits: int = 1) -> "TrainingSet":
-        """Lay out a labelled matrix once for the given number of fits.
+    def of(cls, matrix: DataFrame, fold: Column | None = None) -> "TrainingSet":
+        """Lay out a labelled matrix once for all fits.
 
-        Boosting runs a job per tree level, so the partition count matters: enough to keep the
-        cluster busy, given the fits that share it, and no more. Rows are placed and ordered by
-        key and checkpointed, so a seed draws the same samples in every run.
+        MLlib samples per partition. So their number follows from the number of rows alone, and
+        rows are placed and ordered by key and checkpointed: a seed draws the same samples on any
+        cluster. Boosting runs a job per tree level, which is why small sets get few partitions.
         """
         spark = matrix.sparkSession
         folded = matrix.withColumn("fold", F.lit(0) if fold is None else fold)
@@ -49,8 +49,7 @@ class TrainingSet:
         if not row_count:
             raise ValueError("there are no labelled sessions to train on")
 
-        cores = spark.sparkContext.defaultParallelism / min(fits, concurrent_jobs(spark))
-        tasks = max(row_count / _MAX_ROWS_PER_TASK, min(cores, row_count / _MIN_ROWS_PER_TASK))
+        tasks = max(math.sqrt(row_count / _ROWS_OF_ONE_TASK), row_count / _MAX_ROWS_PER_TASK)
         placed = as_vectors(folded).repartition(math.ceil(tasks), *VISIT_KEY)
         rows = checkpoint(placed.sortWithinPartitions(*VISIT_KEY))
         return cls(rows, fold_sizes, Semaphore(concurrent_jobs(spark)))
@@ -61,9 +60,12 @@ class TrainingSet:
         return replace(self, rows=rows, fold_sizes=_fold_sizes(rows))
 
     def checksum(self) -> int:
-        """A number that changes with the rows' keys, labels or folds."""
-        columns = ", ".join([*VISIT_KEY, f"float({LABEL})", "fold"])
-        return self.rows.selectExpr(f"bit_xor(xxhash64({columns}))").first()[0]
+        """A number that changes with the rows' keys, features, labels or folds.
+
+        Values count in single precision, so that the order of a sum does not.
+        """
+        values = vector_to_array(F.col("features"), "float32"), F.col(LABEL).cast("float")
+        return self.rows.select(F.bit_xor(F.xxhash64(*VISIT_KEY, *values, "fold"))).first()[0]
 
     @property
     def spark(self) -> SparkSession:

@@ -3,14 +3,13 @@
 The three base models share one learner and differ in what restrains their trees:
 
 - ``leaf_capped`` sets ``max_leaves``. MLlib grows trees level by level, so the cap becomes the
-  greatest depth at which a full tree still respects it.
+  greatest depth at which a full tree still respects it; ``effective`` reports that depth.
 - ``subsampled`` sets ``row_fraction`` (drawn per tree) and ``column_fraction`` (drawn per node).
 - ``regularized`` sets ``l2_penalty``. MLlib has no leaf penalty, so small leaves are restrained by
-  a substitute: the least leaf size is multiplied by 1 + ``l2_penalty``.
+  a substitute: the least share of the rows in a leaf is multiplied by 1 + ``l2_penalty``.
 """
 
 import json
-import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -22,6 +21,8 @@ from sessionworth.schema import LABEL
 
 # MLlib does not shrink its first tree, so smaller leaves would learn single labels by heart.
 _MIN_LEAF_ROWS = 20
+# The same for trees without a leaf cap, as a share of the rows, so that it acts at every size.
+_MIN_LEAF_SHARE = 0.003
 
 # A usable value is above the first bound and at most the second.
 _USABLE = {
@@ -31,7 +32,8 @@ _USABLE = {
     "max_leaves": (1, 2**31 - 1),
     "row_fraction": (0, 1),
     "column_fraction": (0, 1),
-    "l2_penalty": (0, 1e6),
+    "l2_penalty": (0, 100),
+    "max_bins": (1, 2**16),
 }
 
 
@@ -52,6 +54,7 @@ class TreeSetting:
     row_fraction: float | None = None
     column_fraction: float | None = None
     l2_penalty: float | None = None
+    max_bins: int | None = None
 
     def __post_init__(self) -> None:
         for name, value in self.as_dict().items():
@@ -71,24 +74,41 @@ class TreeSetting:
         """The fields that are set, as a JSON object."""
         return json.dumps(self.as_dict())
 
-    def capped(self, trees: int, max_depth: int) -> "TreeSetting":
-        """The same setting with at most this many trees of at most this depth."""
-        return replace(self, trees=min(self.trees, trees), max_depth=min(self.max_depth, max_depth))
+    def capped(self, trees: int | None = None, max_depth: int | None = None) -> "TreeSetting":
+        """The same setting with at most this many trees of at most this depth, where given."""
+        return replace(
+            self,
+            trees=min(self.trees, trees or self.trees),
+            max_depth=min(self.max_depth, max_depth or self.max_depth),
+        )
+
+    def effective(self) -> dict[str, float]:
+        """The restraints under which MLlib really grows the trees."""
+        depth, share = self.max_depth, _MIN_LEAF_SHARE * (1 + (self.l2_penalty or 0))
+        if self.max_leaves is not None:
+            depth, share = min(depth, self.max_leaves.bit_length() - 1), share - _MIN_LEAF_SHARE
+        return {
+            "max_depth": depth,
+            "max_leaves": min(2**depth, int(1 / share)) if share else 2**depth,
+            "min_leaf_rows": _MIN_LEAF_ROWS,
+            "min_leaf_share": share,
+            "max_bins": self.max_bins or 32,
+        }
 
     def regressor(self, seed: int = SEED) -> GBTRegressor:
         """The estimator, reading the ``features`` vector and the label.
 
         MLlib fits each tree after the first to twice the residual, so its step is half the rate.
         """
-        depth = self.max_depth
-        if self.max_leaves is not None:
-            depth = min(depth, self.max_leaves.bit_length() - 1)
+        effective = self.effective()
         return GBTRegressor(
             labelCol=LABEL,
             maxIter=self.trees,
             stepSize=self.learning_rate / 2,
-            maxDepth=depth,
-            minInstancesPerNode=math.ceil(_MIN_LEAF_ROWS * (1 + (self.l2_penalty or 0))),
+            maxDepth=effective["max_depth"],
+            maxBins=effective["max_bins"],
+            minInstancesPerNode=effective["min_leaf_rows"],
+            minWeightFractionPerNode=effective["min_leaf_share"],
             subsamplingRate=self.row_fraction or 1.0,
             featureSubsetStrategy=str(float(self.column_fraction or 1)),
             seed=seed,

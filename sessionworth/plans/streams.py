@@ -1,4 +1,7 @@
-"""Queries that backfill a streaming job from a stored log and return the table that it keeps."""
+"""Queries that backfill a streaming job from a stored log and return the table that it keeps.
+
+A query that was stopped carries on when it is called again with the same ``output``.
+"""
 
 from functools import partial
 
@@ -7,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionworth.features.table import summarize
 from sessionworth.learning.stack import Stack
 from sessionworth.learning.trees import TreeSetting
-from sessionworth.plans.defaults import QUICK_SETTING
+from sessionworth.plans.defaults import SETTING
 from sessionworth.reports.logs import daily_volume
 from sessionworth.schema import LABEL
+from sessionworth.sources.files import exists
 from sessionworth.sources.scratch import new_folder
 from sessionworth.sources.tables import read_logs, read_table
 from sessionworth.streaming import jobs
@@ -60,11 +64,17 @@ def stream_score_sessions(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    setting: TreeSetting = QUICK_SETTING,
+    setting: TreeSetting = SETTING,
 ) -> DataFrame:
-    """Each unlabelled session's last streamed prediction, beside that of one batch run."""
+    """Each unlabelled session's last streamed prediction, beside that of one batch run.
+
+    The model is kept in ``<output>/model``, so a run that carries on scores with the same one.
+    """
+    output = output or new_folder(spark, "stream")
     train, test = read_logs(spark, data_dir)
-    stack = Stack.fit_single(summarize(train), setting)
+    if not exists(spark, f"{output}/model"):
+        Stack.fit_single(summarize(train), setting).save(spark, f"{output}/model")
+    stack = Stack.load(spark, f"{output}/model")
     streamed = _backfilled(test, partial(jobs.track_predictions, stack=stack), output)
     at_once = stack.predict(test).withColumnRenamed(LABEL, "batch_value")
     return streamed.join(at_once, "user_session", "full")

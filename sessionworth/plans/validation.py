@@ -5,13 +5,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionworth import jobs
 from sessionworth.features.totals import LABELS
 from sessionworth.features.visits import Visits, visit_rollup
 from sessionworth.learning import baselines, folds
 from sessionworth.learning.holdout import write_split
+from sessionworth.operators.key_filter import narrow_to
 from sessionworth.plans.defaults import HOLDOUT_START
 from sessionworth.schema import VISIT_KEY
-from sessionworth.sources.scratch import new_folder
+from sessionworth.sources.scratch import materialize, new_folder
+from sessionworth.sources.submission import write_predictions
 from sessionworth.sources.tables import read_logs, read_table
 
 
@@ -59,6 +62,16 @@ def linear_baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return baselines.predict_from_funnel(*read_logs(spark, data_dir))
 
 
+def score_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The error of the linear baseline's submission file on sessions that only came in late."""
+    output = output or new_folder(spark, "predictions")
+    train, late = (read_table(spark, data_dir, name) for name in ("train_events", "late_events"))
+    seen = materialize(narrow_to(train, late, "user_session").select("user_session").distinct())
+    later = materialize(late.dropna(subset="user_session").join(seen, "user_session", "left_anti"))
+    write_predictions(baselines.predict_from_funnel(train, later), output)
+    return jobs.score_submission(spark, f"{output}/submission", later, train)
+
+
 def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the funnel-count model on each tuning fold."""
     return baselines.cross_validate_funnel(read_table(spark, data_dir, "train_events"))

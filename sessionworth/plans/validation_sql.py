@@ -6,6 +6,7 @@ from sessionworth.plans.common_sql import (
     TRAIN,
     final_value,
     least_squares,
+    log,
     other_folds,
 )
 
@@ -58,6 +59,24 @@ WITH {TRAIN}, {TEST}, {FOLDED},
 SELECT user_session, {final_value(_FITTED)} AS session_value
 FROM (SELECT *, 0 AS grp FROM test_sessions) LEFT JOIN line USING (grp)"""
 
+_LATER_LOG = """(
+    FROM late_events ANTI JOIN train_events USING (user_session) WHERE user_session IS NOT NULL)"""
+
+SUBMISSION_ERRORS = f"""
+WITH {TRAIN}, {log("later", _LATER_LOG)}, {FOLDED},
+{least_squares("line", "(SELECT *, 0 AS grp FROM folded)", *_COUNTS)},
+submitted AS (
+    SELECT session_value AS label, {final_value(_FITTED)} AS value,
+        user_session IN (SELECT user_session FROM later_log SEMI JOIN train_log USING (user_id))
+            AS is_known
+    FROM (SELECT *, 0 AS grp FROM later_sessions) LEFT JOIN line USING (grp))
+SELECT segment, count(value) AS session_count, count(label) AS scored_sessions,
+    avg(value) FILTER (label IS NOT NULL) AS mean_prediction, avg(label) AS mean_label,
+    avg((value - label) ** 2) AS mse
+FROM (VALUES ('all'), ('known_user'), ('unknown_user')) segments(segment)
+LEFT JOIN submitted ON segment IN ('all', if(is_known, 'known_user', 'unknown_user'))
+GROUP BY segment"""
+
 LINEAR_FOLD_ERRORS = f"""
 WITH {TRAIN}, {FOLDED}, {least_squares("lines", other_folds("folded"), *_COUNTS)}
 SELECT *, avg(mse) OVER () AS cv_mse

@@ -28,11 +28,12 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def keep_stream_state_on_disk(spark: SparkSession) -> None:
-    """Use RocksDB for stream state, unless the cluster names a store.
+    """Use RocksDB for stream state, unless the session names a store.
 
     State grows with the log, since no event is ever too late, and Spark's default store holds all
     of it on the heap.
     """
-    if not spark.sparkContext.getConf().contains(f"{_STATE_STORE}.providerClass"):
-        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
         spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", True)
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows", False)
+        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)

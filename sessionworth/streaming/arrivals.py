@@ -1,19 +1,17 @@
 """Streams of event files, and running a job over them."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from sessionworth.operators.concurrency import map_concurrently
 from sessionworth.schema import EVENT_SCHEMA
-from sessionworth.session import is_local
+from sessionworth.session import keep_stream_state_on_disk
 from sessionworth.sources import files
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # A streaming job: from arriving events and an output folder to a query that is ready to start.
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -32,19 +30,13 @@ def arriving_events(
 
 
 def start(spark: SparkSession, query: DataStreamWriter) -> StreamingQuery:
-    """Start a query, on a single machine with no more state partitions than there are cores.
+    """Start a query, with its state on disk.
 
-    A stream commits files for each state partition in every batch, and adaptive execution cannot
-    merge them. On a cluster their number is ``spark.sql.shuffle.partitions`` at the first start.
+    The state is split into ``spark.sql.shuffle.partitions`` parts at the first start, for good.
+    Each commits files in every batch, so on a single machine set that to the number of cores.
     """
-    configured, cores = spark.conf.get(_PARTITIONS), spark.sparkContext.defaultParallelism
-    if not is_local(spark) or int(configured) <= cores:
-        return query.start()
-    spark.conf.set(_PARTITIONS, cores)
-    try:
-        return query.start()
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    keep_stream_state_on_disk(spark)
+    return query.start()
 
 
 def catch_up(spark: SparkSession, query: DataStreamWriter) -> None:
@@ -56,14 +48,26 @@ def replay(events: DataFrame, job: Job, output: str, batches: int = 3) -> None:
     """Backfill a job from a stored log, which arrives unchanged in ``<output>/inbox`` in batches.
 
     The job is started from its checkpoint for each batch, and can go on afterwards with live
-    files in the same inbox.
+    files in the same inbox. After a stop, the same call carries on with the batches that are left.
     """
-    spark, batch_of_row = events.sparkSession, F.pmod(F.xxhash64(*events.columns), batches)
-
-    def stage(batch: int) -> str:
-        events.where(batch_of_row == batch).write.parquet(f"{output}/staged/backfill-{batch}")
-        return f"backfill-{batch}"
-
-    for name in map_concurrently(spark, stage, range(batches)):
-        files.move(spark, f"{output}/staged/{name}", f"{output}/inbox/{name}")
-        catch_up(spark, job(arriving_events(spark, f"{output}/inbox", events.schema), output))
+    spark, staged, inbox = events.sparkSession, f"{output}/staged", f"{output}/inbox"
+    if not files.exists(spark, staged):
+        draft = f"{staged}-{uuid4().hex}"
+        dealt = events.withColumn("backfill", F.pmod(F.xxhash64(*events.columns), batches))
+        dealt.write.parquet(draft, partitionBy="backfill")
+        if not _batches_in(spark, draft):
+            events.write.parquet(f"{draft}/backfill=0")
+        files.move(spark, draft, staged)
+
+    def process() -> None:
+        catch_up(spark, job(arriving_events(spark, inbox, events.schema), output))
+
+    if files.exists(spark, inbox):
+        process()
+    for name in _batches_in(spark, staged):
+        files.move(spark, f"{staged}/{name}", f"{inbox}/{name.replace('=', '-')}")
+        process()
+
+
+def _batches_in(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(name for name in files.names_in(spark, folder) if name.startswith("backfill="))

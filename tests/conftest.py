@@ -47,15 +47,21 @@ def crowded(spark) -> SparkSession:
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """Logs with enough sessions for a model's accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,6 @@
 """Running the queries of a test module side by side, since small jobs mostly wait."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -16,7 +16,10 @@ def for_queries(*queries: Query) -> pytest.MarkDecorator:
 
 
 def run_selected(
-    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    data_dir: str,
+    options: Callable[[Query], Mapping] = lambda query: {},
 ) -> Callable[[Query], pa.Table]:
     """Run the queries of all selected tests that use the calling fixture, each once.
 
@@ -26,7 +29,7 @@ def run_selected(
     queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
 
     def run(query: Query) -> pa.Table:
-        return query(spark, data_dir).toArrow()
+        return query(spark, data_dir, **options(query)).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
         runs = {query: pool.submit(run, query) for query in reversed(queries)}

@@ -13,13 +13,16 @@ from tests.samples import event, write_csv
 
 SMALL_SEARCH = "--preset basic --trials 1 --folds 2 --stacking-folds 2 --trees 1 2 --max-depth 1 2"
 
+# Made up for the tests: a stray quote, and a field too many.
+BROKEN_LINES = ',view,27" tv,c,u,s\n,view,p,c,u,s,1,\n'
+
 
 @pytest.fixture
 def run(spark):
     return lambda line: cli.main(line.split(), spark)
 
 
-def test_predicting_at_once_equals_training_and_scoring_later(run, spark, tmp_path):
+def test_predicting_at_once_equals_training_and_scoring_later(run, spark, tmp_path, capsys):
     kinds = [("view", 2.0), ("buy", 50.0)] * 150
     rows = [event(f"s{no}", kind=kind, value=value) for no, (kind, value) in enumerate(kinds)]
     train = write_csv(tmp_path / "train.csv", [(*EVENT_COLUMNS, LABEL), *rows])
@@ -35,8 +38,38 @@ def test_predicting_at_once_equals_training_and_scoring_later(run, spark, tmp_pa
     assert list(report["settings"]) == ["leaf_capped", "subsampled"]
 
     assert run(learn) == 1
-    assert run(f"score --model {later}/model --events {test} --output {later}") == 0
+    assert run(f"score --model {later}/model --events {test} --output {later} --single-file") == 0
     assert read_submission(later) == read_submission(once)
+    assert len(list(later.glob("submission/part-*"))) == 1
+
+    trials = sorted(later.glob("trials/*/*.json"))
+    assert run(f"tune --train {train} --output {later} {SMALL_SEARCH}") == 0
+    tuned = json.loads(capsys.readouterr().out)
+    assert {model: best["setting"] for model, best in tuned.items()} == report["settings"]
+    assert sorted(later.glob("trials/*/*.json")) == trials
+
+    with open(test, "a") as lines:
+        lines.write(BROKEN_LINES)
+    score = f"score --model {later}/model --events {test} --output {later}"
+    assert (run(score), run(f"{score} --quarantine")) == (1, 0)
+    assert spark.read.parquet(f"{later}/quarantine").count() == 2
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "predict --train {0} --test {0}",
+        "train --train {0}",
+        "tune --train {0}",
+        "features --events {0}",
+    ],
+)
+def test_an_unreadable_line_stops_a_job_with_its_place(run, tmp_path, capsys, command):
+    log = write_csv(tmp_path / "log.csv", [(*EVENT_COLUMNS, LABEL), event("a")])
+    with open(log, "a") as lines:
+        lines.write(BROKEN_LINES)
+    assert run(f"{command.format(log)} --output {tmp_path}/out") == 1
+    assert f"2 CSV line(s) cannot be read, first line 3 of file:{log}" in capsys.readouterr().err
 
 
 def test_the_default_is_the_full_advanced_search(run, monkeypatch):

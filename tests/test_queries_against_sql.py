@@ -44,6 +44,7 @@ STATEMENTS = {
     sessions.session_user_pairs: sessions_sql.SESSION_USER_PAIRS,
     users.user_activity: users_sql.USER_ACTIVITY,
     users.user_type_counts: users_sql.USER_TYPE_COUNTS,
+    users.user_session_pages: users_sql.USER_SESSION_PAGES,
     users.user_features_as_of: users_sql.USER_FEATURES_AS_OF,
     users.linked_user_groups: users_sql.LINKED_USER_GROUPS,
     history.prev_value_by_id: history_sql.PREVIOUS_BY_ID,
@@ -62,6 +63,7 @@ STATEMENTS = {
     validation.holdout_baselines: validation_sql.HOLDOUT_BASELINES,
     validation.weekly_backtest: validation_sql.WEEKLY_BACKTEST,
     validation.linear_baseline_predictions: validation_sql.LINEAR_BASELINE_PREDICTIONS,
+    validation.score_submission: validation_sql.SUBMISSION_ERRORS,
     validation.cross_validate_linear: validation_sql.LINEAR_FOLD_ERRORS,
     blending.fold_errors: blending_sql.FOLD_ERRORS,
     blending.fit_meta_model: blending_sql.BLEND_WEIGHTS,

@@ -1,5 +1,6 @@
 """Streams and stored tables neither lose nor recount events after a crash or a repeat."""
 
+import threading
 from functools import partial
 
 import pytest
@@ -10,13 +11,26 @@ from sessionworth.features.table import Lag, build_features, summarize
 from sessionworth.incremental.tables import FeatureTable, SessionTable, UserTable
 from sessionworth.learning.stack import Stack
 from sessionworth.learning.trees import TreeSetting
+from sessionworth.operators import key_filter
+from sessionworth.operators.concurrency import map_concurrently
+from sessionworth.plans import streams
 from sessionworth.schema import VISIT_KEY
 from sessionworth.sources.store import TableStore
-from sessionworth.streaming import jobs
-from sessionworth.streaming.arrivals import arriving_events, catch_up, replay
+from sessionworth.streaming import arrivals, jobs
+from sessionworth.streaming.arrivals import arriving_events, catch_up
 from sessionworth.streaming.sink import read_current
-from tests.comparing import assert_same_rows
-from tests.samples import event, log_of
+from tests.comparing import assert_same_rows, run_sql
+from tests.running import for_queries
+from tests.samples import event, log_of, odd_events
+from tests.test_queries_against_sql import STATEMENTS
+
+STREAM_QUERIES = [
+    streams.stream_ingest_events,
+    streams.stream_session_features,
+    streams.stream_user_profiles,
+    streams.stream_latest_user_value,
+    streams.stream_score_sessions,
+]
 
 
 @pytest.fixture
@@ -70,13 +84,37 @@ def test_tables_are_not_continued_from_another_checkpoint(feed, tmp_path):
         feed(with_new_checkpoint, event("s2"))
 
 
-def test_one_machine_keeps_no_more_state_partitions_than_cores(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "500")
-    replay(log_of(session, [event("s")]), jobs.track_hourly_funnel, str(tmp_path), batches=1)
-    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
-    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+@pytest.fixture(scope="module")
+def restarted(crowded, odd_dir, tmp_path_factory):
+    """Each query's folder and rows after it was stopped in its second batch and called again."""
+    folder, catch_ups = tmp_path_factory.mktemp("restarted"), threading.local()
+
+    def stop_once(spark, query):
+        catch_ups.count += 1
+        if catch_ups.count == 2:
+            raise ConnectionError("the cluster went away")
+        catch_up(spark, query)
+
+    def run_twice(query):
+        catch_ups.count, output = 0, folder / query.__name__
+        options = {} if query in STATEMENTS else {"setting": TreeSetting(2, max_depth=3)}
+        with pytest.raises(ConnectionError):
+            query(crowded, odd_dir, str(output), **options)
+        return query, (output, query(crowded, odd_dir, str(output), **options).toArrow())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(arrivals, "catch_up", stop_once)
+        return dict(map_concurrently(crowded, run_twice, STREAM_QUERIES))
+
+
+@for_queries(*STREAM_QUERIES)
+def test_a_stopped_query_carries_on_when_called_again(restarted, odd_dir, query):
+    output, rows = restarted[query]
+    if query in STATEMENTS:
+        assert_same_rows(rows, run_sql(odd_dir, STATEMENTS[query]))
+    else:
+        assert rows["session_value"].to_pylist() == rows["batch_value"].to_pylist() != []
+    assert "RocksDBStateStoreProvider" in (output / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_landed_events_keep_their_repeats_across_restarts(crowded, feed):
@@ -138,7 +176,8 @@ def test_a_delivery_counts_once_whatever_happens(spark, tmp_path, monkeypatch):
 
 
 def test_a_refresh_rewrites_the_rows_that_depend_on_an_event_and_no_others(spark, tmp_path):
-    # u1's late label on s1 is u2's previous value in s2, where a userless row shares it.
+    # u1's late label on s1 is u2's previous value in s2, where a userless row shares it. In s3 it
+    # is u3 who decides, and u1's new user features are not stored there.
     visits = [("s1", "u1"), ("s1", "u2"), ("s2", "u2"), ("s2", None), ("s3", "u1"), ("s3", "u3")]
     visits += [("s0", "u3"), ("s0", "u4"), ("far", "u5")]
     events = log_of(spark, [event(*visit, value=float(no)) for no, visit in enumerate(visits)])
@@ -150,4 +189,44 @@ def test_a_refresh_rewrites_the_rows_that_depend_on_an_event_and_no_others(spark
     rebuilt = build_features(events.union(late.drop("delivered_at")))
     assert_same_rows(table.read().drop("is_new"), rebuilt)
     versions = TableStore(spark, str(tmp_path)).keys("features").groupBy(*VISIT_KEY).count()
-    assert {row.user_session for row in versions.where("count > 1").collect()} == {"s1", "s2", "s3"}
+    assert {row.user_session for row in versions.where("count > 1").collect()} == {"s1", "s2"}
+
+
+@pytest.mark.parametrize("kind", [UserTable, FeatureTable])
+def test_a_delivery_is_not_applied_twice_and_may_not_change(spark, tmp_path, kind):
+    table, half = kind(spark, str(tmp_path)), delivered(spark, 1, event("a"))
+    table.load(log_of(spark, [event("a")]))
+    assert table.apply(half) == 1
+    once = table.read().toArrow()
+    assert table.apply(half) == 0
+    for changed in (half.union(half), delivered(spark, 1, event("b"))):
+        with pytest.raises(ValueError, match="has changed since it was applied"):
+            table.apply(changed.union(delivered(spark, 0, event("c"))))
+    assert_same_rows(table.read(), once)
+
+
+def test_one_guest_event_rewrites_a_handful_of_rows_even_if_filters_saturate(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(key_filter, "_WORDS", 1)
+    rows = [event(f"s{no:04}", "guest" if no % 2 else f"u{no}", value=1.0) for no in range(1_000)]
+    events, late = log_of(spark, rows), delivered(spark, 1, event("s0501", "guest", value=9.0))
+    table = FeatureTable(spark, str(tmp_path))
+    table.load(events)
+    table.apply(late)
+
+    rebuilt = build_features(events.union(late.drop("delivered_at")))
+    assert_same_rows(table.read().drop("is_new"), rebuilt)
+    store = TableStore(spark, str(tmp_path))
+    versions = {name: store.keys(name).count() for name in ("totals", "user_totals", "features")}
+    assert versions == {"totals": 1_000 + 1, "user_totals": 501 + 1, "features": 1_000 + 2}
+
+
+def test_small_deliveries_in_turn_equal_one_rebuild(crowded, tmp_path):
+    rows = odd_events(3, 300)
+    table = FeatureTable(crowded, str(tmp_path))
+    table.load(log_of(crowded, rows))
+    late = odd_events(4, 300)[::30]
+    two_nights = delivered(crowded, 1, *late[::2]).union(delivered(crowded, 2, *late[1::2]))
+    assert table.apply(two_nights) == 2
+    assert_same_rows(table.read().drop("is_new"), build_features(log_of(crowded, [*rows, *late])))

@@ -63,8 +63,10 @@ def test_settings_reach_the_regressor(spark):
     assert (sampled.getMaxIter(), sampled.getStepSize(), sampled.getSeed()) == (7, 0.02, 42)
     assert (sampled.getSubsamplingRate(), sampled.getFeatureSubsetStrategy()) == (0.7, "1.0")
     penalized = [TreeSetting(l2_penalty=penalty).regressor() for penalty in (None, 0.01, 1)]
-    sizes = [regressor.getMinInstancesPerNode() for regressor in penalized]
-    assert sizes == [20, 21, 40]
+    shares = [regressor.getMinWeightFractionPerNode() for regressor in penalized]
+    assert shares == pytest.approx([0.003, 0.00303, 0.006])
+    binned = ADVANCED.fixing(max_bins=99).spaces["regularized"].setting_at([0.5] * 5)
+    assert binned.regressor().getMaxBins() == 99
 
 
 def test_unusable_fields_fail_unless_they_come_from_a_log():

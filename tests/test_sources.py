@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from sessionworth.jobs import score_submission
 from sessionworth.operators.key_filter import narrow_to
 from sessionworth.operators.small import small_table
 from sessionworth.schema import EVENT_COLUMNS, LABEL, MissingColumnsError
@@ -12,9 +13,9 @@ from sessionworth.sources.csv_exports import CsvExports, read_lines
 from sessionworth.sources.events import read_events
 from sessionworth.sources.scratch import materialize, shared_folder, temporary_tables
 from sessionworth.sources.store import TableStore
-from sessionworth.sources.submission import write_predictions
+from sessionworth.sources.submission import read_predictions, write_predictions
 from tests.comparing import assert_same_rows, read_submission
-from tests.samples import TRAIN, csv_line, log_of, write_csv
+from tests.samples import TRAIN, csv_line, event, log_of, write_csv
 
 HEADER = (*EVENT_COLUMNS, LABEL)
 
@@ -77,6 +78,7 @@ def test_predictions_are_written_in_order_and_replaced_by_the_next_run(crowded,
     (tmp_path / "keep.txt").touch()
     write_predictions(small_table(crowded, rows, ddl), str(tmp_path))
     assert read_submission(tmp_path) == sorted(rows)
+    assert sorted(read_predictions(crowded, f"{tmp_path}/submission").collect()) == sorted(rows)
 
     write_predictions(small_table(crowded, rows[:9], ddl), str(tmp_path), single_file=True)
     assert read_submission(tmp_path) == sorted(rows[:9])
@@ -92,11 +94,34 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert notes.exists()
 
 
+@pytest.mark.parametrize(
+    ("lines", "fault"),
+    [
+        ([("a", 1)], "lacks the labelled session 'b'"),
+        ([("a", 1), ("b", 2), ("b", 2)], "repeats the session 'b'"),
+        ([("a", "Infinity"), ("b", 2)], "no finite number for the session 'a'"),
+        ([("a", 1), ("b", "")], "no finite number for the session 'b'"),
+    ],
+)
+def test_a_faulty_submission_is_not_scored(spark, tmp_path, lines, fault):
+    labelled = log_of(spark, [event("a", value=1.0), event("b", value=2.0), event("unlabelled")])
+    path = write_csv(tmp_path / "submission.csv", [("user_session", LABEL), *lines])
+    with pytest.raises(ValueError, match=fault):
+        score_submission(spark, path, labelled)
+
+
+def with_buckets(spark, count):
+    session = spark.newSession()
+    session.conf.set("spark.sessionworth.storeBuckets", count)
+    return session
+
+
 def upsert(store, spark, *rows):
     store.upsert("prices", small_table(spark, rows, "item string, price int"), ["item"])
 
 
 def test_the_store_shows_the_newest_committed_row_of_each_key(spark, tmp_path):
+    spark = with_buckets(spark, 1)
     for price in range(5):
         store = TableStore(spark, str(tmp_path), max_parts=3)
         upsert(store, spark, (None, price), (f"item{price // 2}", price))
@@ -114,6 +139,23 @@ def test_the_store_shows_the_newest_committed_row_of_each_key(spark, tmp_path):
     assert reopened.keys("prices").count() == 5
 
 
+def test_lookups_and_compaction_leave_other_buckets_alone(spark, tmp_path):
+    spark = with_buckets(spark, 4)
+    store = TableStore(spark, str(tmp_path), max_parts=2)
+    upsert(store, spark, *((f"item{no}", 0) for no in range(100)))
+    loaded = set(store.read("prices").inputFiles())
+    for price in (1, 2):
+        upsert(store, spark, ("item7", price))
+        store.commit()
+
+    found = store.lookup("prices", small_table(spark, [("item7",)], "item string"), "item")
+    assert found.collect() == [("item7", 2)] and len(found.inputFiles()) == 1
+    current = store.read("prices")
+    assert len(loaded) == 4 and len(loaded & set(current.inputFiles())) == 3
+    assert current.count() == 100 and len(store.superseded()) == 3
+    assert not [old for old in store.superseded() for live in current.inputFiles() if old in live]
+
+
 def test_plans_do_not_grow_with_the_number_of_upserts(spark, tmp_path, capsys):
     store, scans = TableStore(spark, str(tmp_path)), []
     for price in range(3):
