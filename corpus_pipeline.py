@@ -24,7 +24,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from ``labels`` rejects. Null and empty texts stay."""
+    """Drop the documents that a model learned from ``labels`` rejects. Wordless texts stay."""
     model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels"))
     return _restored(model.score(_set_aside(docs)).where("predicted = 0"))
 

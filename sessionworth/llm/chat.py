@@ -77,7 +77,8 @@ def _parts(conversations: DataFrame, max_turns: int) -> DataFrame:
     long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns))
     parted = turns.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
     if not long.isEmpty():
-        numbered, _ = number_rows(turns.join(long, "conv_id", "left_semi").distinct(), turns.columns)
+        of_long = turns.join(long, "conv_id", "left_semi").distinct()
+        numbered, _ = number_rows(of_long, order=turns.columns)
         openings = materialize(numbered.groupBy("conv_id").agg(F.min("row_no").alias("opening")))
         part = F.expr(f"(row_no - opening) div {max_turns}")
         parted = parted.union(numbered.join(openings, "conv_id").select(*turns.columns, part))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sessionworth.llm.columns import ascii_lower, bind, document_key, whole_text
 from sessionworth.sources.files import locate, names_in, read_json, write_json
-from sessionworth.sources.scratch import materialize, new_folder
+from sessionworth.sources.scratch import materialize, temporary_folder
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -31,14 +31,11 @@ def drop_frequent_lines(
     equal in text and id, even a null one, count as one document.
     """
     spark = documents.sparkSession
-    folder = new_folder(spark, "line-index")
-    index = LineIndex(spark, folder, min_documents, fanout)
+    index = LineIndex(spark, temporary_folder(spark, "line-index"), min_documents, fanout)
     lines = materialize(hashed_lines(documents))
     batch = F.pmod(F.xxhash64("document"), F.lit(batches))
     for number in range(batches):
         index.add(lines.where(batch == number), str(number))
-    storage, location = locate(spark, folder)
-    storage.deleteOnExit(location)
     return index.clean(documents, lines)
 
 

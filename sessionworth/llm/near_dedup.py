@@ -56,8 +56,8 @@ def find_near_copies(
     sets = materialize(_sets_of(nodes.join(members, "node", "left_semi"), texts, shingle_words))
 
     pivots = per_key(members, "bucket", F.max("clan").alias("pivot"))
-    spokes = members.join(pivots, "bucket").where("clan <> pivot").select("node", "pivot").distinct()
-    stars = materialize(_verified(spokes.withColumn("neighbour", F.col("pivot.node")), sets, percent))
+    spokes = members.join(pivots, "bucket").selectExpr("node", "pivot.node AS neighbour", "pivot")
+    stars = materialize(_verified(spokes.where("node <> neighbour").distinct(), sets, percent))
     links = stars.select("node", "neighbour")
     unsettled = materialize(_unsettled(members, stars).join(sets, "node"))
     if not unsettled.isEmpty():
@@ -109,7 +109,7 @@ def _sketch(shingle_words: int, minhash: CirculantMinHash) -> Column:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each shared bucket. A node starts as its own clan, weighing its buckets' sizes."""
+    """The nodes of each shared bucket. Each is its own clan, weighing its buckets' sizes."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = per_key(entries, "bucket", F.count("*").alias("crowd")).where("crowd > 1")
     weight = F.sum("crowd").over(Window.partitionBy("node")).alias("weight")

@@ -59,7 +59,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 1024, *, slack: float = 0.0
         pool = step.where(F.isnull("offset")).select(*pool.columns)
         waiting, gaps = _counts_by_size(pool, capacity)
 
-    packed = stored.where(opens).select("row", F.col("id").alias("sequence_id"), _long(0, "offset"))
+    packed = stored.where(opens).selectExpr("row", "id AS sequence_id", "0L AS offset")
     if placed:
         fitted = stored.where(~opens).join(reduce(DataFrame.union, placed), "id")
         packed = packed.union(fitted.select(*packed.columns))
@@ -70,19 +70,10 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 1024, *, slack: float = 0.0
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed ``token_pieces``: its ``ids`` and the ``pieces`` in it."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(members.alias("members"))
-        .select(
-            "sequence_id",
-            F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.transform("members", lambda member: member.dropFields("ids")).alias("pieces"),
-        )
-    )
-
-
-def _long(value: int, name: str) -> Column:
-    return F.lit(value).cast("long").alias(name)
+    ids = F.aggregate("members.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    pieces = F.transform("members", lambda member: member.dropFields("ids"))
+    sequences = packed.groupBy("sequence_id").agg(members.alias("members"))
+    return sequences.select("sequence_id", ids.alias("ids"), pieces.alias("pieces"))
 
 
 def _counts_by_size(pool: DataFrame, capacity: int) -> np.ndarray:
@@ -125,8 +116,8 @@ def _sequences_to_open(waiting: np.ndarray, gaps: np.ndarray, spare: float) -> i
 
 def _sweep(pool: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFrame:
     """The pool, in which each gap and each piece that found one has it as its ``gap``."""
-    offers = F.when(F.col("is_gap"), F.expr(f"size div {_longest(waiting)}"))
-    entries = pool.withColumn("offer", F.explode(F.sequence(F.lit(1), F.greatest(offers, F.lit(1)))))
+    offers = F.expr(f"if(is_gap, greatest(size div {_longest(waiting)}, 1), 1)")
+    entries = pool.withColumn("offer", F.explode(F.sequence(F.lit(1), offers)))
     ranked, _ = number_rows(entries, [F.desc("offer"), F.desc("size"), F.desc("is_gap"), "id"])
 
     def by_size(totals: np.ndarray) -> Column:

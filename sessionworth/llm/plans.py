@@ -74,8 +74,8 @@ def training_pieces(documents: DataFrame) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).select(
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -99,7 +99,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that saw nothing of the ``held_out`` third."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = ToxicityModel.fit(documents.where(~_held_out()), labels.where(~_held_out()))
-    return model.score(documents).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+    scored = model.score(documents)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
 def _held_out() -> Column:
@@ -108,4 +109,5 @@ def _held_out() -> Column:
 
 def _removal_report(remaining: DataFrame) -> DataFrame:
     spaced = F.trim(F.regexp_replace(whole_text(), r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return remaining.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return remaining.select("doc_id", "n_words", "n_removed", digest)

@@ -86,7 +86,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         stored = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        raw = [text if text.isascii() else text.decode(errors="replace").encode() for text in stored]
+        raw = [text.decode(errors="replace").encode() for text in stored]
         if not self._by_word:
             return self._encode_whole(raw)
         data, text_starts = b"".join(raw), bounds_of(np.fromiter(map(len, raw), np.int64))

@@ -191,8 +191,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places, terms = _terms(words)
             terms, _, uses = _count_pairs(terms, words.text_of(places))
             runs = run_bounds(terms)
-            uses = np.add.reduceat(uses, runs[:-1])
-            yield pa.record_batch({"term": terms[runs[:-1]], "holders": np.diff(runs), "uses": uses})
+            terms, uses = terms[runs[:-1]], np.add.reduceat(uses, runs[:-1])
+            yield pa.record_batch({"term": terms, "holders": np.diff(runs), "uses": uses})
 
 
 def _uses_in(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -222,7 +222,8 @@ def _examples(
         lists = []
         for features in map(vocabulary.features, text_slices(texts)):
             bounds = np.searchsorted(features.rows, np.arange(features.height + 1))
-            lists.append(as_lists(as_structs(column=features.columns, value=features.values), bounds))
+            cells = as_structs(column=features.columns, value=features.values)
+            lists.append(as_lists(cells, bounds))
         return pa.concat_arrays(lists)
 
     order = ["text_hash", "is_positive", "is_unlabelled"]

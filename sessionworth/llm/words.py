@@ -75,7 +75,7 @@ class Words:
 
     @cached_property
     def heads(self) -> np.ndarray:
-        """The first eight bytes of each word, or all of a shorter one, as a little-endian number."""
+        """The first eight bytes of each word, or all of a shorter one, read little-endian."""
         return self._octets[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, 8)]
 
     def gram_hashes(self, width: int) -> np.ndarray:

@@ -51,7 +51,8 @@ def test_bands_collide_as_often_as_the_similarity_says():
     collisions = []
     for _ in range(300):
         union = rng.integers(-(2**63), 2**63, 400)
-        one, other = family.buckets(np.array([family.signature(union[50:]), family.signature(union[:-50])]))
+        signatures = [family.signature(union[50:]), family.signature(union[:-50])]
+        one, other = family.buckets(np.array(signatures))
         collisions.append((one == other).sum())
     assert min(collisions) > 0
     assert abs(np.mean(collisions) / family.bands - 0.75**4) < 0.02
@@ -91,7 +92,8 @@ def test_crowded_buckets_give_the_components_of_all_pairs(crowded):
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(None, "a b"), (5, "A B"), (5, "A B"), (7, "a b"), (7, "c"), (None, "d"), (8, None), (9, "")]
+    rows = [(None, "a b"), (5, "A B"), (5, "A B"), (7, "a b"), (7, "c")]
+    rows += [(None, "d"), (8, None), (9, "")]
     table = documents(spark, rows)
     groups = find_near_copies(table)
     assert groups.count() == len(rows)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import corpus_pipeline
 from sessionworth.operators.small import small_table
 from sessionworth.sources.scratch import materialize
-from tests.llm.samples import CLASHING_NAMES, edited, prose, with_clashes, write_table
+from tests.llm.samples import CLASHING_NAMES, DOCUMENTS, edited, prose, with_clashes, write_table
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
@@ -28,7 +28,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         rows = [*texts.items(), (99, texts[99])]
         return sorted(((no, text, text and len(text) or None) for no, text in rows), key=repr)
 
-    docs = with_clashes(small_table(spark, rows_of(texts), "doc_id long, text string, n_chars long"))
+    docs = with_clashes(small_table(spark, rows_of(texts), f"{DOCUMENTS}, n_chars long"))
     columns = docs.dtypes
     changes = [
         (range(20), {}),
@@ -39,7 +39,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (name, stage), (dropped, rewritten) in zip(filters, changes, strict=True):
         docs = materialize(stage(spark, docs, str(tmp_path)))
-        texts = {number: text for number, text in texts.items() if number not in dropped} | rewritten
+        texts = {no: text for no, text in texts.items() if no not in dropped} | rewritten
         kept = docs.collect()
         assert docs.dtypes == columns, name
         assert sorted((row[:3] for row in kept), key=repr) == rows_of(texts), name

@@ -13,7 +13,12 @@ STATEMENTS = {
     plans.suffix_array_dedup: plans_sql.WITHOUT_REPEATED_PASSAGES,
     plans.benchmark_contamination: plans_sql.BENCHMARK_HITS,
 }
-OTHERS = [plans.packed_sequences, plans.chat_perspectives, plans.url_verdicts, plans.toxicity_scores]
+OTHERS = [
+    plans.packed_sequences,
+    plans.chat_perspectives,
+    plans.url_verdicts,
+    plans.toxicity_scores,
+]
 BUILT_IN_ONLY = [plans.exact_dedup, plans.line_dedup, plans.chat_perspectives, plans.url_verdicts]
 
 

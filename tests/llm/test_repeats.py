@@ -58,7 +58,8 @@ def test_the_wavelet_tree_counts_exactly_in_less_room_than_fixed_width_codes():
 def test_backward_search_counts_occurrences_and_knows_the_first_document():
     text, ranks = np.array([1, 2, 1, 2, 0, 3, 1, 2, 3, 0]), np.repeat([0, 1], 5)
     index = FMIndex(text, ranks, longest_pattern=4)
-    for pattern, count, first in [([1, 2], 3, 0), ([1, 2, 3], 1, 1), ([2, 2], 0, 2), ([2, 3, 1], 0, 2)]:
+    cases = [([1, 2], 3, 0), ([1, 2, 3], 1, 1), ([2, 2], 0, 2), ([2, 3, 1], 0, 2)]
+    for pattern, count, first in cases:
         rows = np.array([[0], [index.rows]])
         for symbol in reversed(pattern):
             rows = index.prepend(np.array([symbol]), rows)
@@ -92,8 +93,9 @@ def test_tiny_blocks_and_dealt_anchors_change_nothing(crowded, operator):
     hot = " ".join(prose(random.Random(1), 90))
     rows = messy_corpus() + [(1_000 + number, f"n{number} {hot}") for number in range(80)]
     sizes = Sizes(block_bytes=20_000, shard_bytes=8_000, anchor_uses=2)
-    result = {row.doc_id: row for row in operator(documents(crowded, rows), 9, sizes=sizes).collect()}
-    assert len(result) == len(rows)
+    remaining = operator(documents(crowded, rows), 9, sizes=sizes).collect()
+    result = {row.doc_id: row for row in remaining}
+    assert len(remaining) == len(rows)
     for (doc_id, text), starts in zip(rows, repeated_windows(rows, 9), strict=True):
         removed, got = {start + step for start in starts for step in range(9)}, result[doc_id]
         assert split(got.text) == [word for no, word in enumerate(split(text)) if no not in removed]
