@@ -6,7 +6,8 @@ the columns of ``docs``, whatever their names; only ``text`` and ``n_chars`` eve
 table stays empty.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from sessionworth.llm.decontamination import decontaminate, find_contamination
 from sessionworth.llm.line_dedup import drop_frequent_lines
 from sessionworth.llm.near_dedup import drop_near_copies, find_near_copies
-from sessionworth.llm.packing import pack_best_fit
+from sessionworth.llm.packing import assemble_sequences, pack_best_fit
 from sessionworth.llm.plans import SEQUENCE_TOKENS, training_pieces
 from sessionworth.llm.toxicity import ToxicityModel
+from sessionworth.session import build_session
 from sessionworth.sources.scratch import materialize
 from sessionworth.sources.tables import read_table
 
@@ -72,6 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean the documents of a data folder and write them as training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The id and text, with the other columns where an operator's results cannot replace them."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("aside"))
@@ -79,3 +90,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restored(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("aside").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
