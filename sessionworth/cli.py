@@ -91,7 +91,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     jobs.score_sessions(spark, options.model, options.events, options.output, **handling)
 
 
-def _judge(spark: SparkSession, options: argparse.Namespace) -> None:
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check a submission, and print and write its squared error against a labelled log."""
     errors = jobs.score_submission(spark, options.submission, options.events, options.train)
     errors.write.parquet(options.output)
@@ -213,10 +213,10 @@ def _parser() -> argparse.ArgumentParser:
     train = command(_train, _training_options(), funnel, quarantine)
     train.add_argument("--train", required=True, help=_LOG_HELP)
 
-    judge = command(_judge)
-    judge.add_argument("--submission", required=True, help=_FILES_HELP)
-    judge.add_argument("--events", required=True, help=f"the labelled log: {_LOG_HELP}")
-    judge.add_argument("--train", help="the training log, whose users count as known")
+    evaluate = command(_evaluate)
+    evaluate.add_argument("--submission", required=True, help=_FILES_HELP)
+    evaluate.add_argument("--events", required=True, help=f"the labelled log: {_LOG_HELP}")
+    evaluate.add_argument("--train", help="the training log, whose users count as known")
 
     score = command(_score, quarantine, single_file)
     score.add_argument("--model", required=True, help="a saved stack")
