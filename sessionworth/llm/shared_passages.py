@@ -39,7 +39,7 @@ Matcher = Callable[[Words, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _ANCHORS = "anchor long, stretch long, uses long"
 _PASSAGES = "route long, dealt boolean, doc_id long, block long, first long, passage binary"
-_FINDINGS = "doc_id long, block long, first long, end long, fingerprint binary"
+_FINDINGS = "doc_id long, block long, fingerprint binary, firsts array<long>, ends array<long>"
 _MARKED = f"doc_id long, text string, n_words long, spans {SPANS}"
 
 _STRETCH_WORDS = 256
@@ -93,7 +93,7 @@ def cut_repeats(
     repeats = (
         findings.withColumn("oldest", F.min("doc_id").over(same_window))
         .where(matched | (F.col("doc_id") > F.col("oldest")))
-        .select("block", "first", "end")
+        .select("block", "firsts", "ends")
     )
     marked = blocks.cogroup(repeats.groupBy("block")).applyInArrow(_mark, _MARKED)
     return marked.select(
@@ -163,36 +163,41 @@ class _Steps:
         )
 
     def search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The matches of each shard, and fingerprints of the windows that it cannot decide."""
+        """Per shard and document, one row of matches and one for each undecided fingerprint."""
+        key = ["doc_id", "block", "fingerprint"]
         for shard in _shards(batches, self.sizes.shard_bytes):
-            words = Words.of(shard["passage"])
-            doc_ids = shard["doc_id"].to_numpy()
-            firsts, ends = self.matcher(words, np.unique(doc_ids, return_inverse=True)[1])
-            size = len(words.starts) + 1
-            opened = np.bincount(firsts, minlength=size)
-            is_matched = np.cumsum(opened - np.bincount(ends - self.width + 1, minlength=size)) > 0
-
-            windows = words.window_starts(self.width)
-            dealt = np.repeat(shard["dealt"].to_numpy(), words.counts)
-            undecided = windows[dealt[windows] & ~is_matched[windows]]
-            phrases = words.phrases(undecided, np.full(len(undecided), self.width)).to_pylist()
-            spans = words.spans(firsts, ends)
-            matches, matched_in = spans.flatten(), spans.value_parent_indices().to_numpy()
-
-            undecided_in = words.text_of(undecided)
-            undecided -= words.bounds[undecided_in]
-            passage = np.concatenate([matched_in, undecided_in])
-            origin = shard["first"].to_numpy()[passage]
-            fingerprints = [None] * len(matches) + list(map(xxh3_128_digest, phrases))
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids[passage],
-                    "block": shard["block"].to_numpy()[passage],
-                    "first": origin + np.append(matches.field("first_word"), undecided),
-                    "end": origin + np.append(matches.field("end_word"), undecided + self.width),
-                    "fingerprint": pa.array(fingerprints, pa.binary()),
-                }
-            )
+            findings = self._search(shard).group_by(key, use_threads=False)
+            listed = findings.aggregate([("first", "list"), ("end", "list")])
+            yield from listed.rename_columns([*key, "firsts", "ends"]).to_batches()
+
+    def _search(self, shard: pa.Table) -> pa.Table:
+        """The matches of a shard, then the windows that it cannot decide, as words of blocks."""
+        words, doc_ids = Words.of(shard["passage"]), shard["doc_id"].to_numpy()
+        firsts, ends = self.matcher(words, np.unique(doc_ids, return_inverse=True)[1])
+        size = len(words.starts) + 1
+        opened = np.bincount(firsts, minlength=size)
+        is_matched = np.cumsum(opened - np.bincount(ends - self.width + 1, minlength=size)) > 0
+
+        windows, matched = words.window_starts(self.width), np.flatnonzero(is_matched)
+        runs = run_bounds(matched - np.arange(len(matched)), words.text_of(matched))
+        dealt = np.repeat(shard["dealt"].to_numpy(), words.counts)
+        undecided = windows[dealt[windows] & ~is_matched[windows]]
+        phrases = words.phrases(undecided, np.full(len(undecided), self.width)).to_pylist()
+        fingerprints = [None] * (len(runs) - 1) + list(map(xxh3_128_digest, phrases))
+
+        first = np.append(matched[runs[:-1]], undecided)
+        last = np.append(matched[runs[1:] - 1], undecided)
+        passage = words.text_of(first)
+        shift = shard["first"].to_numpy()[passage] - words.bounds[passage]
+        return pa.table(
+            {
+                "doc_id": doc_ids[passage],
+                "block": shard["block"].take(passage),
+                "fingerprint": pa.array(fingerprints, pa.binary()),
+                "first": first + shift,
+                "end": last + self.width + shift,
+            }
+        )
 
     def _uses(self, block: pa.Table) -> tuple[Words, _Uses]:
         number = block["block"][0].as_py()
@@ -232,7 +237,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
 def _mark(block: pa.Table, repeats: pa.Table) -> pa.Table:
     block = _in_order(block)
     words = Words.of(block["text"])
-    spans = words.spans(repeats["first"].to_numpy(), repeats["end"].to_numpy())
+    spans = words.spans(*(pc.list_flatten(repeats[name]).to_numpy() for name in ("firsts", "ends")))
     return pa.table(
         {"doc_id": block["doc_id"], "text": block["text"], "n_words": words.counts, "spans": spans}
     )
