@@ -127,11 +127,11 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
             shingles=pa.array(sets, pa.list_(pa.int64())),
         )
 
-    wanted = materialize(nodes.select("node", "digest", F.col("first_id").alias("doc_id")))
-    # Otherwise the join's check for nulls would be pushed below the reading, and repeat it.
-    read_once = read.asNondeterministic()("text").alias("set")
-    sets = narrow_to(texts, wanted, "doc_id").select(read_once).select("set.*")
-    return sets.join(wanted, "digest").dropDuplicates(["digest"]).select("node", "shingles")
+    wanted = materialize(nodes.selectExpr("node", "digest", "first_id AS doc_id"))
+    sets = narrow_to(texts, wanted, "doc_id").select("doc_id", read("text").alias("set"))
+    sources = sets.selectExpr("struct(doc_id, set.digest) AS source", "set.shingles")
+    found = sources.join(wanted.selectExpr("struct(doc_id, digest) AS source", "node"), "source")
+    return found.dropDuplicates(["source"]).select("node", "shingles")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import io
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from sessionworth.sources.scratch import new_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "sessionworth-tasks.zip"
+_shipping = Lock()
 
 # Small tables get smaller blocks, down to this fraction, so that every task has several.
 _SMALLEST_FRACTION = 64
@@ -21,8 +23,12 @@ _BLOCKS_PER_PARTITION = 4
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this package, even where it is not installed on them."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _shipping:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            context.addPyFile(_write_archive(spark))
+
+
+def _write_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in _PACKAGE.rglob("*.py"):
@@ -35,7 +41,7 @@ def ship_library(spark: SparkSession) -> None:
     finally:
         stream.close()
     storage.deleteOnExit(location.getParent())
-    context.addPyFile(path)
+    return path
 
 
 def in_blocks(rows: DataFrame, size: Column, block_size: int) -> DataFrame:
