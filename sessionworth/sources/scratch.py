@@ -22,14 +22,19 @@ _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one, and then gets a folder that lasts as long as it does.
+    """
     context = spark.sparkContext
     current = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or current
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="sessionworth-")
+        folder = f"file:{tempfile.mkdtemp(prefix='sessionworth-')}"
+        storage, location = locate(spark, folder)
+        storage.deleteOnExit(location)
     if current is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
