@@ -6,6 +6,8 @@ pivot that it is linked to into a *clan*. A bucket within one clan has nothing m
 members of the other buckets go through an exact prefix join for links between clans.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +15,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from sessionworth.llm.arrays import as_lists, as_structs
-from sessionworth.llm.columns import bind, document_key
+from sessionworth.llm.columns import document_key
 from sessionworth.llm.minhash import CirculantMinHash, shingle_sets
-from sessionworth.llm.prefix_join import candidates_between_clans, reaches
+from sessionworth.llm.prefix_join import links_between_clans, verified
 from sessionworth.llm.tasks import per_key, ship_library
 from sessionworth.operators.components import connected_components
 from sessionworth.operators.key_filter import narrow_to
@@ -57,12 +59,11 @@ def find_near_copies(
 
     pivots = per_key(members, "bucket", F.max("clan").alias("pivot"))
     spokes = members.join(pivots, "bucket").selectExpr("node", "pivot.node AS neighbour", "pivot")
-    stars = materialize(_verified(spokes.where("node <> neighbour").distinct(), sets, percent))
+    stars = materialize(verified(spokes.where("node <> neighbour").distinct(), sets, percent))
     links = stars.select("node", "neighbour")
     unsettled = materialize(_unsettled(members, stars).join(sets, "node"))
     if not unsettled.isEmpty():
-        more = _verified(candidates_between_clans(unsettled, percent), sets, percent)
-        links = links.union(more)
+        links = reduce(DataFrame.union, links_between_clans(unsettled, percent), links)
 
     led = nodes.join(connected_components(links), "node").select("digest", "leader", "first_id")
     firsts = per_key(led, "leader", F.min("first_id").alias("component_id"))
@@ -134,15 +135,6 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
     return found.dropDuplicates(["source"]).select("node", "shingles")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    both = pairs.join(sets, "node").join(sets.toDF("neighbour", "others"), "neighbour")
-    overlap = F.size(F.array_intersect("shingles", "others")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("others")
-    linked = bind(overlap, lambda shared: reaches(shared, sizes, percent))
-    return both.where(linked).select(*pairs.columns)
-
-
 def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """``node`` and ``clan`` in the buckets that still hold an unverified pair of two clans."""
     followed = stars.groupBy("node").agg(F.max("pivot").alias("pivot"))

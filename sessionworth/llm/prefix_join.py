@@ -3,8 +3,15 @@
 With each set's elements ordered from rare to frequent, two similar sets must meet early in both
 (Xiao et al., 2008). Sets that merely share boilerplate have too many rarer elements for that, and
 drop out without being paired at all.
+
+Sets known to belong together form a *clan*, and only links between clans are sought. A dense crowd
+of small clans would still give quadratically many. So while too many comparisons are ahead, each
+set first tries its two likeliest partners among a few, and linked clans merge. The last pass always
+compares all that is left.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionworth.llm.arrays import as_lists, bounds_of, mix, run_bounds
+from sessionworth.llm.columns import bind
 from sessionworth.llm.tasks import in_blocks, per_key
+from sessionworth.operators.components import connected_components
 from sessionworth.sources.scratch import materialize
 
 _HOLDERS = "block long, shingle long, holders long, token long"
@@ -22,20 +31,102 @@ _PREFIXES = (
 )
 _BLOCK_SHINGLES = 1 << 18
 _PARITY_WORDS = 8
+_FIRST_CELL, _CELL_GROWTH = 8, 16
 
 
-def reaches(overlap: Column, sizes: Column, percent: int) -> Column:
-    """Whether sets with this overlap and sum of sizes have a Jaccard similarity of ``percent``."""
-    return 100 * overlap >= percent * (sizes - overlap)
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``(node, neighbour)`` pairs whose whole ``shingles`` are similar enough."""
+    sets = sets.select("node", "shingles")
+    both = pairs.join(sets, "node").join(sets.toDF("neighbour", "others"), "neighbour")
+    overlap = F.size(F.array_intersect("shingles", "others")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("others")
+    linked = bind(overlap, lambda shared: _reaches(shared, sizes, percent))
+    return both.where(linked).select(*pairs.columns)
 
 
-def candidates_between_clans(sets: DataFrame, percent: int) -> DataFrame:
-    """``(node, neighbour)`` for all similar sets of different clans, and few others.
+def links_between_clans(
+    sets: DataFrame, percent: int, comparisons_per_set: int = 200
+) -> Iterator[DataFrame]:
+    """Tables of verified ``(node, neighbour)`` links that join all clans with similar sets.
 
     ``sets`` is a stored table of ``node``, ``shingles`` and ``clan``, a ``(weight, node)`` struct
     that should be greatest for the largest clans. Their members are only ever looked up, so a huge
-    clan is not compared with itself.
+    clan is not compared with itself. ``comparisons_per_set`` changes the work, not what is joined.
     """
+    entries = materialize(_prefix_entries(sets, percent))
+    budget, cell_size = comparisons_per_set * sets.count(), _FIRST_CELL
+    while True:
+        entries = materialize(_with_crowds(entries, percent))
+        seekers = materialize(entries.where("seeks"))
+        comparisons, largest = seekers.agg(F.sum("crowd"), F.max("crowd")).first()
+        if not comparisons:
+            return
+        if comparisons <= budget or largest <= cell_size:
+            pairs = _plausible(seekers, entries, percent, cells=F.lit(1))
+            yield verified(pairs.select("node", "neighbour").distinct(), sets, percent)
+            return
+
+        pairs = _plausible(seekers, entries, percent, cells=F.ceil(F.col("crowd") / cell_size))
+        partner, tie_break = F.struct("neighbour", "other_clan"), F.xxhash64("node", "neighbour")
+        two_partners = F.array(
+            F.max_by(partner, F.struct("other_clan", "closeness", tie_break)),
+            F.max_by(partner, F.struct("closeness", tie_break)),
+        )
+        tries = pairs.groupBy("node", "clan").agg(F.array_distinct(two_partners).alias("partners"))
+        links = materialize(
+            verified(tries.select("node", "clan", F.inline("partners")), sets, percent)
+        )
+        yield links.select("node", "neighbour")
+        entries, cell_size = _with_merged_clans(entries, links), cell_size * _CELL_GROWTH
+
+
+def _reaches(overlap: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets with this overlap and sum of sizes have a Jaccard similarity of ``percent``."""
+    return 100 * overlap >= percent * (sizes - overlap)
+
+
+def _with_crowds(entries: DataFrame, percent: int) -> DataFrame:
+    """Each entry with the ``crowd`` of its token, and whether it ``seeks`` a partner there."""
+    others = F.struct(F.max("clan").alias("top"), F.min("size").alias("least")).alias("others")
+    tokens = per_key(entries, "token", F.count("*").alias("crowd"), others)
+    may_reach = _reaches(F.col("remaining"), F.col("size") + F.col("others.least"), percent)
+    seeks = (F.col("clan") < F.col("others.top")) & may_reach
+    return entries.drop("crowd").join(tokens, "token").withColumn("seeks", seeks).drop("others")
+
+
+def _plausible(seekers: DataFrame, entries: DataFrame, percent: int, cells: Column) -> DataFrame:
+    """The pairs within ``cells`` of each token that no cheap bound rules out."""
+    cell = F.pmod(F.xxhash64("token", "node"), cells).alias("cell")
+    pairs = seekers.select("token", cell, F.struct("*").alias("a")).join(
+        entries.select("token", cell, F.struct("*").alias("b")), ["token", "cell"]
+    )
+    a, b = F.col("a"), F.col("b")
+    # Each differing parity bit stands for at least one element that only one of the sets has.
+    unshared = sum(
+        F.bit_count(a.parities[word].bitwiseXOR(b.parities[word])) for word in range(_PARITY_WORDS)
+    )
+    sizes = a.size + b.size
+    overlap = F.least(a.remaining, b.remaining, F.shiftright(sizes - unshared, 1))
+    return pairs.where((a.clan < b.clan) & _reaches(overlap, sizes, percent)).select(
+        "a.node",
+        "a.clan",
+        b.node.alias("neighbour"),
+        b.clan.alias("other_clan"),
+        (1 - unshared / sizes).alias("closeness"),
+    )
+
+
+def _with_merged_clans(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Linked clans become the greatest of them."""
+    leaders = connected_components(links.selectExpr("clan.node", "other_clan.node AS neighbour"))
+    clans = links.selectExpr("explode(array(clan, other_clan)) AS clan").distinct()
+    led = materialize(clans.join(leaders, F.col("clan.node") == F.col("node")))
+    greatest = per_key(led, "leader", F.max("clan").alias("merged"))
+    renamed = entries.join(led.join(greatest, "leader").select("clan", "merged"), "clan", "left")
+    return renamed.withColumn("clan", F.coalesce("merged", "clan")).drop("merged")
+
+
+def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     blocks = in_blocks(sets, F.size("shingles"), _BLOCK_SHINGLES).groupBy("block")
     same_shingle = Window.partitionBy("shingle")
     shared = (
@@ -48,30 +139,10 @@ def candidates_between_clans(sets: DataFrame, percent: int) -> DataFrame:
         )
         .where("holders > 1")
     )
-    prefixes = materialize(
-        blocks.cogroup(shared.groupBy("block")).applyInArrow(
-            lambda block, shingles: _prefixes(block, shingles, percent), _PREFIXES
-        )
+    return blocks.cogroup(shared.groupBy("block")).applyInArrow(
+        lambda block, shingles: _prefixes(block, shingles, percent), _PREFIXES
     )
 
-    tokens = per_key(prefixes, "token", F.max("clan").alias("top"), F.min("size").alias("least"))
-    seekers = prefixes.join(tokens, "token").where(
-        (F.col("clan") < F.col("top"))
-        & reaches(F.col("remaining"), F.col("size") + F.col("least"), percent)
-    )
-    pairs = seekers.select("token", F.struct(*prefixes.columns).alias("a")).join(
-        prefixes.select("token", F.struct("*").alias("b")), "token"
-    )
-    a, b = F.col("a"), F.col("b")
-    # Each differing parity bit stands for at least one element that only one of the sets has.
-    unshared = sum(
-        F.bit_count(a.parities[word].bitwiseXOR(b.parities[word])) for word in range(_PARITY_WORDS)
-    )
-    sizes = a.size + b.size
-    overlap = F.least(a.remaining, b.remaining, F.shiftright(sizes - unshared, 1))
-    plausible = pairs.where((a.clan < b.clan) & reaches(overlap, sizes, percent))
-    return plausible.select(a.node.alias("node"), b.node.alias("neighbour")).distinct()
-
 
 def _elements(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All shingles of a block, and the row of each."""

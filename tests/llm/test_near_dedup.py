@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from sessionworth.llm.minhash import CirculantMinHash, shingle_sets
 from sessionworth.llm.near_dedup import drop_near_copies, find_near_copies
-from sessionworth.llm.prefix_join import candidates_between_clans
+from sessionworth.llm.prefix_join import links_between_clans
 from sessionworth.llm.tasks import ship_library
 from sessionworth.operators.small import small_table
 from tests.llm.samples import documents, edited, prose
@@ -26,6 +26,24 @@ def links(sets: list[set]) -> set[tuple[int, int]]:
     }
 
 
+def components(size: int, pairs) -> list[int]:
+    smallest = list(range(size))
+    for pair in pairs:
+        low, high = sorted(smallest[member] for member in pair)
+        if low < high:
+            smallest = [low if component == high else component for component in smallest]
+    return smallest
+
+
+def found_links(spark, texts: list[list[str]], clans: int, comparisons: int) -> set[tuple]:
+    ship_library(spark)
+    hashed = shingle_sets(pa.array(map(" ".join, texts)), 5)
+    rows = [(no, own.tolist(), {"weight": 0, "node": no % clans}) for no, own in enumerate(hashed)]
+    schema = "node long, shingles array<long>, clan struct<weight: long, node: long>"
+    tables = links_between_clans(small_table(spark, rows, schema), 75, comparisons)
+    return {tuple(sorted(pair)) for table in tables for pair in table.collect()}
+
+
 def crowds(rng: random.Random) -> list[list[str]]:
     """Near copies on both sides of the threshold, shared boilerplate, a chain and exact ties."""
     original, boilerplate, road, tie = (prose(rng, size, 10**9) for size in (90, 60, 500, 44))
@@ -65,16 +83,19 @@ def test_short_texts_are_one_shingle_and_wordless_ones_none():
     assert sets[2] == sets[3] != sets[4]
 
 
-def test_the_prefix_join_misses_no_link_between_clans_and_proposes_few_others(crowded):
-    ship_library(crowded)
+def test_the_prefix_join_misses_no_link_between_clans(crowded):
     texts = crowds(random.Random(3))
-    hashed = shingle_sets(pa.array(map(" ".join, texts)), 5)
-    rows = [(no, own.tolist(), {"weight": 0, "node": no % 7}) for no, own in enumerate(hashed)]
-    schema = "node long, shingles array<long>, clan struct<weight: long, node: long>"
-    found = candidates_between_clans(small_table(crowded, rows, schema), 75).collect()
     expected = {(a, b) for a, b in links(list(map(shingles, texts))) if a % 7 != b % 7}
-    assert expected <= {tuple(sorted(pair)) for pair in found}
-    assert len(found) < 3 * len(expected)
+    assert found_links(crowded, texts, clans=7, comparisons=10**9) == expected
+
+
+def test_a_dense_crowd_is_joined_by_few_of_its_links(spark):
+    rng = random.Random(5)
+    original = prose(rng, 200, 10**9)
+    texts = crowds(rng) + [edited(rng, original, 3) for _ in range(600)]
+    every_link, found = links(list(map(shingles, texts))), found_links(spark, texts, 10**9, 100)
+    assert found <= every_link and len(found) < 3 * len(texts) < len(every_link) / 10
+    assert components(len(texts), found) == components(len(texts), every_link)
 
 
 def test_crowded_buckets_give_the_components_of_all_pairs(crowded):
@@ -82,11 +103,7 @@ def test_crowded_buckets_give_the_components_of_all_pairs(crowded):
     texts = crowds(rng)
     texts += [texts[0]] * 150
     rng.shuffle(texts)
-    expected = list(range(len(texts)))
-    for pair in links(list(map(shingles, texts))):
-        low, high = sorted(expected[member] for member in pair)
-        if low < high:
-            expected = [low if component == high else component for component in expected]
+    expected = components(len(texts), links(list(map(shingles, texts))))
     result = find_near_copies(documents(crowded, list(enumerate(map(" ".join, texts)))))
     assert [row.component_id for row in result.orderBy("doc_id").collect()] == expected
 
