@@ -9,12 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sessionworth.llm.arrays import bounds_of, ranges, text_slices
+from sessionworth.llm.arrays import bounds_of, mix, ranges, text_slices
 from sessionworth.llm.tasks import ship_library
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -24,8 +25,8 @@ _ID = np.dtype("<u4")
 _MAYBE_WHITE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 _BEGINS_WORD = bytes(byte > ord(" ") and byte not in _MAYBE_WHITE_SPACE for byte in range(256))
 
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED = 48
+# Words are remembered in a table of about 50 MB. A slot holds a word, its length and its ids.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 1 << 20, 24, 12
 _WORDS_PER_CALL = 200
 
 
@@ -80,8 +81,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
-        self._known: dict[bytes, bytes] = {}
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._slot_words = np.zeros((_SLOTS, _SLOT_BYTES // 8), np.uint64)
+        self._slot_sizes = np.zeros(_SLOTS, np.uint8)
+        self._slot_ids = np.zeros((_SLOTS, _SLOT_IDS), np.min_scalar_type(len(self._token_bytes)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
@@ -90,42 +94,51 @@ class Encoder:
         if not self._by_word:
             return self._encode_whole(raw)
         data, text_starts = b"".join(raw), bounds_of(np.fromiter(map(len, raw), np.int64))
-        cuts = np.zeros(len(data) + 1, bool)
-        begins_word = np.frombuffer(data.translate(_BEGINS_WORD), bool)
-        cuts[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & begins_word[1:]
-        cuts[text_starts - 1] = False
+        cuts = _opens_word(data, text_starts)
         cuts[text_starts] = True
         starts = np.flatnonzero(cuts)
 
         words = _binary(data, starts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        places = bounds_of(np.fromiter(map(len, encoded), np.int64) // _ID.itemsize)
         numbers = words.indices.to_numpy()
-        sizes = np.diff(places)[numbers]
-        ids = np.frombuffer(b"".join(encoded), _ID)[ranges(places[numbers], sizes)]
+        examples = np.empty(len(words.dictionary), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        pool, firsts, sizes = self._encode_words(data, starts[examples], np.diff(starts)[examples])
+        sizes = sizes[numbers]
+        ids = pool[ranges(firsts[numbers], sizes)]
         return ids, bounds_of(sizes)[np.searchsorted(starts, text_starts)]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of each word. New words are strung together into few calls."""
-        encoded = list(map(self._known.get, words))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
-        calls: list[list[bytes]] = [[]]
-        for word in map(words.__getitem__, new):
-            may_follow = len(word) > 1 and word[0] == ord(" ") and _BEGINS_WORD[word[1]]
-            if may_follow and len(calls[-1]) < _WORDS_PER_CALL:
-                calls[-1].append(word)
-            else:
-                calls.append([word])
-        ids, _ = self._encode_whole([b"".join(call) for call in calls])
-        word_starts = bounds_of(np.fromiter(map(len, chain.from_iterable(calls)), np.int64))
-        token_starts = bounds_of(self._token_bytes[ids].astype(np.int64))
-        packed, bounds = ids.tobytes(), np.searchsorted(token_starts, word_starts) * _ID.itemsize
-        has_room = len(self._known) + len(new) <= _REMEMBERED_WORDS
-        for number, (first, end) in zip(new, pairwise(bounds.tolist()), strict=True):
-            encoded[number] = packed[first:end]
-            if has_room and len(words[number]) <= _LONGEST_REMEMBERED:
-                self._known[words[number]] = encoded[number]
-        return encoded
+    def _encode_words(
+        self, data: bytes, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and the first place and number of each word's. New words evict old."""
+        octets = np.frombuffer(data + bytes(_SLOT_BYTES), np.uint8)
+        keys = sliding_window_view(octets, _SLOT_BYTES)[starts]
+        keys *= np.arange(_SLOT_BYTES) < lengths[:, None]
+        keys[:, -1] = np.minimum(lengths, _SLOT_BYTES)
+        keys = keys.view(np.uint64)
+        slots = (mix(keys).sum(axis=1) % _SLOTS).astype(np.int64)
+        new = np.flatnonzero((self._slot_words.take(slots, axis=0) != keys).any(axis=1))
+
+        spelled = octets[ranges(starts[new], lengths[new])].tobytes()
+        new_ids, bounds = self._encode_new(spelled, bounds_of(lengths[new]))
+        pool = np.append(new_ids, self._slot_ids.take(slots, axis=0))
+        firsts = len(new_ids) + _SLOT_IDS * np.arange(len(slots))
+        sizes = self._slot_sizes[slots].astype(np.int64)
+        firsts[new], sizes[new] = bounds[:-1], np.diff(bounds)
+
+        fitting = new[(lengths[new] < _SLOT_BYTES) & (sizes[new] <= _SLOT_IDS)]
+        taken, winners = np.unique(slots[fitting], return_index=True)
+        kept = fitting[winners]
+        self._slot_words[taken], self._slot_sizes[taken] = keys[kept], sizes[kept]
+        self._slot_ids[taken] = pool.take(firsts[kept, None] + np.arange(_SLOT_IDS), mode="clip")
+        return pool, firsts, sizes
+
+    def _encode_new(self, words: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, and their bounds. Those that open with a space share a call."""
+        begins_call = ~_opens_word(words, bounds)[bounds]
+        begins_call[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole([words[a:b] for a, b in pairwise(bounds[begins_call])])
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
     def _encode_whole(self, raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts = [text.decode() for text in raw]
@@ -154,6 +167,15 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
+def _opens_word(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """For each offset and the end, whether it is a space before a word of the same text."""
+    opens = np.zeros(len(data) + 1, bool)
+    begins_word = np.frombuffer(data.translate(_BEGINS_WORD), bool)
+    opens[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & begins_word[1:]
+    opens[bounds - 1] = False
+    return opens
+
+
 def _binary(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from sessionworth.llm import tokens
 from sessionworth.llm.packing import assemble_sequences, pack_best_fit
 from sessionworth.llm.plans import TOKENIZER
 from sessionworth.llm.tokens import Encoder, token_pieces, tokenizer_path
@@ -59,6 +60,14 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [plain_ids(t, name) for t in texts]
 
 
+def test_words_that_evict_each_other_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOTS", 50)
+    encoder = Encoder(Path(tokenizer_path(TOKENIZER)).read_text(encoding="utf-8"))
+    near_the_slot_size = " ".join("a" * size + end for size in range(18, 28) for end in "bc\0")
+    for text in [near_the_slot_size] * 2 + [text for _, text in messy_corpus()]:
+        assert encoder.encode(pa.array([text], pa.string()))[0].tolist() == plain_ids(text)
+
+
 def test_sequences_give_back_every_document(spark):
     rows = messy_corpus()
     pieces = token_pieces(documents(spark, rows), tokenizer_path(TOKENIZER), 2, piece_tokens=256)
