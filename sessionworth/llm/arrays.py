@@ -1,7 +1,9 @@
 """NumPy and Arrow idioms shared by the steps that run inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from functools import lru_cache
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +63,18 @@ def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in consecutive small slices, at least one. No text is cut."""
+    """The texts in consecutive small slices, at least one. No text is cut.
+
+    Workers outlive their tasks, so freed memory then goes back to the operating system.
+    """
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for first, end in pairwise(run_bounds(starts // _SLICE_BYTES) if len(texts) else (0, 0)):
         yield texts[first:end]
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+@lru_cache(maxsize=1)
+def kept_by_worker(build: Callable[[Any], Any], source: Hashable) -> Any:
+    """``build(source)``, shared by a worker's tasks until any operator needs another such table."""
+    return build(source)

@@ -1,7 +1,6 @@
 """Shingle sets and their circulant MinHash signatures (Li and Li, 2022)."""
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -10,7 +9,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_digest
 
-from sessionworth.llm.arrays import distinct, mix, text_slices
+from sessionworth.llm.arrays import distinct, kept_by_worker, mix, text_slices
 from sessionworth.llm.words import BETWEEN_SPACES_LOWER, Words
 
 _SHINGLES_AT_ONCE = 1024
@@ -47,7 +46,7 @@ class CirculantMinHash(NamedTuple):
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The signature of a set."""
-        shuffle, shifts = _permutations(self)
+        shuffle, shifts = kept_by_worker(_permutations, self)
         places = shuffle[shingles % self.universe]
         least = np.full(shifts.shape[1], self.universe, np.int32)
         for first in range(0, len(places), _SHINGLES_AT_ONCE):
@@ -63,7 +62,6 @@ class CirculantMinHash(NamedTuple):
         return keys.view(np.int64)
 
 
-@lru_cache(maxsize=1)
 def _permutations(family: CirculantMinHash) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view whose row ``i`` is the second at ``i`` under all shifts."""
     random, size = np.random.RandomState(family.seed), family.bands * family.band_rows

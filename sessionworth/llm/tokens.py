@@ -3,7 +3,6 @@
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sessionworth.llm.arrays import bounds_of, mix, ranges, text_slices
+from sessionworth.llm.arrays import bounds_of, kept_by_worker, mix, ranges, text_slices
 from sessionworth.llm.tasks import ship_library
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -53,7 +52,7 @@ def token_pieces(
     )
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = kept_by_worker(Encoder, definition.value)
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts in text_slices(batch["text"]):
@@ -147,12 +146,6 @@ class Encoder:
         return ids, bounds_of(np.fromiter(map(len, encodings), np.int64))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder for all tasks of a worker, so that they share the words it remembers."""
-    return Encoder(definition)
-
-
 def _splits_at_words(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
