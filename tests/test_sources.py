@@ -85,6 +85,16 @@ def test_predictions_are_written_in_order_and_replaced_by_the_next_run(crowded,
     assert len(list(tmp_path.glob("submission/part-*"))) == 1 and (tmp_path / "keep.txt").exists()
 
 
+def test_earlier_submissions_are_kept_in_order(spark, tmp_path):
+    for value in (1.0, 2.0, 3.0):
+        rows = small_table(spark, [("a", value)], "user_session string, session_value double")
+        write_predictions(rows, str(tmp_path))
+    folders = ["earlier_submissions/1", "earlier_submissions/2", "submission"]
+    values = [read_predictions(spark, f"{tmp_path}/{name}").first()[LABEL] for name in folders]
+    assert values == [1.0, 2.0, 3.0]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["earlier_submissions", "submission"]
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     notes = tmp_path / "submission" / "notes.txt"
     notes.parent.mkdir()
