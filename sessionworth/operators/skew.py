@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _MIN_PIECES = 16
@@ -99,3 +99,13 @@ def spread_join(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, to be joined back to rows among which a key may be hot.
+
+    The result forgets its partitioning, because adaptive execution only splits a hot key when both
+    sides of a join come straight from a shuffle.
+    """
+    grouped = rows.groupBy(F.col(key).alias("_key"))
+    return grouped.agg(F.first(key).alias(key), *aggregates).drop("_key")
