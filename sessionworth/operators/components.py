@@ -8,7 +8,7 @@ factor, so the number of passes grows with the logarithm of the longest chain.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionworth.operators.skew import KeySample, spread_join
+from sessionworth.operators.skew import KeySample, per_key, spread_join
 from sessionworth.sources.scratch import materialize
 
 
@@ -42,9 +42,8 @@ def _leaders(edges: DataFrame, sample: KeySample, seed: int) -> DataFrame:
     def ranked(node: str) -> Column:
         return F.expr(f"named_struct('rank', xxhash64({seed}, {node}), 'id', {node})")
 
-    one_link = edges.groupBy("node").agg(
-        F.min(F.least(ranked("node"), ranked("neighbour"))).alias("best")
-    )
+    best = F.min(F.least(ranked("node"), ranked("neighbour"))).alias("best")
+    one_link = per_key(edges, "node", best)
     return (
         spread_join(edges, one_link, "node", sample, spread_by=["neighbour"])
         .groupBy("neighbour")
