@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionworth.llm.arrays import as_lists, as_structs, distinct, ranges, run_bounds, text_slices
 from sessionworth.llm.columns import document_key, without_spans, words_in
-from sessionworth.llm.tasks import ship_library
+from sessionworth.llm.tasks import prepare_tasks
 from sessionworth.llm.words import ALPHANUMERIC_LOWER, SPANS, Words
 from sessionworth.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def find_contamination(
     bound nothing is shuffled; a larger benchmark takes one scan per part and a join.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("document"))
     no_spans, no_items = F.array().cast(SPANS), F.array().cast("array<string>")
 

@@ -18,9 +18,10 @@ from sessionworth.llm.arrays import as_lists, as_structs
 from sessionworth.llm.columns import document_key
 from sessionworth.llm.minhash import CirculantMinHash, shingle_sets
 from sessionworth.llm.prefix_join import links_between_clans, verified
-from sessionworth.llm.tasks import per_key, ship_library
+from sessionworth.llm.tasks import prepare_tasks
 from sessionworth.operators.components import connected_components
 from sessionworth.operators.key_filter import narrow_to
+from sessionworth.operators.skew import per_key
 from sessionworth.sources.scratch import materialize
 
 _BROADCAST_COPIES = 1_000_000
@@ -41,7 +42,7 @@ def find_near_copies(
     for every row; other columns are ignored. A text that is null or has no words is linked with
     nothing. Rows that share an id are judged by their own texts, and a null id ranks last.
     """
-    ship_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     sketches = materialize(
         texts.select(

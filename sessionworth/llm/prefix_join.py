@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from sessionworth.llm.arrays import as_lists, bounds_of, mix, run_bounds
 from sessionworth.llm.columns import bind
-from sessionworth.llm.tasks import in_blocks, per_key
+from sessionworth.llm.tasks import in_blocks
 from sessionworth.operators.components import connected_components
+from sessionworth.operators.skew import per_key
 from sessionworth.sources.scratch import materialize
 
 _HOLDERS = "block long, shingle long, holders long, token long"

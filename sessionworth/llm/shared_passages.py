@@ -30,7 +30,7 @@ from xxhash import xxh3_128_digest
 
 from sessionworth.llm.arrays import mix, run_bounds
 from sessionworth.llm.columns import without_spans, words_in
-from sessionworth.llm.tasks import in_blocks, ship_library
+from sessionworth.llm.tasks import in_blocks, prepare_tasks
 from sessionworth.llm.words import SPANS, Words, minimisers
 
 # From a shard's passages and the ranks of their documents to the first and end words of matches:
@@ -65,7 +65,7 @@ def cut_repeats(
     """
     if not 1 <= anchor_words <= width:
         raise ValueError("an anchor needs between one word and those of a window")
-    ship_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     steps = _Steps(matcher, width, anchor_words, sizes)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     blocks = in_blocks(texts, F.octet_length("text"), sizes.block_bytes).groupBy("block")

@@ -1,4 +1,4 @@
-"""Getting code and even shares of rows to tasks."""
+"""Getting code, small batches and even shares of rows to tasks."""
 
 import io
 from pathlib import Path
@@ -15,13 +15,23 @@ _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "sessionworth-tasks.zip"
 _shipping = Lock()
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 # Small tables get smaller blocks, down to this fraction, so that every task has several.
 _SMALLEST_FRACTION = 64
 _BLOCKS_PER_PARTITION = 4
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this package, even where it is not installed on them."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let executors import this package, and have Spark hand them texts in small batches.
+
+    A batch is held several times over outside the heap, by the JVM and by its Python worker, and
+    Spark's default fills it with tens of megabytes of documents. A limit that the session names
+    itself is left alone.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
@@ -55,13 +65,3 @@ def in_blocks(rows: DataFrame, size: Column, block_size: int) -> DataFrame:
     for_balance = min(_BLOCKS_PER_PARTITION * partitions, _SMALLEST_FRACTION * total // block_size)
     block = F.pmod(F.xxhash64(*rows.columns), F.lit(max(total // block_size + 1, for_balance)))
     return rows.withColumn("block", block).repartition("block")
-
-
-def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """One row of aggregates per key, to be joined back to rows among which a key may be hot.
-
-    The result forgets its partitioning, because adaptive execution only splits a hot key when both
-    sides of a join come straight from a shuffle.
-    """
-    grouped = rows.groupBy(F.col(key).alias("_key"))
-    return grouped.agg(F.first(key).alias(key), *aggregates).drop("_key")

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sessionworth.llm.arrays import bounds_of, kept_by_worker, mix, ranges, text_slices
-from sessionworth.llm.tasks import ship_library
+from sessionworth.llm.tasks import prepare_tasks
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
@@ -46,7 +46,7 @@ def token_pieces(
     Every row is a document, also with a null or repeated id; other columns are ignored. A null or
     empty text gives ``end_id`` alone.
     """
-    ship_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(
         Path(tokenizer_file).read_text(encoding="utf-8")
     )

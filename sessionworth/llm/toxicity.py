@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionworth.llm.arrays import as_lists, as_structs, mix, run_bounds, text_slices
 from sessionworth.llm.pu_learning import SparseRows, fit_non_negative_pu, sigmoid
-from sessionworth.llm.tasks import ship_library
+from sessionworth.llm.tasks import prepare_tasks
 from sessionworth.llm.words import ALPHANUMERIC_LOWER, Words
 from sessionworth.sources.scratch import materialize
 
@@ -88,7 +88,7 @@ class ToxicityModel:
         """
         if prior is not None and not 0 < prior < 1:
             raise ValueError("the prior must lie strictly between 0 and 1")
-        ship_library(documents.sparkSession)
+        prepare_tasks(documents.sparkSession)
         if prior is None:
             toxic, labelled = labels.selectExpr("count_if(toxic = 1)", "count(toxic)").first()
             prior = (toxic + 1) / (labelled + 2)
@@ -108,7 +108,7 @@ class ToxicityModel:
         Columns of those names are replaced and others kept. A null or empty text gets the lowest
         score there is.
         """
-        ship_library(documents.sparkSession)
+        prepare_tasks(documents.sparkSession)
         vocabulary, bias = _Vocabulary(self.terms, self.weights), self.bias
 
         @F.arrow_udf("double")

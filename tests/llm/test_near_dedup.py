@@ -9,7 +9,7 @@ import pyarrow as pa
 from sessionworth.llm.minhash import CirculantMinHash, shingle_sets
 from sessionworth.llm.near_dedup import drop_near_copies, find_near_copies
 from sessionworth.llm.prefix_join import links_between_clans
-from sessionworth.llm.tasks import ship_library
+from sessionworth.llm.tasks import prepare_tasks
 from sessionworth.operators.small import small_table
 from tests.llm.samples import documents, edited, prose
 
@@ -36,7 +36,7 @@ def components(size: int, pairs) -> list[int]:
 
 
 def found_links(spark, texts: list[list[str]], clans: int, comparisons: int) -> set[tuple]:
-    ship_library(spark)
+    prepare_tasks(spark)
     hashed = shingle_sets(pa.array(map(" ".join, texts)), 5)
     rows = [(no, own.tolist(), {"weight": 0, "node": no % clans}) for no, own in enumerate(hashed)]
     schema = "node long, shingles array<long>, clan struct<weight: long, node: long>"

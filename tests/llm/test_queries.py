@@ -29,6 +29,13 @@ def test_a_query_equals_its_statement(spark, request, query, folder):
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATEMENTS[query]))
 
 
+@pytest.mark.parametrize("query", [query for query in STATEMENTS if query not in BUILT_IN_ONLY])
+def test_results_do_not_depend_on_the_size_of_batches(spark, messy_dir, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2k")
+    assert_same_rows(query(session, messy_dir), run_sql(messy_dir, STATEMENTS[query]))
+
+
 @pytest.mark.parametrize("query", [*STATEMENTS, *OTHERS])
 def test_empty_tables_give_no_rows(spark, blank_dir, capsys, query):
     result = query(spark, blank_dir)
