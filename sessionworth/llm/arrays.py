@@ -1,7 +1,6 @@
 """NumPy and Arrow idioms shared by the steps that run inside tasks."""
 
 from collections.abc import Callable, Hashable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 from typing import Any
 
@@ -15,6 +14,8 @@ _SLICE_BYTES = 1 << 20
 # The shifts and multipliers of the SplitMix64 finalizer.
 _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
+_kept: dict[tuple, Any] = {}
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit numbers."""
@@ -70,11 +71,21 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for first, end in pairwise(run_bounds(starts // _SLICE_BYTES) if len(texts) else (0, 0)):
         yield texts[first:end]
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    _release_freed_memory()
 
 
-@lru_cache(maxsize=1)
 def kept_by_worker(build: Callable[[Any], Any], source: Hashable) -> Any:
-    """``build(source)``, shared by a worker's tasks until any operator needs another such table."""
-    return build(source)
+    """``build(source)``, shared by a worker's tasks until any operator needs another such table.
+
+    The old table goes before the new one is built, so a worker never holds both.
+    """
+    if (build, source) not in _kept:
+        _kept.clear()
+        _release_freed_memory()
+        _kept[build, source] = build(source)
+    return _kept[build, source]
+
+
+def _release_freed_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -65,5 +65,9 @@ class CirculantMinHash(NamedTuple):
 def _permutations(family: CirculantMinHash) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view whose row ``i`` is the second at ``i`` under all shifts."""
     random, size = np.random.RandomState(family.seed), family.bands * family.band_rows
-    first, second = (random.permutation(family.universe).astype(np.int32) for _ in range(2))
-    return first, sliding_window_view(np.concatenate([second[-size:], second]), size)
+    first = np.arange(family.universe, dtype=np.int32)
+    wrapped = np.arange(-size, family.universe, dtype=np.int32)
+    random.shuffle(first)
+    random.shuffle(wrapped[size:])
+    wrapped[:size] = wrapped[-size:]
+    return first, sliding_window_view(wrapped, size)
