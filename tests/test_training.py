@@ -1,5 +1,8 @@
 """Real fits on a made-up matrix: boosting helps, restraints act, and results can be repeated."""
 
+from threading import Condition
+
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from sessionworth.learning.search import Search
 from sessionworth.learning.stack import tuning_set
 from sessionworth.learning.training import TrainingSet, as_vectors, score
 from sessionworth.learning.trees import TreeSetting
+from sessionworth.operators.concurrency import map_concurrently
 from sessionworth.schema import LABEL
 from tests.comparing import assert_same_rows
 
@@ -67,3 +71,34 @@ def test_recorded_trials_are_not_reused_for_other_features(spark, tmp_path):
     (blind,) = search(matrix.withColumn("features", F.array_repeat(F.lit(0.0), 4))).run()
     assert blind.mse > 1.2 * informed.mse
     assert search(matrix.repartition(3)).record().count() == 1
+
+
+class Overlap:
+    """Stands in for a regressor, and records how many of its fits ran at once."""
+
+    def __init__(self):
+        self.running, self.most, self._changed = 0, 0, Condition()
+
+    def copy(self):
+        return self
+
+    def fit(self, rows):
+        with self._changed:
+            self.running += 1
+            self.most = max(self.most, self.running)
+            self._changed.notify_all()
+            self._changed.wait_for(lambda: self.most == 4, timeout=0.5)
+            self.running -= 1
+
+
+@pytest.mark.parametrize(
+    ("rows", "width", "at_once"), [(100, 4, 4), (2_000, 4, 2), (20_000, 4, 1), (2_000, 200, 1)]
+)
+def test_only_as_many_fits_run_at_once_as_the_cache_holds(spark, rows, width, at_once):
+    session, regressor = spark.newSession(), Overlap()
+    per_core = 1 / spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sessionworth.fitCacheMbPerCore", str(per_core))
+    features = F.array_repeat(F.col(LABEL), width)
+    training = TrainingSet.of(additive_matrix(session, rows).withColumn("features", features))
+    map_concurrently(session, training.fit, [regressor] * 4)
+    assert regressor.most == at_once
