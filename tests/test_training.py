@@ -102,3 +102,11 @@ def test_only_as_many_fits_run_at_once_as_the_cache_holds(spark, rows, width, at
     training = TrainingSet.of(additive_matrix(session, rows).withColumn("features", features))
     map_concurrently(session, training.fit, [regressor] * 4)
     assert regressor.most == at_once
+
+
+def test_fits_of_different_training_sets_share_the_cache(spark):
+    session, regressor = spark.newSession(), Overlap()
+    session.conf.set("spark.sessionworth.fitCacheMbPerCore", "0")
+    sets = [TrainingSet.of(additive_matrix(session, 100, first)) for first in (0, 100, 200)]
+    map_concurrently(session, lambda training: training.fit(regressor), sets)
+    assert regressor.most == 1
