@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionworth.features import sessions, users
 from sessionworth.features.preparation import Preparation, prepare_logs
-from sessionworth.features.table import Lag, build_features, with_named_counts
+from sessionworth.features.table import Lag, build_features, feature_table, summarize, with_named_counts
 from sessionworth.functions.times import parse_time
 from sessionworth.schema import LABEL, VISIT_KEY, Funnel
 from sessionworth.sources.tables import read_table
@@ -171,6 +171,14 @@ def test_the_log_is_read_twice_even_with_hot_keys(crowded, odd_dir):
     assert rows_read.value == 2 * events.count()
 
 
+def test_a_crawlers_products_are_counted_in_parts_and_shown_whole(crowded):
+    rows = [event("crawler", product=f"p{no % 900}", category=f"c{no % 7}") for no in range(1_800)]
+    visits = summarize(log_of(crowded, rows + [event(f"s{no}") for no in range(1_000)]))
+    assert visits.totals.agg(F.max("unique_products")).first()[0] < 200
+    counts = feature_table(visits).groupBy("unique_products", "unique_categories").count()
+    assert sorted(counts.collect()) == [(1, 1, 1_000), (900, 7, 1)]
+
+
 def test_plans_are_as_wide_for_a_thousand_event_types_as_for_ten(spark, capsys):
     def widths(types: int) -> list[int]:
         events = log_of(spark, [event(f"s{no % 50}", kind=f"t{no % types}") for no in range(1_000)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionworth.operators.components import connected_components
 from sessionworth.operators.concurrency import map_concurrently
-from sessionworth.operators.distinct import one_per_key
+from sessionworth.operators.distinct import distinct_count_parts, one_per_key
 from sessionworth.operators.key_filter import narrow_to
 from sessionworth.operators.least_squares import fit_least_squares, held_out_errors, moments_by
 from sessionworth.operators.medians import exact_medians
@@ -137,6 +137,18 @@ def test_a_stream_sheds_copies_of_a_hot_key_before_its_shuffle(spark, tmp_path):
     assert state["customMetrics"]["numDroppedDuplicateRows"] < 100
 
 
+def test_distinct_counts_of_a_hot_key_come_in_small_parts_that_add_up(crowded):
+    rows = lopsided(crowded, 6_000).selectExpr(
+        "key", "string(id % 1000) AS item", "if(id % 20 < 10, NULL, id % 700) AS shelf"
+    )
+    sample = KeySample.of_counted(rows.groupBy("key").count(), "key", "count")
+    parts = distinct_count_parts(rows, "key", {"items": "item", "shelves": "shelf"}, sample)
+    added = parts.groupBy("key").agg(F.sum("items").alias("a"), F.sum("shelves").alias("b"))
+    counts = F.count_distinct("item").alias("a"), F.count_distinct("shelf").alias("b")
+    assert_same_rows(added, rows.where("key IS NOT NULL").groupBy("key").agg(*counts))
+    assert max(parts.agg(F.max("items"), F.max("shelves")).first()) < 250
+
+
 def test_the_key_filter_keeps_all_rows_of_the_wanted_keys(spark):
     rows = lopsided(spark, 3_000)
     wanted = small_table(spark, [("hot",), (None,), ("17",), ("absent",)], "key string")
