@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sessionworth.features import history
-from sessionworth.features.table import USER_FEATURES, Lag, feature_table
+from sessionworth.features.table import Lag, feature_table, session_table
 from sessionworth.features.totals import Rollup
 from sessionworth.features.visits import BY_ID, Visits
 from sessionworth.operators.key_filter import having_keys
@@ -59,10 +59,10 @@ class Reach:
 
         sessions = links.selectExpr(f"{_BOTH_ENDS} AS user_session").union(changed.select(*BY_ID))
         visits = self._load(sessions.where("user_session IS NOT NULL"), *BY_ID)
-        rows = feature_table(visits, Lag.ID, also=[*also, "deciding_user"])
+        rows = session_table(visits, [*also, "deciding_user"])
         # A session takes its previous value from one user, so only that user's link revises it.
         revised = links.select(*VISIT_KEY).union(members).toDF("user_session", "deciding_user")
-        return having_keys(rows, revised, *revised.columns).drop("deciding_user", *USER_FEATURES)
+        return having_keys(rows, revised, *revised.columns).drop("deciding_user")
 
     def latest_values(self) -> DataFrame:
         """The current latest session of every user who took part in a changed session."""

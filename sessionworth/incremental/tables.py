@@ -16,13 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionworth.features import formulas
-from sessionworth.features.table import (
-    LAG_FEATURE,
-    USER_FEATURES,
-    Lag,
-    feature_rollup,
-    feature_table,
-)
+from sessionworth.features.table import LAG_FEATURE, USER_FEATURES, feature_rollup, session_table
 from sessionworth.features.totals import (
     FUNNEL,
     FUNNEL_COUNTS,
@@ -36,7 +30,7 @@ from sessionworth.features.totals import (
     counted,
 )
 from sessionworth.features.visits import Visits
-from sessionworth.features.vocabulary import event_types, type_totals
+from sessionworth.features.vocabulary import event_types
 from sessionworth.incremental.reach import TOTALS, Reach
 from sessionworth.operators.concurrency import concurrently
 from sessionworth.operators.skew import KeySample, spread_join
@@ -54,6 +48,8 @@ _DELIVERY = "unix_micros(timestamp(delivered_at))"
 
 _LATE_ROWS = (counted("late_rows", "is_late", per_visit=True),)
 _PER_USER_AND_TYPE = Rollup(["user_id", "event_type"], ROWS + PRODUCTS, SESSION_COUNT)
+_TYPED = "collect_list(struct(event_type, event_rows)) FILTER (WHERE event_type IS NOT NULL)"
+_USER_TYPE_TOTALS = f"if(size({_TYPED}) > 0, map_from_entries({_TYPED}), NULL) AS user_type_totals"
 _IS_NEW = "own_late_rows = own_event_rows AS is_new"
 _MERGE_ACTION = """
     CASE late_rows WHEN 0 THEN 'kept' WHEN event_rows THEN 'inserted' ELSE 'updated' END
@@ -70,7 +66,7 @@ class StoredTable(ABC):
 
     def load(self, events: DataFrame) -> None:
         """Write the table from a labelled log. A table that is already there is left as it is."""
-        store = self._store()
+        store = self._store(bulk=True)
         if TOTALS not in store:
             with temporary_tables(self._spark):
                 self._take_in(store, events.withColumn("is_late", F.lit(False)))
@@ -108,8 +104,8 @@ class StoredTable(ABC):
     def _rollup(self, store: TableStore) -> Rollup:
         """The totals that the table keeps."""
 
-    def _store(self) -> TableStore:
-        store = TableStore(self._spark, self._path)
+    def _store(self, bulk: bool = False) -> TableStore:
+        store = TableStore(self._spark, self._path, bulk=bulk)
         store.claim(kind=self.kind, funnel=list(self._funnel))
         return store
 
@@ -121,9 +117,13 @@ class StoredTable(ABC):
 
     def _take_in(self, store: TableStore, events: DataFrame) -> DataFrame:
         """Add the events to their keys' totals, and return the new totals of those keys."""
+        add_ids = partial(self._add_ids, store, events)
+        return _add_up(store, TOTALS, self._rollup(store), events, add_ids)
+
+    def _add_ids(self, store: TableStore, events: DataFrame) -> DataFrame:
+        """Store and return the ids that the distinct counts have not seen before."""
         rollup = self._rollup(store)
-        add_ids = partial(store.add_new, _IDS, rollup.ids(events), rollup.id_key)
-        return _add_up(store, TOTALS, rollup, events, add_ids)
+        return store.add_new(_IDS, rollup.ids(events), rollup.id_key)
 
 
 class SessionTable(StoredTable):
@@ -175,11 +175,9 @@ class FeatureTable(StoredTable):
         """The current features, with ``is_new`` on the visits that only late events have."""
         store = self._open()
         visits, totals = store.read(_FEATURES), store.read(_USER_TOTALS)
-        types = type_totals(totals, "user_id").toDF("user_id", "user_type_totals")
         counts = formulas.type_counts(store.progress["event_types"], "user_")
         users = (
-            _PER_USER_AND_TYPE.merge(totals, by=["user_id"])
-            .join(types, "user_id", "left")
+            _PER_USER_AND_TYPE.merge(totals, by=["user_id"], also=[_USER_TYPE_TOTALS])
             .withColumns(formulas.user_average() | counts)
             .select("user_id", *USER_FEATURES)
         )
@@ -193,6 +191,13 @@ class FeatureTable(StoredTable):
         rollup = feature_rollup(store.progress["event_types"], labelled=True, funnel=self._funnel)
         return replace(rollup, measures=(*rollup.measures, *_LATE_ROWS))
 
+    def _add_ids(self, store: TableStore, events: DataFrame) -> DataFrame:
+        if _IDS in store:
+            return super()._add_ids(store, events)
+        # Stored side by side, a session's ids compress well and are counted before any shuffle.
+        rollup = self._rollup(store)
+        return store.add_new(_IDS, rollup.gathered_ids(events), rollup.id_key, ["user_session"])
+
     def _take_in(self, store: TableStore, events: DataFrame) -> DataFrame:
         is_first = _FEATURES not in store
         if is_first:
@@ -212,8 +217,7 @@ class FeatureTable(StoredTable):
         )
         rollup = self._rollup(store)
         if is_first:
-            visits = Visits.from_totals(changed, rollup)
-            features = feature_table(visits, Lag.ID, also=[_IS_NEW]).drop(*USER_FEATURES)
+            features = session_table(Visits.from_totals(changed, rollup), [_IS_NEW])
         else:
             features = Reach(store, rollup, changed).session_features(_USER_SESSIONS, [_IS_NEW])
         store.upsert(_FEATURES, features, VISIT_KEY)

@@ -23,6 +23,10 @@ from sessionworth.operators.key_filter import having_keys, narrow_to
 from sessionworth.sources import files
 
 _BUCKET = "_bucket="
+# With more buckets than this, a file per task and bucket would be too many small files.
+_FEW_BUCKETS = 64
+# Stored tables are mostly ids, which even the quickest level of Zstandard shrinks more than Snappy.
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class TableStore:
@@ -30,10 +34,13 @@ class TableStore:
 
     A bucket with too many parts, ``max_parts`` at most, is rewritten as one. A new table has
     ``spark.sessionworth.storeBuckets`` buckets, by default one per core of the cluster.
+
+    Rows are gathered by bucket before they are written. Whole tables fill their files without that
+    shuffle, so a store that is opened for a ``bulk`` load leaves it out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = 32):
-        self._spark, self._path, self._max_parts = spark, path, max_parts
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 32, *, bulk: bool = False):
+        self._spark, self._path, self._max_parts, self._bulk = spark, path, max_parts, bulk
         self._commits = self._count_commits()
         last = files.read_json(spark, self._commit_file(self._commits - 1)) if self._commits else {}
         self._tables: dict[str, dict[str, Any]] = last.get("tables", {})
@@ -81,7 +88,9 @@ class TableStore:
         version = entry["versions"]
         part = f"{table}/{version}-{uuid4().hex}"
         placed = rows.withColumns({"_version": F.expr(f"{version}L"), "_bucket": _bucket(entry)})
-        placed.hint("rebalance", "_bucket").write.parquet(f"{self._path}/{part}", None, "_bucket")
+        if not self._bulk or entry["buckets"] > _FEW_BUCKETS:
+            placed = placed.hint("rebalance", "_bucket")
+        placed.write.options(**_COMPACT).parquet(f"{self._path}/{part}", None, "_bucket")
         written = {part: self._stored_buckets(part)}
         self._tables[table] = entry | {"versions": version + 1, "parts": entry["parts"] | written}
         return self._scan(table, written).drop("_version")

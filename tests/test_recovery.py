@@ -230,3 +230,18 @@ def test_small_deliveries_in_turn_equal_one_rebuild(crowded, tmp_path):
     two_nights = delivered(crowded, 1, *late[::2]).union(delivered(crowded, 2, *late[1::2]))
     assert table.apply(two_nights) == 2
     assert_same_rows(table.read().drop("is_new"), build_features(log_of(crowded, [*rows, *late])))
+
+
+def test_a_crawlers_ids_are_stored_together_and_never_counted_again(crowded, tmp_path):
+    def crawl(products):
+        kinds = ["view", "cart", None]
+        return [event("bot", f"u{no % 2}", kind=kinds[no % 3], product=f"p{no}") for no in products]
+
+    rows, late = crawl([*range(100), *range(50)]), crawl(range(90, 110))
+    table = FeatureTable(crowded, str(tmp_path))
+    table.load(log_of(crowded, rows))
+    assert len(list(tmp_path.glob("ids/*/_bucket=*"))) == 1
+
+    table.apply(delivered(crowded, 1, *late))
+    found = table.read().select("user_id", "total_events", "unique_products").collect()
+    assert sorted(found) == [("u0", 170, 110), ("u1", 170, 110)]

@@ -197,3 +197,16 @@ def test_a_cluster_is_never_given_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("buckets", "files_per_bucket"), [(2, 3), (65, 1)])
+def test_a_bulk_load_is_shuffled_only_into_many_buckets(spark, tmp_path, buckets, files_per_bucket):
+    session = spark.newSession()
+    session.conf.set("spark.sessionworth.storeBuckets", buckets)
+    store = TableStore(session, str(tmp_path), bulk=True)
+    store.upsert("items", session.range(3_000, numPartitions=3), ["id"])
+    store.commit()
+
+    reopened = TableStore(session, str(tmp_path))
+    assert len(reopened.read("items").inputFiles()) == buckets * files_per_bucket
+    assert reopened.lookup("items", session.range(7, 8), "id").collect() == [(7,)]
