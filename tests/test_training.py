@@ -12,7 +12,7 @@ from sessionworth.learning.stack import tuning_set
 from sessionworth.learning.training import TrainingSet, as_vectors, score
 from sessionworth.learning.trees import TreeSetting
 from sessionworth.operators.concurrency import map_concurrently
-from sessionworth.schema import LABEL
+from sessionworth.schema import LABEL, VISIT_KEY
 from tests.comparing import assert_same_rows
 
 
@@ -60,6 +60,20 @@ def test_sampled_trees_do_not_depend_on_the_cluster(spark, monkeypatch):
     assert_same_rows(predictions(cores=1), predictions(cores=5))
 
 
+def test_zeros_are_not_stored_and_the_trees_stay_the_same(spark):
+    rare_counts = F.expr("transform(sequence(0, 59), no -> double(user_session % 60 = no))")
+    matrix = additive_matrix(spark, 3_000).withColumn("features", F.concat("features", rare_counts))
+    matrix = matrix.withColumn(LABEL, F.col(LABEL) + 500 * F.col("features")[9])
+    training = TrainingSet.of(matrix)
+    assert max(len(row.features.values) for row in training.rows.collect()) == 5
+
+    regressor = TreeSetting(3, max_depth=3, row_fraction=0.7, column_fraction=0.7).regressor()
+    dense = as_vectors(matrix).repartition(1).sortWithinPartitions(*VISIT_KEY)
+    model, expected = training.fit(regressor), regressor.fit(dense)
+    assert model.featureImportances[9] > 0
+    assert model.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+
+
 def test_recorded_trials_are_not_reused_for_other_features(spark, tmp_path):
     preset = ADVANCED.only("leaf_capped").limited(1, 2, trees=(1, 1), max_depth=(2, 2))
     matrix = additive_matrix(spark, 400)
